@@ -1,0 +1,54 @@
+"""An exactly-once Parquet sink for ``foreachBatch``.
+
+Each micro-batch is written under a fresh attempt folder and then committed by a small
+marker named after its epoch.  A replayed epoch (after a restart) finds its marker and
+is skipped; an attempt that died before its marker is never read.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shelfmark.sources import fs
+
+
+class EpochSink:
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def _marker(self, epoch: int) -> str:
+        return f"{self.root}/_commits/{epoch:012d}.json"
+
+    def is_committed(self, spark: SparkSession, epoch: int) -> bool:
+        return fs.exists(spark, self._marker(epoch))
+
+    def write(self, df: DataFrame, epoch: int, extra: dict | None = None) -> str | None:
+        """Write one epoch's rows (with an ``epoch`` column) unless already committed."""
+        spark = df.sparkSession
+        if self.is_committed(spark, epoch):
+            return None
+        path = f"{self.root}/epoch-{epoch:012d}/attempt-{uuid.uuid4().hex}"
+        df.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("errorifexists").parquet(path)
+        fs.write_text(spark, self._marker(epoch), json.dumps({"path": path, **(extra or {})}))
+        return path
+
+    def committed_paths(self, spark: SparkSession) -> list[str]:
+        paths = []
+        for name in fs.list_children(spark, f"{self.root}/_commits"):
+            if name.endswith(".json"):
+                payload = json.loads(fs.read_text(spark, f"{self.root}/_commits/{name}"))
+                paths.append(payload["path"])
+        return paths
+
+    def read(self, spark: SparkSession, schema) -> DataFrame:
+        """All committed rows (empty with ``schema`` plus ``epoch`` when none)."""
+        paths = self.committed_paths(spark)
+        if not paths:
+            empty = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+            return spark.createDataFrame([], empty)
+        return spark.read.parquet(*paths)
