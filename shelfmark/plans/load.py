@@ -31,7 +31,6 @@ from shelfmark.operators.profiles import kept_student_ids
 from shelfmark.operators.staging import stage_bookings
 from shelfmark.schema import (
     BOOKINGS,
-    DATE_SCHEMA,
     DIGITAL_LINES,
     DIM_DATE,
     DIM_DEPARTMENT,
@@ -69,14 +68,26 @@ class Feeds:
 
 @dataclass(frozen=True)
 class MergedDimensions:
-    """Dimensions after this run's merges, plus whether each differs from before."""
+    """Dimensions before and after this run's merges."""
 
     calendar: CalendarRepair
     students: DataFrame
     rooms: DataFrame
     departments: DataFrame
     resources: DataFrame
-    changed: dict[str, bool]
+    before: dict[str, DataFrame]
+
+    def changed(self) -> dict[str, bool]:
+        """Which dimensions differ from before (merges only add members, and the room
+        purge only removes junk keys, so row counts tell)."""
+        b = self.before
+        return {
+            DIM_DATE: self.calendar.case != "kept",
+            DIM_DEPARTMENT: self.departments.count() != b[DIM_DEPARTMENT].count(),
+            DIM_ROOM: _rooms_changed(b[DIM_ROOM], self.rooms),
+            DIM_STUDENT: self.students.count() != b[DIM_STUDENT].count(),
+            DIM_RESOURCE: self.resources.count() != b[DIM_RESOURCE].count(),
+        }
 
     def as_dimensions(self) -> facts.Dimensions:
         return facts.Dimensions(
@@ -98,22 +109,18 @@ def merge_dimensions(
     calendar: DataFrame | None = None,
 ) -> MergedDimensions:
     """All dimension merges of one load, computed without writing anything."""
-    existing_calendar = calendar if calendar is not None else spark.createDataFrame([], DATE_SCHEMA)
-    repaired = repair_calendar(existing_calendar)
+    if calendar is None:
+        repaired = CalendarRepair(build_calendar(spark), "built", 0, None, None)
+    else:
+        repaired = repair_calendar(calendar)
     new_departments = dims_ops.seed_department(departments)
     dims_ops.unknown_department_id(new_departments)
     staged_rooms = stage_bookings(feeds.bookings).select("room_key")
     new_rooms = dims_ops.merge_rooms(rooms, staged_rooms)
     new_students = dims_ops.merge_students(students, kept_student_ids(feeds.loans, feeds.bookings))
     new_resources = dims_ops.seed_resources(resources)
-    changed = {
-        DIM_DATE: repaired.case != "kept",
-        DIM_DEPARTMENT: new_departments.count() != departments.count(),
-        DIM_ROOM: _rooms_changed(rooms, new_rooms),
-        DIM_STUDENT: new_students.count() != students.count(),
-        DIM_RESOURCE: new_resources.count() != resources.count(),
-    }
-    return MergedDimensions(repaired, new_students, new_rooms, new_departments, new_resources, changed)
+    before = {DIM_STUDENT: students, DIM_ROOM: rooms, DIM_DEPARTMENT: departments, DIM_RESOURCE: resources}
+    return MergedDimensions(repaired, new_students, new_rooms, new_departments, new_resources, before)
 
 
 def _rooms_changed(before: DataFrame, after: DataFrame) -> bool:
@@ -130,8 +137,9 @@ def _write_dimensions(store: TableStore, merged: MergedDimensions) -> facts.Dime
         DIM_STUDENT: merged.students,
         DIM_RESOURCE: merged.resources,
     }
+    changed = merged.changed()
     for name, df in tables.items():
-        if merged.changed[name] or (name == DIM_DATE and store.latest_version(DIM_DATE) is None):
+        if changed[name] or (name == DIM_DATE and store.latest_version(DIM_DATE) is None):
             store.write_version(name, df)
     # Read back what was written, so the fact resolves against the stored members.
     return facts.Dimensions(
