@@ -8,6 +8,7 @@ surrogate key, so merging the same feeds twice adds nothing the second time.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,19 @@ UNKNOWN_ROOM_ROW = (UNKNOWN_ROOM, "UNKNOWN", "Unknown", None, 1)
 NEW_ROOM_DESCRIPTION = "Study Room"
 
 
+@dataclass(frozen=True)
+class Merged:
+    """A dimension after a merge, with how many members it gained and lost."""
+
+    table: DataFrame
+    added: int
+    removed: int = 0
+
+    @property
+    def changed(self) -> bool:
+        return self.added > 0 or self.removed > 0
+
+
 def _max_key(df: DataFrame, col: str) -> int:
     value = df.agg(F.max(col)).first()[0]
     return int(value) if value is not None else 0
@@ -49,7 +63,7 @@ def _has(df: DataFrame, col: str, value: str) -> bool:
     return df.filter(F.col(col) == value).limit(1).count() > 0
 
 
-def merge_students(dim_student: DataFrame, kept_ids: DataFrame) -> DataFrame:
+def merge_students(dim_student: DataFrame, kept_ids: DataFrame) -> Merged:
     """The student dimension after adding unseen ids.
 
     ``kept_ids`` has a ``student_id`` column of ids that passed the screen.  The
@@ -69,7 +83,7 @@ def merge_students(dim_student: DataFrame, kept_ids: DataFrame) -> DataFrame:
         .distinct()
         .join(existing.select("student_id"), "student_id", "left_anti")
     )
-    numbered = number_in_order(new_ids, "student_id", "student_key", base)
+    numbered, new_count = number_in_order(new_ids, "student_id", "student_key", base)
     student_type, enrolled, active = NEW_STUDENT_VALUES
     added.append(
         numbered.select(
@@ -83,7 +97,7 @@ def merge_students(dim_student: DataFrame, kept_ids: DataFrame) -> DataFrame:
     out = existing
     for part in added:
         out = out.unionByName(part)
-    return out
+    return Merged(out, new_count + (len(added) - 1))
 
 
 def purge_rooms(dim_room: DataFrame) -> DataFrame:
@@ -91,20 +105,26 @@ def purge_rooms(dim_room: DataFrame) -> DataFrame:
     return dim_room.select(*ROOM_SCHEMA.fieldNames()).filter(is_canonical_room(F.col("room_key")))
 
 
-def merge_rooms(dim_room: DataFrame, room_keys: DataFrame) -> DataFrame:
+def merge_rooms(dim_room: DataFrame, room_keys: DataFrame) -> Merged:
     """Purge junk keys, add the fallback room when absent, then add each canonical key
     of ``room_keys`` (column ``room_key``) that is absent as a study room."""
     spark = dim_room.sparkSession
     purged = purge_rooms(dim_room)
+    removed = dim_room.count() - purged.count()
     out = purged
+    added = 0
     if not _has(purged, "room_key", UNKNOWN_ROOM):
         out = out.unionByName(spark.createDataFrame([UNKNOWN_ROOM_ROW], ROOM_SCHEMA))
+        added += 1
     new_keys = (
         room_keys.select("room_key")
         .filter((F.col("room_key") != UNKNOWN_ROOM) & is_canonical_room(F.col("room_key")))
         .distinct()
         .join(purged.select("room_key"), "room_key", "left_anti")
     )
+    # Rooms are physical, so the new keys of one load are a handful; keep them small.
+    new_keys = new_keys.cache()
+    added += new_keys.count()
     new_rows = new_keys.select(
         "room_key",
         F.col("room_key").alias("room_number"),
@@ -112,10 +132,10 @@ def merge_rooms(dim_room: DataFrame, room_keys: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("capacity"),
         F.lit(1).alias("is_active"),
     )
-    return out.unionByName(new_rows)
+    return Merged(out.unionByName(new_rows), added, removed)
 
 
-def seed_resources(dim_resource: DataFrame) -> DataFrame:
+def seed_resources(dim_resource: DataFrame) -> Merged:
     """The resource dimension plus each required member whose ``resource_id`` is absent,
     in list order, with keys continuing from the largest existing key."""
     spark = dim_resource.sparkSession
@@ -128,23 +148,23 @@ def seed_resources(dim_resource: DataFrame) -> DataFrame:
     }
     absent = [m for m in REQUIRED_RESOURCES if m[0] not in present]
     if not absent:
-        return existing
+        return Merged(existing, 0)
     base = _max_key(existing, "resource_key")
     rows = [
         (base + i, rid, name, rtype, cat, RESOURCE_AUTHOR, RESOURCE_PUBLISHER, None)
         for i, (rid, name, rtype, cat) in enumerate(absent, start=1)
     ]
-    return existing.unionByName(spark.createDataFrame(rows, RESOURCE_SCHEMA))
+    return Merged(existing.unionByName(spark.createDataFrame(rows, RESOURCE_SCHEMA)), len(rows))
 
 
-def seed_department(dim_department: DataFrame) -> DataFrame:
+def seed_department(dim_department: DataFrame) -> Merged:
     """The department dimension plus ``(largest id + 1, Unknown)`` when absent."""
     spark = dim_department.sparkSession
     existing = dim_department.select(*DEPARTMENT_SCHEMA.fieldNames())
     if _has(existing, "department_name", UNKNOWN_DEPARTMENT):
-        return existing
+        return Merged(existing, 0)
     row = (_max_key(existing, "department_id") + 1, UNKNOWN_DEPARTMENT)
-    return existing.unionByName(spark.createDataFrame([row], DEPARTMENT_SCHEMA))
+    return Merged(existing.unionByName(spark.createDataFrame([row], DEPARTMENT_SCHEMA)), 1)
 
 
 class MissingMemberError(RuntimeError):

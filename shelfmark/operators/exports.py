@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from shelfmark.functions.dates import DEFAULT_DATE_KEY, date_key
 from shelfmark.functions.labels import DEFAULT_RESOURCE_ID, resource_id
 from shelfmark.functions.numbers import whole_number
-from shelfmark.functions.text import WS_CLASS, strip_quotes, strip_ws
+from shelfmark.functions.text import WS_CLASS, strip_ws
 from shelfmark.operators.joins import small_side
+from shelfmark.operators.parallel import spread
 
 DATE, RESOURCE_TYPE, DOWNLOAD_COUNT, DURATION = "Date", "ResourceType", "DownloadCount", "Duration_Minutes"
 CANONICAL_COLUMNS = (DATE, RESOURCE_TYPE, DOWNLOAD_COUNT, DURATION)
@@ -54,18 +55,26 @@ CANONICAL_RULES = {
 PLACEHOLDER = {"date_key": DEFAULT_DATE_KEY, "resource_id": "E-Book", "download_count": 0, "duration_minutes": 0}
 
 _QUOTE_RUN = r'"{2,}'
+# Stripping white space and then quotes from every piece of a ';' split removes, at the
+# start of a piece, white space followed by quotes, and at its end, quotes followed by
+# white space.  So the line's outer edges are trimmed that way and the split itself
+# consumes the edges on both sides of every ';' (white space inside quotes stays).
+_LINE_EDGES = rf'^{WS_CLASS}*"*|"*{WS_CLASS}*$'
+_SEPARATOR = rf'"*{WS_CLASS}*;{WS_CLASS}*"*'
+
+
+def _pieces(text: Column) -> Column:
+    return F.split(F.regexp_replace(text, _LINE_EDGES, ""), _SEPARATOR, -1)
 
 
 def split_line(line: Column) -> Column:
     """Field values of one wrapped record line, in order."""
-    collapsed = F.regexp_replace(strip_ws(line), _QUOTE_RUN, '"')
-    return F.transform(F.split(collapsed, ";", -1), lambda piece: strip_quotes(strip_ws(piece)))
+    return _pieces(F.regexp_replace(strip_ws(line), _QUOTE_RUN, '"'))
 
 
 def header_names(line: Column) -> Column:
     """Column names of a header line, before suffixing repeats."""
-    cleaned = F.regexp_replace(strip_ws(line), _QUOTE_RUN, "")
-    return F.transform(F.split(cleaned, ";", -1), lambda name: strip_quotes(strip_ws(name)))
+    return _pieces(F.regexp_replace(strip_ws(line), _QUOTE_RUN, ""))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -75,6 +84,9 @@ def split_lines(lines: DataFrame) -> DataFrame:
     Equal lines at different places stay separate records.
     """
     data = lines.filter((F.col("line_no") > 1) & ~F.col("line").rlike(rf"^{WS_CLASS}*$"))
+    # A line is never null; saying so keeps the optimizer from inferring a not-null test
+    # on the parsed fields and running the parse below the spread.
+    data = spread(data.select("file_name", "line_no", F.coalesce(F.col("line"), F.lit("")).alias("line")))
     return data.select(
         "file_name",
         "line_no",
@@ -208,6 +220,8 @@ def staged_values(recs: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "too_long",
+        "n_fields",
+        "n_columns",
         F.when(F.col("date_pos").isNull(), F.lit(DEFAULT_DATE_KEY))
         .otherwise(date_key(F.col("date_text")))
         .cast("int")

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 MEMBERS_PER_PARTITION = 2_000_000
 
 
-def number_in_order(members: DataFrame, order_col: str, key_col: str, base: int) -> DataFrame:
-    """Add ``key_col = base + position`` where position 1 is the smallest ``order_col``.
+def number_in_order(members: DataFrame, order_col: str, key_col: str, base: int) -> tuple[DataFrame, int]:
+    """Add ``key_col = base + position`` where position 1 is the smallest ``order_col``;
+    also returns how many members were numbered.
 
     ``order_col`` must be unique in ``members``.  Strings compare by code point.
     """
     total = members.count()
     if total == 0:
-        return members.withColumn(key_col, F.lit(None).cast("long")).limit(0)
+        return members.withColumn(key_col, F.lit(None).cast("long")).limit(0), 0
     parts = max(1, -(-total // MEMBERS_PER_PARTITION))
     ranged = (
         members.repartitionByRange(parts, F.col(order_col))
@@ -37,4 +38,4 @@ def number_in_order(members: DataFrame, order_col: str, key_col: str, base: int)
     numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
         key_col, (F.lit(base) + F.col("_offset") + F.row_number().over(within)).cast("long")
     )
-    return numbered.drop("_part", "_offset")
+    return numbered.drop("_part", "_offset"), total

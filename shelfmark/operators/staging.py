@@ -9,6 +9,7 @@ from shelfmark.functions.dates import date_key
 from shelfmark.functions.labels import MISSING_ID_TEXT, room_key
 from shelfmark.functions.numbers import hours_to_minutes
 from shelfmark.operators import exports
+from shelfmark.operators.parallel import spread
 from shelfmark.schema import BOOKING_SCHEMA, LOAN_SCHEMA
 
 MISSING_MARKER = MISSING_ID_TEXT  # text that stands for a missing value in staging
@@ -19,6 +20,7 @@ def stage_loans(loans: DataFrame) -> DataFrame:
 
     Nothing is dropped, merged, trimmed or re-cased; ``TransactionID`` keeps its value.
     """
+    loans = spread(loans)
     cols = []
     for field in LOAN_SCHEMA.fields:
         c = F.col(field.name)
@@ -35,7 +37,7 @@ def stage_bookings(bookings: DataFrame) -> DataFrame:
     duration_minutes, purpose``; missing texts become the marker ``NULL``.
     """
     missing = F.lit(MISSING_MARKER)
-    return bookings.select(
+    return spread(bookings).select(
         F.col("BookingID").cast("long").alias("booking_id"),
         room_key(F.col("RoomNumber")).alias("room_key"),
         date_key(F.col("BookingDate")).alias("date_key"),
@@ -66,6 +68,34 @@ def booking_columns_present(bookings: DataFrame) -> DataFrame:
     return bookings.select(*cols)
 
 
+DIGITAL_STAGED_COLUMNS = ("file_name", "line_no", "date_key", "resource_id", "download_count", "duration_minutes")
+QUARANTINE_COLUMNS = ("file_name", "line_no", "n_fields", "n_columns")
+
+
+def stage_digital_records(lines: DataFrame) -> DataFrame:
+    """Every digital record and placeholder, typed, with ``quarantined`` marking records
+    longer than their header (those also keep ``n_fields`` and ``n_columns``)."""
+    layouts = exports.file_layouts(lines)
+    recs = exports.records(lines, layouts)
+    typed = exports.staged_values(recs).withColumnRenamed("too_long", "quarantined")
+    holders = exports.placeholders(lines, layouts).withColumnRenamed("too_long", "quarantined").select(
+        "file_name",
+        "line_no",
+        "quarantined",
+        F.lit(None).cast("int").alias("n_fields"),
+        F.lit(None).cast("int").alias("n_columns"),
+        *DIGITAL_STAGED_COLUMNS[2:],
+    )
+    return typed.unionByName(holders)
+
+
+def split_digital(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(staged, quarantined)`` views of :func:`stage_digital_records` output."""
+    staged = records.filter(~F.col("quarantined")).select(*DIGITAL_STAGED_COLUMNS)
+    quarantined = records.filter(F.col("quarantined")).select(*QUARANTINE_COLUMNS)
+    return staged, quarantined
+
+
 def stage_digital(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Digital export lines as ``(staged, quarantined)``.
 
@@ -74,9 +104,4 @@ def stage_digital(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     resource_id, download_count, duration_minutes``.  ``quarantined`` lists the longer
     records: ``file_name, line_no, n_fields, n_columns``.
     """
-    layouts = exports.file_layouts(lines)
-    recs = exports.records(lines, layouts)
-    values = exports.staged_values(recs)
-    staged = values.filter(~F.col("too_long")).unionByName(exports.placeholders(lines, layouts)).drop("too_long")
-    quarantined = recs.filter(F.col("too_long")).select("file_name", "line_no", "n_fields", "n_columns")
-    return staged, quarantined
+    return split_digital(stage_digital_records(lines))

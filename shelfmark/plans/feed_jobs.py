@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.operators import audits, exports, facts, profiles
 from shelfmark.operators import dimensions as dims_ops
 from shelfmark.operators.calendar import build_calendar
-from shelfmark.operators.staging import stage_bookings, stage_digital, stage_loans
-from shelfmark.plans.load import Feeds, merge_dimensions
+from shelfmark.operators.staging import split_digital, stage_bookings, stage_digital, stage_digital_records, stage_loans
+from shelfmark.plans.load import Feeds
 from shelfmark.schema import (
     BOOKINGS,
     DIGITAL_LINES,
@@ -82,13 +82,13 @@ def loan_feed_staging_job(spark: SparkSession, root: str, out: str | None = None
 
 
 def digital_feed_staging_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stage every export file; records longer than their header go to a quarantine
-    table written beside the staged records."""
-    staged, quarantined = stage_digital(read_table(spark, root, DIGITAL_LINES))
+    """Stage every export file into one table partitioned by ``quarantined``: records
+    longer than their header form the quarantine half; the staged records are returned."""
+    records = stage_digital_records(read_table(spark, root, DIGITAL_LINES))
     path = out or shared_dir(spark, "staged_digital")
-    quarantined.write.mode("errorifexists").parquet(f"{path}/quarantined")
-    staged.write.mode("errorifexists").parquet(f"{path}/staged")
-    return spark.read.parquet(f"{path}/staged")
+    records.write.mode("errorifexists").partitionBy("quarantined").parquet(path)
+    staged, _ = split_digital(spark.read.schema(records.schema).parquet(path))
+    return staged
 
 
 def booking_feed_staging_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -106,7 +106,7 @@ def dim_student_merge_job(spark: SparkSession, root: str, out: str | None = None
         store.read(DIM_STUDENT),
         profiles.kept_student_ids(read_table(spark, root, LOANS), read_table(spark, root, BOOKINGS)),
     )
-    return spark.read.parquet(store.write_version(DIM_STUDENT, merged))
+    return spark.read.parquet(store.write_version(DIM_STUDENT, merged.table))
 
 
 def dim_room_purge_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -117,45 +117,53 @@ def dim_room_purge_job(spark: SparkSession, root: str, out: str | None = None) -
 def dim_room_merge_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     store = _dimension_store(spark, root, out)
     keys = stage_bookings(read_table(spark, root, BOOKINGS)).select("room_key")
-    return spark.read.parquet(store.write_version(DIM_ROOM, dims_ops.merge_rooms(store.read(DIM_ROOM), keys)))
+    return spark.read.parquet(store.write_version(DIM_ROOM, dims_ops.merge_rooms(store.read(DIM_ROOM), keys).table))
 
 
 def dim_resource_seed_job(spark: SparkSession, root: str) -> DataFrame:
-    return dims_ops.seed_resources(read_table(spark, root, DIM_RESOURCE))
+    return dims_ops.seed_resources(read_table(spark, root, DIM_RESOURCE)).table
 
 
 def dim_department_seed_job(spark: SparkSession, root: str) -> DataFrame:
-    return dims_ops.seed_department(read_table(spark, root, DIM_DEPARTMENT))
+    return dims_ops.seed_department(read_table(spark, root, DIM_DEPARTMENT)).table
 
 
 # -- fact rows per feed ------------------------------------------------------------------
-def _resolved(spark: SparkSession, root: str) -> tuple[Feeds, facts.Dimensions, facts.Keys]:
-    feeds = Feeds.read(spark, root)
-    merged = merge_dimensions(
-        spark,
-        feeds,
-        read_table(spark, root, DIM_STUDENT),
-        read_table(spark, root, DIM_ROOM),
-        read_table(spark, root, DIM_DEPARTMENT),
-        read_table(spark, root, DIM_RESOURCE),
+def _resolved(spark: SparkSession, root: str, feeds: Feeds, student_ids: bool, rooms: bool) -> tuple[facts.Dimensions, facts.Keys]:
+    """Dimensions after the merges one feed's rows depend on: new student members from
+    loans and bookings only when ``student_ids``; the room merge only when ``rooms``."""
+    kept = (
+        profiles.kept_student_ids(feeds.loans, feeds.bookings)
+        if student_ids
+        else spark.createDataFrame([], "student_id string")
     )
-    dims = merged.as_dimensions()
-    return feeds, dims, facts.Keys.of(dims)
+    room_dim = read_table(spark, root, DIM_ROOM)
+    dims = facts.Dimensions(
+        calendar=build_calendar(spark),
+        students=dims_ops.merge_students(read_table(spark, root, DIM_STUDENT), kept).table,
+        rooms=dims_ops.merge_rooms(room_dim, stage_bookings(feeds.bookings).select("room_key")).table if rooms else room_dim,
+        departments=dims_ops.seed_department(read_table(spark, root, DIM_DEPARTMENT)).table,
+        resources=dims_ops.seed_resources(read_table(spark, root, DIM_RESOURCE)).table,
+    )
+    return dims, facts.Keys.of(dims)
 
 
 def loan_fact_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    feeds, dims, keys = _resolved(spark, root)
+    feeds = Feeds.read(spark, root)
+    dims, keys = _resolved(spark, root, feeds, student_ids=True, rooms=False)
     return facts.accepted_rows(facts.loan_candidates(stage_loans(feeds.loans), dims, keys))
 
 
 def digital_fact_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    feeds, dims, keys = _resolved(spark, root)
+    feeds = Feeds.read(spark, root)
+    dims, keys = _resolved(spark, root, feeds, student_ids=False, rooms=False)
     staged, quarantined = stage_digital(feeds.lines)
     return facts.accepted_rows(facts.digital_candidates(staged, quarantined, dims, keys))
 
 
 def booking_fact_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    feeds, dims, keys = _resolved(spark, root)
+    feeds = Feeds.read(spark, root)
+    dims, keys = _resolved(spark, root, feeds, student_ids=True, rooms=True)
     return facts.accepted_rows(facts.booking_candidates(stage_bookings(feeds.bookings), dims, keys))
 
 

@@ -28,7 +28,7 @@ from shelfmark.operators import dimensions as dims_ops
 from shelfmark.operators import facts
 from shelfmark.operators.calendar import CalendarRepair, build_calendar, fact_dates_missing, repair_calendar
 from shelfmark.operators.profiles import kept_student_ids
-from shelfmark.operators.staging import stage_bookings
+from shelfmark.operators.staging import split_digital, stage_bookings, stage_digital_records, stage_loans
 from shelfmark.schema import (
     BOOKINGS,
     DIGITAL_LINES,
@@ -46,7 +46,6 @@ from shelfmark.sources.tables import read_table
 
 REJECT_TABLE = "reject_audit"
 AUDIT_TABLE = "load_audit"
-STAGED_TABLES = ("staged_loans", "staged_digital", "staged_bookings", "quarantined_digital")
 
 
 @dataclass(frozen=True)
@@ -68,26 +67,30 @@ class Feeds:
 
 @dataclass(frozen=True)
 class MergedDimensions:
-    """Dimensions before and after this run's merges."""
+    """Dimensions after this run's merges, with what each merge changed."""
 
     calendar: CalendarRepair
-    students: DataFrame
-    rooms: DataFrame
-    departments: DataFrame
-    resources: DataFrame
-    before: dict[str, DataFrame]
+    merges: dict[str, dims_ops.Merged]
+
+    @property
+    def students(self) -> DataFrame:
+        return self.merges[DIM_STUDENT].table
+
+    @property
+    def rooms(self) -> DataFrame:
+        return self.merges[DIM_ROOM].table
+
+    @property
+    def departments(self) -> DataFrame:
+        return self.merges[DIM_DEPARTMENT].table
+
+    @property
+    def resources(self) -> DataFrame:
+        return self.merges[DIM_RESOURCE].table
 
     def changed(self) -> dict[str, bool]:
-        """Which dimensions differ from before (merges only add members, and the room
-        purge only removes junk keys, so row counts tell)."""
-        b = self.before
-        return {
-            DIM_DATE: self.calendar.case != "kept",
-            DIM_DEPARTMENT: self.departments.count() != b[DIM_DEPARTMENT].count(),
-            DIM_ROOM: _rooms_changed(b[DIM_ROOM], self.rooms),
-            DIM_STUDENT: self.students.count() != b[DIM_STUDENT].count(),
-            DIM_RESOURCE: self.resources.count() != b[DIM_RESOURCE].count(),
-        }
+        """Which dimensions differ from before the merges."""
+        return {DIM_DATE: self.calendar.case != "kept", **{n: m.changed for n, m in self.merges.items()}}
 
     def as_dimensions(self) -> facts.Dimensions:
         return facts.Dimensions(
@@ -114,19 +117,15 @@ def merge_dimensions(
     else:
         repaired = repair_calendar(calendar)
     new_departments = dims_ops.seed_department(departments)
-    dims_ops.unknown_department_id(new_departments)
+    dims_ops.unknown_department_id(new_departments.table)
     staged_rooms = stage_bookings(feeds.bookings).select("room_key")
-    new_rooms = dims_ops.merge_rooms(rooms, staged_rooms)
-    new_students = dims_ops.merge_students(students, kept_student_ids(feeds.loans, feeds.bookings))
-    new_resources = dims_ops.seed_resources(resources)
-    before = {DIM_STUDENT: students, DIM_ROOM: rooms, DIM_DEPARTMENT: departments, DIM_RESOURCE: resources}
-    return MergedDimensions(repaired, new_students, new_rooms, new_departments, new_resources, before)
-
-
-def _rooms_changed(before: DataFrame, after: DataFrame) -> bool:
-    # The merge only removes junk keys and adds new ones; keys are unique.
-    kept = before.join(after.select("room_key"), "room_key", "left_semi").count()
-    return kept != before.count() or after.count() != kept
+    merges = {
+        DIM_DEPARTMENT: new_departments,
+        DIM_ROOM: dims_ops.merge_rooms(rooms, staged_rooms),
+        DIM_STUDENT: dims_ops.merge_students(students, kept_student_ids(feeds.loans, feeds.bookings)),
+        DIM_RESOURCE: dims_ops.seed_resources(resources),
+    }
+    return MergedDimensions(repaired, merges)
 
 
 def _write_dimensions(store: TableStore, merged: MergedDimensions) -> facts.Dimensions:
@@ -157,6 +156,28 @@ def _existing_calendar(store: TableStore) -> DataFrame | None:
     return None
 
 
+def write_staged(store: TableStore, feeds: Feeds, batch_id: str) -> facts.Staged:
+    """Stage the three feeds, write the staged tables and return them as written.
+
+    Digital records are parsed once and written as one table partitioned by the
+    ``quarantined`` flag; the staged records and the quarantine are its two halves.
+    """
+    spark = store.spark
+    loans_path = store.write_audit("staged_loans", stage_loans(feeds.loans), batch_id)
+    bookings_path = store.write_audit("staged_bookings", stage_bookings(feeds.bookings), batch_id)
+    records = stage_digital_records(feeds.lines)
+    digital_path = f"{store.root}/staged_digital/batch={batch_id}"
+    records.write.mode("errorifexists").partitionBy("quarantined").parquet(digital_path)
+    written = spark.read.schema(records.schema).parquet(digital_path)
+    digital, quarantined = split_digital(written)
+    return facts.Staged(
+        loans=spark.read.parquet(loans_path),
+        digital=digital,
+        quarantined=quarantined,
+        bookings=spark.read.parquet(bookings_path),
+    )
+
+
 @dataclass(frozen=True)
 class LoadResult:
     batch_id: str
@@ -195,18 +216,7 @@ def run_load(
     dims = _write_dimensions(store, merged)
     keys = facts.Keys.of(dims)  # raises before any fact write if Unknown is missing
 
-    staged = facts.Staged.of(feeds.loans, feeds.lines, feeds.bookings)
-    paths = {
-        name: store.write_audit(name, df, batch_id)
-        for name, df in zip(STAGED_TABLES, (staged.loans, staged.digital, staged.bookings, staged.quarantined))
-    }
-    staged = facts.Staged(
-        loans=spark.read.parquet(paths["staged_loans"]),
-        digital=spark.read.parquet(paths["staged_digital"]),
-        quarantined=spark.read.parquet(paths["quarantined_digital"]),
-        bookings=spark.read.parquet(paths["staged_bookings"]),
-    )
-
+    staged = write_staged(store, feeds, batch_id)
     cands = facts.candidates(staged, dims, keys).checkpoint(eager=True)
     accepted = facts.accepted_rows(cands)
     rows = accepted.count()

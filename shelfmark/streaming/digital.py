@@ -62,18 +62,14 @@ def prepare_dimensions(store: TableStore) -> facts.Dimensions:
     """Make sure the members digital rows point at exist (``UNKNOWN`` student, ``Unknown``
     department, the resource members), writing any that were missing."""
     spark = store.spark
-    students = store.read(DIM_STUDENT)
-    merged_students = dims_ops.merge_students(students, spark.createDataFrame([], "student_id string"))
-    if merged_students.count() != students.count():
-        store.write_version(DIM_STUDENT, merged_students)
-    departments = store.read(DIM_DEPARTMENT)
-    seeded = dims_ops.seed_department(departments)
-    if seeded.count() != departments.count():
-        store.write_version(DIM_DEPARTMENT, seeded)
-    resources = store.read(DIM_RESOURCE)
-    seeded_resources = dims_ops.seed_resources(resources)
-    if seeded_resources.count() != resources.count():
-        store.write_version(DIM_RESOURCE, seeded_resources)
+    merges = {
+        DIM_STUDENT: dims_ops.merge_students(store.read(DIM_STUDENT), spark.createDataFrame([], "student_id string")),
+        DIM_DEPARTMENT: dims_ops.seed_department(store.read(DIM_DEPARTMENT)),
+        DIM_RESOURCE: dims_ops.seed_resources(store.read(DIM_RESOURCE)),
+    }
+    for name, merged in merges.items():
+        if merged.changed:
+            store.write_version(name, merged.table)
     return facts.Dimensions(
         calendar=build_calendar(spark),
         students=store.read(DIM_STUDENT),

@@ -45,17 +45,19 @@ def test_student_merge_is_stable(spark):
         [(1, "UNKNOWN", "Unknown", dt.date(2020, 1, 1), 1), (7, "STU-5", "Student", dt.date(2021, 1, 1), 1)], STUDENT_SCHEMA
     )
     kept = spark.createDataFrame([("STU-9",), ("STU-5",), ("STU-10",), ("STU-9",), ("stu-5 ",)], "student_id string")
-    merged = D.merge_students(existing, kept)
+    merged = D.merge_students(existing, kept).table
     got = {r.student_id: r.student_key for r in merged.collect()}
     # New ids in code-point order after the largest key; existing rows untouched.
     assert got == {"UNKNOWN": 1, "STU-5": 7, "STU-10": 8, "STU-9": 9, "stu-5 ": 10}
     again = D.merge_students(merged, kept)
+    assert again.added == 0 and not again.changed
+    again = again.table
     assert sorted(again.collect()) == sorted(merged.collect())
 
 
 def test_student_merge_adds_unknown_first(spark):
     existing = spark.createDataFrame([(3, "STU-1", "Student", dt.date(2021, 1, 1), 1)], STUDENT_SCHEMA)
-    merged = D.merge_students(existing, spark.createDataFrame([("STU-2",)], "student_id string"))
+    merged = D.merge_students(existing, spark.createDataFrame([("STU-2",)], "student_id string")).table
     got = {r.student_id: (r.student_key, r.student_type) for r in merged.collect()}
     assert got == {"STU-1": (3, "Student"), "UNKNOWN": (4, "Unknown"), "STU-2": (5, "Student")}
 
@@ -65,7 +67,9 @@ def test_numbering_across_many_partitions(spark, monkeypatch):
 
     monkeypatch.setattr(keys, "MEMBERS_PER_PARTITION", 50)
     ids = spark.range(0, 1000).select(F.format_string("S%05d", (F.col("id") * 7919) % 1000).alias("sid"))
-    numbered = number_in_order(ids, "sid", "k", 100).collect()
+    numbered, total = number_in_order(ids, "sid", "k", 100)
+    assert total == 1000
+    numbered = numbered.collect()
     by_id = sorted((r.sid, r.k) for r in numbered)
     assert [k for _, k in by_id] == list(range(101, 1101))
 
@@ -78,18 +82,20 @@ def test_room_purge_and_merge(spark):
     )
     assert sorted(r.room_key for r in D.purge_rooms(rooms).collect()) == ["R-UNKNOWN", "R12"]
     seen = spark.createDataFrame([("R12",), ("R130",), ("R-UNKNOWN",), ("R130",)], "room_key string")
-    merged = D.merge_rooms(rooms, seen)
+    result = D.merge_rooms(rooms, seen)
+    assert (result.added, result.removed) == (1, 4)
+    merged = result.table
     got = {r.room_key: (r.room_number, r.room_description, r.capacity) for r in merged.collect()}
     assert got == {"R-UNKNOWN": ("UNKNOWN", "Unknown", None), "R12": ("R12", "Study Room", 4), "R130": ("R130", "Study Room", None)}
-    no_fallback = D.merge_rooms(rooms.filter(F.col("room_key") != "R-UNKNOWN"), seen)
+    no_fallback = D.merge_rooms(rooms.filter(F.col("room_key") != "R-UNKNOWN"), seen).table
     assert no_fallback.filter(F.col("room_key") == "R-UNKNOWN").first().room_number == "UNKNOWN"
 
 
 def test_resource_and_department_seeds(spark):
     res = spark.createDataFrame([(5, "RES-JOURNAL", "J", "Journal", "Digital", "x", None, None)], RESOURCE_SCHEMA)
-    seeded = {r.resource_id: r.resource_key for r in D.seed_resources(res).collect()}
+    seeded = {r.resource_id: r.resource_key for r in D.seed_resources(res).table.collect()}
     assert seeded == {"RES-JOURNAL": 5, "RES-BOOK": 6, "RES-E-BOOK": 7, "RES-ARTICLE": 8}
     dept = spark.createDataFrame([(3, "History")], DEPARTMENT_SCHEMA)
-    assert sorted(D.seed_department(dept).collect()) == [(3, "History"), (4, "Unknown")]
+    assert sorted(D.seed_department(dept).table.collect()) == [(3, "History"), (4, "Unknown")]
     with pytest.raises(D.MissingMemberError):
         D.unknown_department_id(dept)
