@@ -21,9 +21,10 @@ def stage_loans(loans: DataFrame) -> DataFrame:
     Nothing is dropped, merged, trimmed or re-cased; ``TransactionID`` keeps its value.
     """
     loans = spread(loans)
+    present = set(loans.columns)
     cols = []
     for field in LOAN_SCHEMA.fields:
-        c = F.col(field.name)
+        c = F.col(field.name) if field.name in present else F.lit(None)
         if field.name != "TransactionID":
             c = F.coalesce(c.cast("string"), F.lit(MISSING_MARKER))
         cols.append(c.cast(field.dataType).alias(field.name))
@@ -34,10 +35,11 @@ def stage_bookings(bookings: DataFrame) -> DataFrame:
     """Bookings with canonical room keys, day keys and minutes; repeats are kept.
 
     Columns: ``booking_id, room_key, date_key, time_slot, student_id,
-    duration_minutes, purpose``; missing texts become the marker ``NULL``.
+    duration_minutes, purpose``; missing texts become the marker ``NULL``.  Columns the
+    feed lacks take the defaults of :func:`booking_columns_present`.
     """
     missing = F.lit(MISSING_MARKER)
-    return spread(bookings).select(
+    return spread(booking_columns_present(bookings)).select(
         F.col("BookingID").cast("long").alias("booking_id"),
         room_key(F.col("RoomNumber")).alias("room_key"),
         date_key(F.col("BookingDate")).alias("date_key"),

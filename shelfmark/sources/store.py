@@ -123,7 +123,10 @@ class TableStore:
             parts = [read_table(self.spark, self.seed_root, FACT)] if self.has_seed(FACT) else []
         else:
             parts = [self.spark.read.parquet(f"{vpath}/base")]
-        parts += [self.spark.read.parquet(f"{vpath}/batch={b}") for b in self.fact_batches()]
+        batches = self.fact_batches()
+        if batches:
+            # One scan over every committed batch folder, however many loads there were.
+            parts.append(self.spark.read.schema(FACT_SCHEMA).parquet(*[f"{vpath}/batch={b}" for b in batches]))
         if not parts:
             return self.spark.createDataFrame([], FACT_SCHEMA)
         parts = [p.select(*FACT_COLUMNS) for p in parts]
