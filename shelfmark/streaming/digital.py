@@ -36,6 +36,8 @@ from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import stream_table
 
 STREAM_NAME = "digital_usage"
+# The fixed schema of Spark's binaryFile source, which a stream must state up front.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 QUARANTINE_TABLE = "quarantined_digital"
 
 
@@ -44,7 +46,7 @@ def export_file_stream(spark: SparkSession, folder: str, glob: str = "*.csv", ma
 
     Every file arrives whole in one micro-batch.
     """
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", glob)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(folder)

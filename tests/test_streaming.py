@@ -59,3 +59,23 @@ def test_digital_stream_equals_batch_rows(spark, data_dir, scratch):
     run()
     run()
     assert _rows(digital.streamed_rows(store)) == _rows(digital_fact_rows_job(spark, root))
+
+
+def test_export_file_stream_reads_whole_files(spark, scratch):
+    inbox = f"{scratch}/drop"
+    import os
+
+    os.makedirs(inbox)
+    # A made-up export file: header, one record, a blank line, a record, trailing newline.
+    with open(f"{inbox}/digital_usage_20240301_000000.csv", "w", newline="") as fh:
+        fh.write('"Date;""ResourceType"";""DownloadCount"""\r\n"2024-03-01;""Journal"";""2"""\r\n\r\n"2024-02-20;""ebook"";""5"""\r\n')
+    store = TableStore(spark, f"{scratch}/wh", seed_root=None)
+    from shelfmark.schema import DEPARTMENT_SCHEMA, RESOURCE_SCHEMA, STUDENT_SCHEMA
+
+    for name, schema in (("dim_student", STUDENT_SCHEMA), ("dim_department", DEPARTMENT_SCHEMA), ("dim_resource", RESOURCE_SCHEMA)):
+        store.write_version(name, spark.createDataFrame([], schema))
+    stream = digital.export_file_stream(spark, inbox)
+    digital.start_digital_stream(stream, store, f"{scratch}/ckpt").awaitTermination()
+    rows = sorted((r.date_key, r.resource_key, r.quantity, r.duration_minutes, r.student_key) for r in digital.streamed_rows(store).collect())
+    keys = {r.resource_id: r.resource_key for r in store.read("dim_resource").collect()}
+    assert rows == [(20240220, keys["RES-E-BOOK"], 5, 30, 1), (20240301, keys["RES-JOURNAL"], 2, 30, 1)]
