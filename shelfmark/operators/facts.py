@@ -24,7 +24,7 @@ from shelfmark.functions.dates import date_key
 from shelfmark.functions.labels import RESOURCE_LABELS, UNKNOWN_ROOM
 from shelfmark.operators.dimensions import UNKNOWN_STUDENT, member_key, unknown_department_id
 from shelfmark.operators.joins import lookup, small_side
-from shelfmark.operators.staging import stage_bookings, stage_digital, stage_loans
+from shelfmark.operators.staging import stage_bookings, stage_digital_records, stage_loans
 from shelfmark.schema import BOOK_PURPOSE, DIGITAL_PURPOSE, FACT_COLUMNS, FACT_SCHEMA
 
 LOANS_FEED, DIGITAL_FEED, BOOKINGS_FEED = "loans", "digital", "bookings"
@@ -132,13 +132,16 @@ def loan_candidates(staged_loans: DataFrame, dims: Dimensions, keys: Keys) -> Da
     return _finish(rows, LOANS_FEED, F.col("TransactionID").cast("string"), reason)
 
 
-def digital_candidates(staged: DataFrame, quarantined: DataFrame, dims: Dimensions, keys: Keys) -> DataFrame:
-    """One candidate per staged digital record (placeholders included) and per record
-    longer than its header; every row is attributed to the ``UNKNOWN`` student."""
+def digital_candidates(records: DataFrame, dims: Dimensions, keys: Keys) -> DataFrame:
+    """One candidate per digital record and placeholder, in one pass over the staged
+    records (:func:`~shelfmark.operators.staging.stage_digital_records`).  Records longer
+    than their header fail first, as ``too_many_fields``; every row is attributed to the
+    ``UNKNOWN`` student."""
     resource_map = F.create_map(*[x for kv in sorted(keys.resources.items()) for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    rows = _with_calendar_flag(staged, dims.calendar).select(
+    rows = _with_calendar_flag(records, dims.calendar).select(
         "file_name",
         "line_no",
+        "quarantined",
         "_in_calendar",
         "date_key",
         _lit_long(keys.unknown_student).alias("student_key"),
@@ -151,19 +154,13 @@ def digital_candidates(staged: DataFrame, quarantined: DataFrame, dims: Dimensio
         F.lit(DIGITAL_PURPOSE).alias("purpose"),
     )
     reason = _reason(
+        (F.col("quarantined"), "too_many_fields"),
         (~F.col("_in_calendar"), "no_date"),
         (F.col("student_key").isNull(), "no_student"),
         (F.col("resource_key").isNull(), "no_resource"),
     )
     ref = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
-    accepted = _finish(rows, DIGITAL_FEED, ref, reason)
-    long_rows = quarantined.select(
-        "file_name",
-        "line_no",
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields],
-    )
-    rejected = _finish(long_rows, DIGITAL_FEED, ref, F.lit("too_many_fields"))
-    return accepted.unionByName(rejected)
+    return _finish(rows, DIGITAL_FEED, ref, reason)
 
 
 def booking_candidates(staged: DataFrame, dims: Dimensions, keys: Keys) -> DataFrame:
@@ -198,17 +195,16 @@ def booking_candidates(staged: DataFrame, dims: Dimensions, keys: Keys) -> DataF
 
 @dataclass(frozen=True)
 class Staged:
-    """The three feeds after staging."""
+    """The three feeds after staging; ``digital`` holds every record and placeholder
+    with its ``quarantined`` flag."""
 
     loans: DataFrame
     digital: DataFrame
-    quarantined: DataFrame
     bookings: DataFrame
 
     @staticmethod
     def of(loans: DataFrame, lines: DataFrame, bookings: DataFrame) -> Staged:
-        digital, quarantined = stage_digital(lines)
-        return Staged(stage_loans(loans), digital, quarantined, stage_bookings(bookings))
+        return Staged(stage_loans(loans), stage_digital_records(lines), stage_bookings(bookings))
 
 
 def candidates(staged: Staged, dims: Dimensions, keys: Keys | None = None) -> DataFrame:
@@ -216,7 +212,7 @@ def candidates(staged: Staged, dims: Dimensions, keys: Keys | None = None) -> Da
     keys = Keys.of(dims) if keys is None else keys
     return (
         loan_candidates(staged.loans, dims, keys)
-        .unionByName(digital_candidates(staged.digital, staged.quarantined, dims, keys))
+        .unionByName(digital_candidates(staged.digital, dims, keys))
         .unionByName(booking_candidates(staged.bookings, dims, keys))
     )
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.session import materialize
+
 # Aim for about this many new members per numbering partition.
 MEMBERS_PER_PARTITION = 2_000_000
 
@@ -26,10 +28,10 @@ def number_in_order(members: DataFrame, order_col: str, key_col: str, base: int)
     if total == 0:
         return members.withColumn(key_col, F.lit(None).cast("long")).limit(0), 0
     parts = max(1, -(-total // MEMBERS_PER_PARTITION))
-    ranged = (
-        members.repartitionByRange(parts, F.col(order_col))
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+    # Written once, so the partition each member landed in is fixed from here on.
+    ranged = materialize(
+        members.repartitionByRange(parts, F.col(order_col)).withColumn("_part", F.spark_partition_id()),
+        "numbering",
     )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.operators import audits, exports, facts, profiles
 from shelfmark.operators import dimensions as dims_ops
 from shelfmark.operators.calendar import build_calendar
-from shelfmark.operators.staging import split_digital, stage_bookings, stage_digital, stage_digital_records, stage_loans
+from shelfmark.operators.staging import split_digital, stage_bookings, stage_digital_records, stage_loans
 from shelfmark.plans.load import Feeds
 from shelfmark.schema import (
     BOOKINGS,
@@ -157,8 +157,7 @@ def loan_fact_rows_job(spark: SparkSession, root: str) -> DataFrame:
 def digital_fact_rows_job(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds.read(spark, root)
     dims, keys = _resolved(spark, root, feeds, student_ids=False, rooms=False)
-    staged, quarantined = stage_digital(feeds.lines)
-    return facts.accepted_rows(facts.digital_candidates(staged, quarantined, dims, keys))
+    return facts.accepted_rows(facts.digital_candidates(stage_digital_records(feeds.lines), dims, keys))
 
 
 def booking_fact_rows_job(spark: SparkSession, root: str) -> DataFrame:

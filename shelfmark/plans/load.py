@@ -7,7 +7,7 @@ department cannot be found:
 2. make sure the ``Unknown`` department exists;
 3. purge non-canonical room keys, then merge room, student and resource members;
 4. write the dimensions that changed, as new versions;
-5. stage the three feeds and write the staged tables;
+5. stage the three feeds (optionally writing the staged tables);
 6. resolve every staged row against the written dimensions into a candidate, and
    persist the candidates in the shared checkpoint folder (one computation feeds the
    three outputs, and a lost executor recomputes from there, not from the feeds);
@@ -28,7 +28,7 @@ from shelfmark.operators import dimensions as dims_ops
 from shelfmark.operators import facts
 from shelfmark.operators.calendar import CalendarRepair, build_calendar, fact_dates_missing, repair_calendar
 from shelfmark.operators.profiles import kept_student_ids
-from shelfmark.operators.staging import split_digital, stage_bookings, stage_digital_records, stage_loans
+from shelfmark.operators.staging import stage_bookings, stage_digital_records, stage_loans
 from shelfmark.schema import (
     BOOKINGS,
     DIGITAL_LINES,
@@ -40,7 +40,7 @@ from shelfmark.schema import (
     FACT,
     LOANS,
 )
-from shelfmark.session import shared_dir
+from shelfmark.session import materialize, shared_dir
 from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import read_table
 
@@ -168,12 +168,9 @@ def write_staged(store: TableStore, feeds: Feeds, batch_id: str) -> facts.Staged
     records = stage_digital_records(feeds.lines)
     digital_path = f"{store.root}/staged_digital/batch={batch_id}"
     records.write.mode("errorifexists").partitionBy("quarantined").parquet(digital_path)
-    written = spark.read.schema(records.schema).parquet(digital_path)
-    digital, quarantined = split_digital(written)
     return facts.Staged(
         loans=spark.read.parquet(loans_path),
-        digital=digital,
-        quarantined=quarantined,
+        digital=spark.read.schema(records.schema).parquet(digital_path),
         bookings=spark.read.parquet(bookings_path),
     )
 
@@ -199,9 +196,15 @@ def run_load(
     replace_fact: bool = False,
     batch_id: str | None = None,
     payload: dict | None = None,
+    write_staging: bool = False,
 ) -> LoadResult:
     """Load ``feeds`` into ``store``; append to the fact, or replace it when
-    ``replace_fact`` (an idempotent rebuild)."""
+    ``replace_fact`` (an idempotent rebuild).
+
+    The candidates are the run's one materialization: every feed row is parsed once
+    into them, and the fact batch, the quarantine and the audit are read from there.
+    ``write_staging`` also keeps the staged feeds as tables of their own.
+    """
     spark = store.spark
     batch_id = batch_id or new_batch_id("rebuild" if replace_fact else "load")
     merged = merge_dimensions(
@@ -216,8 +219,11 @@ def run_load(
     dims = _write_dimensions(store, merged)
     keys = facts.Keys.of(dims)  # raises before any fact write if Unknown is missing
 
-    staged = write_staged(store, feeds, batch_id)
-    cands = facts.candidates(staged, dims, keys).checkpoint(eager=True)
+    if write_staging:
+        staged = write_staged(store, feeds, batch_id)
+    else:
+        staged = facts.Staged.of(feeds.loans, feeds.lines, feeds.bookings)
+    cands = materialize(facts.candidates(staged, dims, keys), "load_candidates")
     accepted = facts.accepted_rows(cands)
     rows = accepted.count()
     if replace_fact:

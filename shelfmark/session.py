@@ -67,3 +67,14 @@ def shared_dir(spark: SparkSession, *parts: str, unique: bool = True) -> str:
         spark.sparkContext.setCheckpointDir(root)
     path = "/".join([root, "shelfmark", *parts])
     return f"{path}/{uuid.uuid4().hex}" if unique else path
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and return it read
+    back.  This cuts the lineage like a reliable checkpoint, but computes the plan only
+    once (a checkpoint of an uncached plan runs it a second time to write the files), and
+    a lost executor re-reads the written files instead of recomputing the inputs."""
+    spark = df.sparkSession
+    path = shared_dir(spark, "materialized", name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

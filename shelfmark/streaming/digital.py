@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators import dimensions as dims_ops
 from shelfmark.operators import facts
 from shelfmark.operators.calendar import build_calendar
-from shelfmark.operators.staging import stage_digital
+from shelfmark.operators.staging import stage_digital_records
 from shelfmark.schema import (
     DIGITAL_LINES,
     DIM_DEPARTMENT,
@@ -97,8 +97,7 @@ def start_digital_stream(lines: DataFrame, store: TableStore, checkpoint_dir: st
     def load_batch(batch: DataFrame, epoch: int) -> None:
         if epoch in _committed_epochs(store):
             return
-        staged, quarantined = stage_digital(batch)
-        cands = facts.digital_candidates(staged, quarantined, dims, keys).persist()
+        cands = facts.digital_candidates(stage_digital_records(batch), dims, keys).persist()
         attempt = f"stream-{epoch:012d}-{uuid.uuid4().hex[:8]}"
         store.write_audit(QUARANTINE_TABLE, facts.rejected_rows(cands), attempt)
         store.append_fact(facts.accepted_rows(cands), attempt, {"stream": STREAM_NAME, "stream_epoch": epoch})

@@ -115,7 +115,7 @@ def test_incremental_restart_loads_each_row_once(spark, warehouse):
     assert load.run_incremental(store, part).rows_appended == 4
     # A run that dies after writing its rows but before its commit marker leaves nothing visible.
     pending = load.pending_feeds(feeds, load.committed_progress(store))
-    staged = facts.Staged.of(pending.loans, pending.lines, pending.bookings)
+    staged = facts.Staged.of(pending.loans, pending.lines, pending.bookings)  # as a run would stage them
     orphan = facts.accepted_rows(facts.candidates(staged, load.merge_dimensions(
         spark, pending, store.read("dim_student"), store.read("dim_room"), store.read("dim_department"),
         store.read("dim_resource"), store.read("dim_date")).as_dimensions()))
@@ -147,3 +147,13 @@ def test_first_failure_wins_and_missing_department_stops(spark):
     no_unknown = facts.Dimensions(dims.calendar, students, dims.rooms, spark.createDataFrame([(1, "History")], DEPARTMENT_SCHEMA), dims.resources)
     with pytest.raises(MissingMemberError):
         facts.Keys.of(no_unknown)
+
+
+def test_written_staging_gives_the_same_rows(warehouse):
+    store, feeds = warehouse
+    plain = load.run_load(store, feeds)
+    staged = load.run_load(store, feeds, write_staging=True)
+    assert _multiset(staged.appended) == _multiset(plain.appended)
+    assert _multiset(staged.rejects) == _multiset(plain.rejects)
+    written = store.spark.read.parquet(f"{store.root}/staged_digital/batch={staged.batch_id}/quarantined=true")
+    assert written.count() == 1
