@@ -140,3 +140,7 @@ def department_spelling_conform_job(spark: SparkSession, root: str) -> DataFrame
 
 def time_slot_conform_job(spark: SparkSession, root: str) -> DataFrame:
     return time_slot_conform(read_table(spark, root, BOOKINGS))
+
+
+def time_slot_dimension_job(spark: SparkSession, root: str) -> DataFrame:
+    return time_slot_dimension(read_table(spark, root, BOOKINGS))

@@ -227,3 +227,8 @@ def test_conform_queries_cover_every_spelling(spark, root):
     slots = {r.raw_time_slot: (r.time_slot_key, r.time_slot_name) for r in time_slot_conform_job(spark, root).collect()}
     assert slots["8AM-10AM"] == (810, "08:00-10:00") and slots["10:00-12:00"] == slots["10AM-12PM"]
     assert slots["morning"] == slots["Morning"] == slots["AM"]
+    from shelfmark.plans.conform import time_slot_dimension_job
+
+    dim = time_slot_dimension_job(spark, root).collect()
+    assert len({r.time_slot_key for r in dim}) == len(dim)
+    assert sum(r.bookings for r in dim) == len(_table(root, "room_bookings"))
