@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.dates import CLAMPED, DEFAULTED, with_parsed_date
+from shelfmark.operators.calendar import CALENDAR_SQL
 from shelfmark.operators import exports
 from shelfmark.operators.joins import small_side
 from shelfmark.schema import FACT_COLUMNS
@@ -65,6 +66,27 @@ def fact_orphan_check(
     return reduce(DataFrame.unionByName, orphans).select("dimension", "missing_key", "rows")
 
 
+FACT_ORPHAN_CHECK_SQL = f"""
+WITH cal AS ({CALENDAR_SQL}),
+k AS (
+  SELECT 'student' AS dimension, CAST(student_key AS VARCHAR) AS missing_key FROM fact_library_usage f
+  WHERE student_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_student d WHERE d.student_key = f.student_key)
+  UNION ALL
+  SELECT 'department', CAST(department_key AS VARCHAR) FROM fact_library_usage f
+  WHERE department_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_department d WHERE d.department_id = f.department_key)
+  UNION ALL
+  SELECT 'resource', CAST(resource_key AS VARCHAR) FROM fact_library_usage f
+  WHERE resource_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_resource d WHERE d.resource_key = f.resource_key)
+  UNION ALL
+  SELECT 'room', room_key FROM fact_library_usage f
+  WHERE room_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_room d WHERE d.room_key = f.room_key)
+  UNION ALL
+  SELECT 'date', CAST(date_key AS VARCHAR) FROM fact_library_usage f
+  WHERE date_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cal WHERE cal.date_key = f.date_key))
+SELECT dimension, missing_key, CAST(count(*) AS BIGINT) AS rows FROM k GROUP BY dimension, missing_key
+"""
+
+
 def fact_duplicate_audit(fact: DataFrame) -> DataFrame:
     """Each fact row stored more than once (all nine columns equal, nulls equal) with
     its number of copies."""
@@ -75,6 +97,16 @@ def fact_duplicate_audit(fact: DataFrame) -> DataFrame:
     )
 
 
+FACT_DUPLICATE_AUDIT_SQL = """
+SELECT date_key, student_key, department_key, resource_key, room_key, time_slot_key,
+       duration_minutes, quantity, purpose, CAST(count(*) AS BIGINT) AS copies
+FROM fact_library_usage
+GROUP BY date_key, student_key, department_key, resource_key, room_key, time_slot_key,
+         duration_minutes, quantity, purpose
+HAVING count(*) > 1
+"""
+
+
 def booking_repeat_detection(bookings: DataFrame) -> DataFrame:
     """Groups of two or more bookings equal in all six raw values, with the group size,
     its number of distinct booking ids and its smallest booking id."""
@@ -93,6 +125,17 @@ def booking_repeat_detection(bookings: DataFrame) -> DataFrame:
     )
 
 
+BOOKING_REPEAT_DETECTION_SQL = """
+SELECT RoomNumber, BookingDate, TimeSlot, StudentID, DurationHours, Purpose,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT BookingID) AS BIGINT) AS distinct_ids,
+       CAST(min(BookingID) AS BIGINT) AS first_booking_id
+FROM room_bookings
+GROUP BY RoomNumber, BookingDate, TimeSlot, StudentID, DurationHours, Purpose
+HAVING count(*) >= 2
+"""
+
+
 def digital_lateness_profile(lines: DataFrame) -> DataFrame:
     """Records per lateness in days: the file's drop date minus the record's own date.
 

@@ -88,6 +88,21 @@ def room_label_standardize(bookings: DataFrame, dim_room: DataFrame) -> DataFram
     )
 
 
+ROOM_LABEL_STANDARDIZE_SQL = """
+WITH r AS (SELECT RoomNumber AS raw_room, count(*) AS rows FROM room_bookings GROUP BY RoomNumber),
+k AS (
+  SELECT raw_room, rows,
+         CASE WHEN raw_room IS NULL OR upper(raw_room) IN ('', 'NULL', 'UNKNOWN')
+                   OR regexp_replace(raw_room, '[^0-9]', '', 'g') = '' THEN 'R-UNKNOWN'
+              ELSE 'R' || regexp_replace(raw_room, '[^0-9]', '', 'g') END AS room_key
+  FROM r)
+SELECT raw_room, room_key,
+       EXISTS (SELECT 1 FROM dim_room d WHERE d.room_key = k.room_key) AS in_dim_room,
+       CAST(rows AS BIGINT) AS rows
+FROM k
+"""
+
+
 def resource_label_mapping(lines: DataFrame) -> DataFrame:
     """Each distinct raw resource-type label of digital records with its resource id."""
     recs = exports.records(lines).filter(F.col("resource_pos").isNotNull())
@@ -106,6 +121,25 @@ def student_id_screen(loans: DataFrame, bookings: DataFrame) -> DataFrame:
     return counted.select("student_id", reason.isNull().alias("kept"), reason.alias("reason"), "rows")
 
 
+STUDENT_ID_SCREEN_SQL = """
+WITH ids AS (
+  SELECT coalesce(StudentID, 'NULL') AS student_id FROM book_transactions
+  UNION ALL
+  SELECT coalesce(StudentID, 'NULL') FROM room_bookings),
+r AS (
+  SELECT student_id, count(*) AS rows,
+         CASE WHEN length(student_id) = 0 THEN 'empty'
+              WHEN contains(upper(student_id), 'NULL') THEN 'NULL'
+              WHEN contains(upper(student_id), 'UNKNOWN') THEN 'UNKNOWN'
+              WHEN contains(upper(student_id), 'STAFF') THEN 'STAFF'
+              WHEN contains(upper(student_id), 'FACULTY') THEN 'FACULTY'
+              WHEN contains(upper(student_id), 'DIGITAL') THEN 'DIGITAL'
+              WHEN contains(upper(student_id), 'NAN') THEN 'NAN' END AS reason
+  FROM ids GROUP BY student_id)
+SELECT student_id, reason IS NULL AS kept, reason, CAST(rows AS BIGINT) AS rows FROM r
+"""
+
+
 def kept_student_ids(loans: DataFrame, bookings: DataFrame) -> DataFrame:
     """Distinct ids of loans and bookings that pass the student-id screen."""
     ids = loans.select(student_id_text(F.col("StudentID")).alias("student_id")).unionByName(

@@ -7,20 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators.calendar import build_calendar
+from shelfmark.operators.calendar import CALENDAR_SQL, build_calendar
 from shelfmark.schema import DIM_DEPARTMENT, DIM_RESOURCE, DIM_ROOM, DIM_STUDENT, FACT
 from shelfmark.sources.tables import read_table
 
-# DuckDB fragment: the 2010-2035 calendar as the reports use it.
-CALENDAR_SQL = """
-    SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key,
-           CAST(d AS DATE) AS full_date,
-           CAST(year(d) AS INTEGER) AS year,
-           CAST(month(d) AS INTEGER) AS month,
-           monthname(d) AS month_name
-    FROM generate_series(TIMESTAMP '2010-01-01', TIMESTAMP '2035-12-31', INTERVAL 1 DAY) AS t(d)
-"""
-
 
 @dataclass(frozen=True)
 class Warehouse:

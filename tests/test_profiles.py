@@ -232,3 +232,28 @@ def test_conform_queries_cover_every_spelling(spark, root):
     dim = time_slot_dimension_job(spark, root).collect()
     assert len({r.time_slot_key for r in dim}) == len(dim)
     assert sum(r.bookings for r in dim) == len(_table(root, "room_bookings"))
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (feed_jobs.fact_orphan_check_job, "FACT_ORPHAN_CHECK_SQL"),
+        (feed_jobs.fact_duplicate_audit_job, "FACT_DUPLICATE_AUDIT_SQL"),
+        (feed_jobs.booking_repeat_detection_job, "BOOKING_REPEAT_DETECTION_SQL"),
+        (feed_jobs.room_label_standardize_job, "ROOM_LABEL_STANDARDIZE_SQL"),
+        (feed_jobs.student_id_screen_job, "STUDENT_ID_SCREEN_SQL"),
+    ],
+)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_audits_match_sql(spark, data_dir, job, sql, folder):
+    import duckdb
+
+    from shelfmark.operators import audits, profiles
+
+    statement = getattr(audits, sql, None) or getattr(profiles, sql)
+    con = duckdb.connect()
+    for t in ("book_transactions", "room_bookings", "fact_library_usage", "dim_student", "dim_room",
+              "dim_department", "dim_resource"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{folder}/{t}.parquet'")
+    got = sorted((tuple(r) for r in job(spark, f"{data_dir}/{folder}").collect()), key=repr)
+    assert got == sorted(con.execute(statement).fetchall(), key=repr)
