@@ -18,6 +18,7 @@ from shelfmark.operators.calendar import CALENDAR_SQL
 from shelfmark.operators import exports
 from shelfmark.operators.joins import small_side
 from shelfmark.schema import FACT_COLUMNS
+from shelfmark.session import materialize
 
 BOOKING_REPEAT_COLUMNS = ("RoomNumber", "BookingDate", "TimeSlot", "StudentID", "DurationHours", "Purpose")
 # The drop date in an export file name: the eight digits after "digital_usage_".
@@ -44,13 +45,14 @@ def fact_orphan_check(
         F.struct(F.lit("room").alias("dimension"), F.col("room_key").alias("k")),
         F.struct(F.lit("date").alias("dimension"), F.col("date_key").cast("string").alias("k")),
     )
-    counted = (
+    # Written once: each of the five dimension checks reads it.
+    counted = materialize(
         fact.select(F.explode(pairs).alias("p"))
         .select("p.dimension", F.col("p.k").alias("missing_key"))
         .filter(F.col("missing_key").isNotNull())
         .groupBy("dimension", "missing_key")
-        .agg(F.count(F.lit(1)).cast("long").alias("rows"))
-        .cache()
+        .agg(F.count(F.lit(1)).cast("long").alias("rows")),
+        "fact_key_counts",
     )
     members = {
         "student": students.select(F.col("student_key").cast("string").alias("missing_key")),

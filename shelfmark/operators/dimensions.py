@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.labels import UNKNOWN_ROOM, is_canonical_room
 from shelfmark.operators.keys import number_in_order
+from shelfmark.session import materialize
 from shelfmark.schema import DEPARTMENT_SCHEMA, RESOURCE_SCHEMA, ROOM_SCHEMA, STUDENT_SCHEMA
 
 UNKNOWN_STUDENT = "UNKNOWN"
@@ -122,8 +123,8 @@ def merge_rooms(dim_room: DataFrame, room_keys: DataFrame) -> Merged:
         .distinct()
         .join(purged.select("room_key"), "room_key", "left_anti")
     )
-    # Rooms are physical, so the new keys of one load are a handful; keep them small.
-    new_keys = new_keys.cache()
+    # Written once: counted here, then read again by whoever writes the merged table.
+    new_keys = materialize(new_keys, "new_rooms")
     added += new_keys.count()
     new_rows = new_keys.select(
         "room_key",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.text import column_label
 from shelfmark.operators.joins import small_side
 from shelfmark.plans.common import Warehouse, with_calendar
+from shelfmark.session import materialize
 
 # A pivot has one column per label; refuse data that would make an unreadable report.
 MAX_PIVOT_COLUMNS = 1000
@@ -27,8 +28,9 @@ def crosstab(totals: DataFrame, row: str, column: str, value: str = "q") -> Data
     labelled = totals.filter(F.col(row).isNotNull() & F.col(column).isNotNull()).withColumn(
         "_label", column_label(F.col(column).cast("string"))
     )
-    # Small (labels x labels) and read twice, for the labels and for the pivot.
-    pairs = labelled.groupBy(row, "_label").agg(F.sum(value).cast("long").alias("_v")).cache()
+    # Small (labels x labels) and read twice, for the labels and for the pivot, so it is
+    # written once instead of aggregating the fact twice.
+    pairs = materialize(labelled.groupBy(row, "_label").agg(F.sum(value).cast("long").alias("_v")), "pivot_cells")
     labels = [r["_label"] for r in pairs.select("_label").distinct().orderBy("_label").limit(MAX_PIVOT_COLUMNS + 1).collect()]
     if len(labels) > MAX_PIVOT_COLUMNS:
         raise ValueError(f"more than {MAX_PIVOT_COLUMNS} distinct {column} labels; pivot refused")
