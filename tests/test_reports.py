@@ -46,7 +46,7 @@ def _norm(row):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def setup(request, spark, data_dir):
-    root = f"{data_dir}/{request.param}" if request.param != "odd" else f"{data_dir}/odd"
+    root = f"{data_dir}/{request.param}"
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
