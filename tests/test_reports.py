@@ -99,3 +99,30 @@ def test_pivot_cells_add_up(setup, name):
     }[name]
     expected = {k: int(v) for k, v in con.execute(sql).fetchall() if k is not None}
     assert totals == expected, label
+
+
+def test_hierarchy_totals_agree(setup):
+    wh, _ = setup
+    days = olap.drill_day(wh).collect()
+    months = olap.drill_month(wh).collect()
+    years = {r.year: r.total_usage for r in olap.drill_year(wh).collect()}
+    by_year = {}
+    for r in months:
+        by_year[r.year] = by_year.get(r.year, 0) + r.total_usage
+    assert by_year == years
+    assert sum(r.total_usage for r in days) == sum(years.values())
+    sub = olap.usage_rollup_subtotals(wh).collect()
+    grand = [r for r in sub if r.year is None and r.month is None]
+    assert len(grand) == 1 and grand[0].events == sum(years.values())
+    quantity = {r.year: r.total_quantity for r in olap.rollup_year(wh).collect()}
+    assert {r.year: r.total_quantity for r in sub if r.year is not None and r.month is None} == quantity
+
+
+@pytest.mark.parametrize("name", ["top_students", "category_by_department", "avg_usage_by_types", "drill_month"])
+def test_results_do_not_depend_on_partitioning(spark, setup, name):
+    wh, _ = setup
+    fn = CHECKS[name][0]
+    spread = Warehouse(wh.fact.repartition(13), wh.students.repartition(3), wh.rooms, wh.departments, wh.resources, wh.calendar)
+    single = Warehouse(wh.fact.coalesce(1), wh.students, wh.rooms, wh.departments, wh.resources, wh.calendar)
+    results = [sorted((_norm(r) for r in fn(w).collect()), key=repr) for w in (wh, spread, single)]
+    assert results[0] == results[1] == results[2]
