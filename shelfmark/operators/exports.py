@@ -28,7 +28,7 @@ from shelfmark.functions.dates import DEFAULT_DATE_KEY, date_key
 from shelfmark.functions.labels import DEFAULT_RESOURCE_ID, resource_id
 from shelfmark.functions.numbers import whole_number
 from shelfmark.functions.text import WS_CLASS, strip_ws
-from shelfmark.operators.joins import small_side
+from shelfmark.operators.joins import lookup, small_side
 from shelfmark.operators.parallel import spread
 
 DATE, RESOURCE_TYPE, DOWNLOAD_COUNT, DURATION = "Date", "ResourceType", "DownloadCount", "Duration_Minutes"
@@ -192,7 +192,13 @@ def records(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     missing), plus the ``*_pos`` columns (null when the header lacks the column).
     """
     layouts = file_layouts(lines) if layouts is None else layouts
-    recs = split_lines(lines).join(small_side(layouts), "file_name", "inner")
+    # One file may hold a large share of all lines: the lookup broadcasts the layouts when
+    # they are few, and otherwise joins the busiest files against a broadcast of just
+    # their layouts.  Records of a file without a header row have no layout and drop out.
+    layout_cols = ["n_columns", "date_pos", "resource_pos", "download_pos", "duration_pos"]
+    recs = lookup(split_lines(lines), layouts, "file_name", "file_name", layout_cols).filter(
+        F.col("n_columns").isNotNull()
+    )
     return recs.select(
         "file_name",
         "line_no",

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 100_000
 # How many of the most frequent probe keys to examine as hot-key candidates.
 HOT_KEY_CANDIDATES = 32
+# A probe key is hot when it holds more than this share of the probe rows and more than
+# this many rows.
+HOT_SHARE = 0.01
+HOT_MIN_ROWS = 100_000
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -47,14 +51,18 @@ def lookup(
     probe_key: str,
     dim_key: str,
     values: list[str],
-    max_broadcast_rows: int = BROADCAST_ROWS,
-    hot_share: float = 0.01,
-    hot_min_rows: int = 100_000,
+    max_broadcast_rows: int | None = None,
+    hot_share: float | None = None,
+    hot_min_rows: int | None = None,
 ) -> DataFrame:
     """Left-join ``values`` of ``dim`` onto every ``probe`` row by ``probe_key == dim_key``.
 
-    ``dim`` must hold each key at most once; each probe row comes out exactly once.
+    ``dim`` must hold each key at most once; each probe row comes out exactly once.  Limits
+    left as None take the module settings.
     """
+    max_broadcast_rows = BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    hot_share = HOT_SHARE if hot_share is None else hot_share
+    hot_min_rows = HOT_MIN_ROWS if hot_min_rows is None else hot_min_rows
     right = dim.select(F.col(dim_key).alias("_lookup_key"), *values)
     if row_count_at_most(right, max_broadcast_rows):
         joined = probe.join(F.broadcast(right), F.col(probe_key) == F.col("_lookup_key"), "left")

@@ -31,3 +31,27 @@ def test_small_side_checks_size(spark):
     big = spark.range(50)
     assert joins.row_count_at_most(small, 5) and not joins.row_count_at_most(big, 5)
     assert joins.small_side(big, 5) is big
+
+
+def test_records_survive_a_dominant_file(spark, monkeypatch):
+    import shelfmark.operators.joins as J
+    from shelfmark.operators import exports
+
+    # Made-up export files; one of them holds nearly all records.
+    head = '"Date;""DownloadCount"""'
+    rows = [("big.csv", 1, head)] + [("big.csv", i, f'"2024-01-02;""{i}"""') for i in range(2, 400)]
+    rows += [(f"f{j}.csv", 1, head) for j in range(5)] + [(f"f{j}.csv", 2, '"2024-01-03;""1"""') for j in range(5)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    expected = sorted((r.file_name, r.line_no, r.download_text) for r in exports.records(lines).collect())
+    monkeypatch.setattr(J, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(J, "HOT_MIN_ROWS", 10)
+    assert J.hot_keys(exports.split_lines(lines), "file_name", J.HOT_SHARE, J.HOT_MIN_ROWS) == ["big.csv"]
+    import io
+    from contextlib import redirect_stdout
+
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        exports.records(lines).explain()
+    assert "Union" in buf.getvalue()  # the busiest file took its own join
+    got = sorted((r.file_name, r.line_no, r.download_text) for r in exports.records(lines).collect())
+    assert got == expected and len(got) == 403
