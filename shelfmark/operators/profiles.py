@@ -18,7 +18,7 @@ from shelfmark.functions.text import is_blank
 from shelfmark.operators import exports
 from shelfmark.operators.facts import BOOKINGS_FEED, DIGITAL_FEED, LOANS_FEED
 from shelfmark.operators.joins import small_side
-from shelfmark.schema import BOOKINGS, LOANS
+from shelfmark.schema import BOOKING_SCHEMA, BOOKINGS, LOAN_SCHEMA, LOANS
 
 
 def _count_texts(df: DataFrame, *keys: str) -> DataFrame:
@@ -148,6 +148,26 @@ def kept_student_ids(loans: DataFrame, bookings: DataFrame) -> DataFrame:
     return ids.filter(student_reject_reason(F.col("student_id")).isNull()).distinct()
 
 
+def _missing_value_sql() -> str:
+    parts = []
+    for table, schema in ((LOANS, LOAN_SCHEMA), (BOOKINGS, BOOKING_SCHEMA)):
+        for field in schema.fields:
+            c = f'"{field.name}"'
+            text = field.dataType.simpleString() == "string"
+            null_text = f"count(*) FILTER (WHERE {c} = 'NULL')" if text else "0"
+            blank = f"count(*) FILTER (WHERE regexp_full_match({c}, '\\s*'))" if text else "0"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+                f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls, CAST({null_text} AS BIGINT) AS null_text, "
+                f"CAST({blank} AS BIGINT) AS blank FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Per table and column of the two feeds: rows, nulls, NULL markers and blank values.
+MISSING_VALUE_PROFILE_SQL = _missing_value_sql()
+
+
 def missing_value_profile(loans: DataFrame, bookings: DataFrame) -> DataFrame:
     """Per table and column: rows, nulls, values exactly ``NULL`` and blank values."""
     parts = []

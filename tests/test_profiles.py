@@ -242,6 +242,7 @@ def test_conform_queries_cover_every_spelling(spark, root):
         (feed_jobs.booking_repeat_detection_job, "BOOKING_REPEAT_DETECTION_SQL"),
         (feed_jobs.room_label_standardize_job, "ROOM_LABEL_STANDARDIZE_SQL"),
         (feed_jobs.student_id_screen_job, "STUDENT_ID_SCREEN_SQL"),
+        (feed_jobs.missing_value_profile_job, "MISSING_VALUE_PROFILE_SQL"),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
