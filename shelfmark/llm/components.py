@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     larger and then for smaller neighbours; the rounds needed grow with the logarithm of the
     graph.  Edges are written after each round, so a lost executor costs one round at most.
     """
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = materialize(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
