@@ -13,7 +13,7 @@ UNKNOWN_ROOM = "R-UNKNOWN"
 # Upper-cased room texts that mean "no room".
 MISSING_ROOM_TOKENS = ("", "NULL", "UNKNOWN")
 # A canonical room key: exactly R-UNKNOWN, or an upper-case R and ASCII digits.
-CANONICAL_ROOM = r"^R[0-9]+$"
+CANONICAL_ROOM = r"\AR[0-9]+\z"
 
 
 def room_key(col: Column) -> Column:

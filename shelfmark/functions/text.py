@@ -30,10 +30,3 @@ def column_label(col: Column) -> Column:
     """Turn a data label into a column name: each run of characters other than
     ASCII letters and digits becomes one underscore (``E-Book`` -> ``E_Book``)."""
     return F.regexp_replace(col, r"[^A-Za-z0-9]+", "_")
-
-
-def column_label_text(value: str) -> str:
-    """Python twin of :func:`column_label` for names computed on the driver."""
-    import re
-
-    return re.sub(r"[^A-Za-z0-9]+", "_", value)

@@ -9,47 +9,40 @@ per spelling, not once per row.
 
 from __future__ import annotations
 
-from functools import reduce
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import exports
 from shelfmark.operators.dimensions import UNKNOWN_DEPARTMENT
-from shelfmark.operators.joins import small_side
+from shelfmark.operators.joins import lookup, small_side
 from shelfmark.schema import BOOKINGS, DIGITAL_LINES, DIM_DEPARTMENT, LOANS
 from shelfmark.sources.tables import read_table
 
-# Canonical departments and the prefixes of a spelling (lower case, letters only)
-# that denote each, tried in this order.
-DEPARTMENT_PREFIXES = (
-    ("Computer Science", ("computer", "comp")),
-    ("Biology", ("bio",)),
-    ("Economics", ("econ",)),
-    ("Engineering", ("engineering", "engg", "eng")),
-    ("History", ("hist",)),
-    ("Mathematics", ("math",)),
-)
-# Spellings longer than this are free text, not a department name.
-MAX_DEPARTMENT_LENGTH = 40
+# Canonical departments and other ways to write each; case, white space and full stops
+# do not matter, but the whole text has to match.
+DEPARTMENT_SPELLINGS = {
+    "Computer Science": ("Computing", "Computer Sci", "Comp Science", "CompSci", "CS"),
+    "Biology": ("Biological Sciences", "Bio"),
+    "Economics": ("Econ",),
+    "Engineering": ("Engg", "Engr", "Eng"),
+    "History": ("Hist",),
+    "Mathematics": ("Maths", "Math"),
+}
 
 
 def canonical_department(col: Column) -> Column:
-    """The canonical department a typed label denotes, else ``Unknown``."""
-    letters = F.lower(F.regexp_replace(col, r"[^A-Za-z]", ""))
-    out = None
-    for name, prefixes in DEPARTMENT_PREFIXES:
-        hit = reduce(lambda a, b: a | b, [letters.startswith(p) for p in prefixes])
-        out = F.when(hit, F.lit(name)) if out is None else out.when(hit, F.lit(name))
-    usable = col.isNotNull() & (F.length(col) <= MAX_DEPARTMENT_LENGTH)
-    return F.when(usable, out)
+    """The canonical department a typed label denotes, else null."""
+    known = {re.sub(r"[\s.]", "", x).lower(): name for name, others in DEPARTMENT_SPELLINGS.items() for x in (name, *others)}
+    return F.try_element_at(F.create_map(*(F.lit(x) for pair in known.items() for x in pair)), F.lower(F.regexp_replace(col, r"[\s.]", "")))
 
 
 def _faculty_texts(lines: DataFrame) -> DataFrame:
     cols = exports.header_columns(lines).filter(F.lower(F.col("source_name")) == "faculty")
     pos = cols.groupBy("file_name").agg(F.max("position").alias("faculty_pos"))
     recs = exports.split_lines(lines).filter(F.col("n_fields") >= 1)
-    joined = recs.join(small_side(pos), "file_name")
+    joined = lookup(recs, pos, "file_name", "file_name", ["faculty_pos"]).filter(F.col("faculty_pos").isNotNull())
     return joined.select(F.get(F.col("fields"), F.col("faculty_pos") - 1).alias("raw_department"))
 
 
@@ -72,55 +65,51 @@ def department_spelling_conform(loans: DataFrame, lines: DataFrame, departments:
     )
 
 
-# Named slots: (name, start hour, end hour); "AM"/"PM" alone mean morning/afternoon.
+# Named slots: what they are called, and their start and end as hhmm.
 NAMED_SLOTS = {
-    "morning": ("Morning", 8, 12),
-    "am": ("Morning", 8, 12),
-    "afternoon": ("Afternoon", 12, 17),
-    "pm": ("Afternoon", 12, 17),
-    "evening": ("Evening", 17, 21),
+    "morning": ("Morning", 800, 1200),
+    "am": ("Morning", 800, 1200),
+    "afternoon": ("Afternoon", 1200, 1700),
+    "pm": ("Afternoon", 1200, 1700),
+    "evening": ("Evening", 1700, 2100),
 }
-UNKNOWN_SLOT = ("Unknown", None, None)
-# An hour range such as 8AM-10AM, 10:00-12:00 or 2pm - 4pm.
+UNKNOWN_SLOT = "Unknown"
+# A range of times such as 8AM-10AM, 10:00-12:30 or 2-4 pm.
 _RANGE = r"^\s*([0-9]{1,2})(?::([0-9]{2}))?\s*([AaPp][Mm])?\s*-\s*([0-9]{1,2})(?::([0-9]{2}))?\s*([AaPp][Mm])?\s*$"
 
 
-def _hour(h: Column, meridiem: Column) -> Column:
-    m = F.lower(meridiem)
-    return F.when(m == "pm", (h % 12) + 12).when(m == "am", h % 12).otherwise(h)
-
-
 def time_slot_conform(bookings: DataFrame) -> DataFrame:
     """Each distinct time-slot spelling with the slot it denotes.
 
-    Columns: ``raw_time_slot, time_slot_key, time_slot_name, start_hour, end_hour,
-    rows``.  The key is ``start_hour * 100 + end_hour`` (0 for an unknown slot), so it is
-    the same in every load without numbering members.
+    Columns: ``raw_time_slot, time_slot_key, time_slot_name, start_hour, end_hour, rows``.
+    The key is the start and end of the slot as ``hhmmhhmm`` (0 for an unknown slot), so it
+    is the same in every load without numbering members, and a named slot and its hours
+    are one slot.  In ``2-4pm`` both times are in the afternoon, in ``11-1pm`` only the second.
     """
     counted = bookings.groupBy(F.col("TimeSlot").alias("raw_time_slot")).agg(F.count(F.lit(1)).cast("long").alias("rows"))
-    text = F.lower(F.trim(F.col("raw_time_slot")))
-    named = F.create_map(*[F.lit(x) for k, v in NAMED_SLOTS.items() for x in (k, v[0])])
-    starts = F.create_map(*[F.lit(x) for k, v in NAMED_SLOTS.items() for x in (k, v[1])])
-    ends = F.create_map(*[F.lit(x) for k, v in NAMED_SLOTS.items() for x in (k, v[2])])
     raw = F.col("raw_time_slot")
-    is_range = raw.rlike(_RANGE)
-    start_h = _hour(F.regexp_extract(raw, _RANGE, 1).try_cast("int"), F.regexp_extract(raw, _RANGE, 3))
-    end_meridiem = F.regexp_extract(raw, _RANGE, 6)
-    end_h = _hour(F.regexp_extract(raw, _RANGE, 4).try_cast("int"), end_meridiem)
-    start = F.when(is_range, start_h).otherwise(F.try_element_at(starts, text))
-    end = F.when(is_range, end_h).otherwise(F.try_element_at(ends, text))
-    label = F.when(is_range, F.format_string("%02d:00-%02d:00", start_h, end_h)).otherwise(
-        F.try_element_at(named, text)
-    )
-    out = counted.select(
+    part = lambda n: F.regexp_extract(raw, _RANGE, n)
+    hour = lambda n: part(n).try_cast("int")
+    minutes = lambda n: F.coalesce(part(n).try_cast("int"), F.lit(0))
+    clock = lambda h, half: F.when(half == "pm", h % 12 + 12).when(half == "am", h % 12).otherwise(h)
+    last_half = F.lower(part(6))
+    first_half = F.when(part(3) != "", F.lower(part(3))).when((last_half == "pm") & (hour(1) % 12 >= hour(4) % 12), "am").otherwise(last_half)
+    text = F.lower(F.trim(raw))
+    named = lambda i: F.try_element_at(F.create_map(*(F.lit(x) for k, v in NAMED_SLOTS.items() for x in (k, v[i]))), text)
+    start = F.when(raw.rlike(_RANGE), clock(hour(1), first_half) * 100 + minutes(2)).otherwise(named(1))
+    end = F.when(raw.rlike(_RANGE), clock(hour(4), last_half) * 100 + minutes(5)).otherwise(named(2))
+    slots = {v[1] * 10_000 + v[2]: v[0] for v in NAMED_SLOTS.values()}
+    name = F.try_element_at(F.create_map(*(F.lit(x) for pair in slots.items() for x in pair)), F.col("time_slot_key").cast("int"))
+    span = F.format_string("%02d:%02d-%02d:%02d", F.floor(F.col("start") / 100), F.col("start") % 100, F.floor(F.col("end") / 100), F.col("end") % 100)
+    out = counted.withColumns({"start": start, "end": end}).withColumn("time_slot_key", F.coalesce(F.col("start") * 10_000 + F.col("end"), F.lit(0)).cast("long"))
+    return out.select(
         "raw_time_slot",
-        F.coalesce(label, F.lit(UNKNOWN_SLOT[0])).alias("time_slot_name"),
-        start.cast("int").alias("start_hour"),
-        end.cast("int").alias("end_hour"),
+        "time_slot_key",
+        F.when(F.col("time_slot_key") == 0, F.lit(UNKNOWN_SLOT)).otherwise(F.coalesce(name, span)).alias("time_slot_name"),
+        F.floor(F.col("start") / 100).cast("int").alias("start_hour"),
+        F.floor(F.col("end") / 100).cast("int").alias("end_hour"),
         "rows",
     )
-    key = F.coalesce(F.col("start_hour") * 100 + F.col("end_hour"), F.lit(0)).cast("long")
-    return out.select("raw_time_slot", key.alias("time_slot_key"), "time_slot_name", "start_hour", "end_hour", "rows")
 
 
 def time_slot_dimension(bookings: DataFrame) -> DataFrame:

@@ -351,21 +351,22 @@ def load_audit_job(spark: SparkSession, root: str, store_root: str | None = None
     return run_load(store, Feeds.read(spark, root)).audit
 
 
-@dataclass(frozen=True)
-class CalendarBuild:
-    path: str
-    missing_fact_dates: DataFrame
-
-
-def write_calendar(spark: SparkSession, fact: DataFrame, out_dir: str) -> CalendarBuild:
-    """Write the 2010-2035 calendar to ``out_dir`` and report the fact's date keys that
-    have no row in it (with how many fact rows carry each)."""
-    build_calendar(spark).write.mode("errorifexists").parquet(out_dir)
-    calendar = spark.read.parquet(out_dir)
-    return CalendarBuild(out_dir, fact_dates_missing(fact, calendar))
+def write_calendar(store: TableStore, existing: DataFrame | None, fact: DataFrame) -> DataFrame:
+    """Write a calendar that has every day of 2010-2035, as a new version of ``dim_date``.
 
-
-def calendar_build_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the calendar (fact date keys it lacks are reported alongside); the calendar."""
-    built = write_calendar(spark, read_table(spark, root, FACT), out_dir or shared_dir(spark, DIM_DATE))
-    return spark.read.parquet(built.path)
+    An ``existing`` calendar is kept, topped up or replaced.  Two reports are written beside it:
+    ``calendar_check`` says which of these applied, and ``missing_fact_days`` has the fact's date
+    keys without a day in the calendar, with their number of rows.
+    """
+    spark, batch = store.spark, new_batch_id("calendar")
+    repaired = CalendarRepair(build_calendar(spark), "built", 0, None, None) if existing is None else repair_calendar(existing)
+    store.write_version(DIM_DATE, repaired.table)
+    calendar = store.read(DIM_DATE)
+    store.write_audit("calendar_check", spark.createDataFrame([(repaired.case,)], "case string"), batch)
+    store.write_audit("missing_fact_days", fact_dates_missing(fact, calendar), batch)
+    return calendar
+
+
+def calendar_build_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write the calendar, with a report of the fact's days that it lacks; returns the calendar."""
+    return write_calendar(_store(spark, root, store_root, "calendar"), None, read_table(spark, root, FACT))

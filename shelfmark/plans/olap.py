@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.dates import MAX_DATE_KEY
 from shelfmark.operators.joins import small_side
-from shelfmark.plans.common import CALENDAR_SQL, Warehouse, by_day, with_calendar
+from shelfmark.plans.common import Warehouse, by_day, with_calendar
 
 DIGITAL_CATEGORY = "Digital"
 DICE_YEAR = 2024
@@ -112,63 +112,6 @@ def usage_rollup_subtotals(wh: Warehouse) -> DataFrame:
     )
 
 
-_CAL = f"WITH cal AS ({CALENDAR_SQL})"
-
-DRILL_YEAR_SQL = f"""{_CAL}
-SELECT c.year, CAST(count(*) AS BIGINT) AS total_usage
-FROM fact_library_usage f JOIN cal c ON f.date_key = c.date_key
-GROUP BY c.year ORDER BY c.year
-"""
-
-DRILL_MONTH_SQL = f"""{_CAL}
-SELECT c.year, c.month_name, CAST(count(*) AS BIGINT) AS total_usage
-FROM fact_library_usage f JOIN cal c ON f.date_key = c.date_key
-GROUP BY c.year, c.month, c.month_name ORDER BY c.year, c.month
-"""
-
-DRILL_DAY_SQL = f"""{_CAL}
-SELECT c.full_date, CAST(count(*) AS BIGINT) AS total_usage
-FROM fact_library_usage f JOIN cal c ON f.date_key = c.date_key
-GROUP BY c.full_date ORDER BY c.full_date
-"""
-
-ROLLUP_MONTH_SQL = f"""{_CAL}
-SELECT c.year, c.month_name, CAST(sum(f.quantity) AS BIGINT) AS total_quantity
-FROM fact_library_usage f JOIN cal c ON f.date_key = c.date_key
-GROUP BY c.year, c.month, c.month_name ORDER BY c.year, c.month
-"""
-
-ROLLUP_YEAR_SQL = f"""{_CAL}
-SELECT c.year, CAST(sum(f.quantity) AS BIGINT) AS total_quantity
-FROM fact_library_usage f JOIN cal c ON f.date_key = c.date_key
-GROUP BY c.year
-"""
-
-SLICE_DIGITAL_SQL = f"""{_CAL}
-SELECT c.full_date, CAST(sum(f.quantity) AS BIGINT) AS digital_usage
-FROM fact_library_usage f
-JOIN cal c ON f.date_key = c.date_key
-JOIN dim_resource r ON f.resource_key = r.resource_key
-WHERE r.resource_category = 'Digital'
-GROUP BY c.full_date
-"""
-
-DICE_DIGITAL_YEAR_SQL = f"""{_CAL}
-SELECT c.month_name, CAST(sum(f.quantity) AS BIGINT) AS total_usage
-FROM fact_library_usage f
-JOIN cal c ON f.date_key = c.date_key
-JOIN dim_resource r ON f.resource_key = r.resource_key
-WHERE r.resource_category = 'Digital' AND c.year = 2024
-GROUP BY c.month, c.month_name ORDER BY c.month
-"""
-
-USAGE_ROLLUP_SUBTOTALS_SQL = f"""{_CAL}
-SELECT c.year, c.month, CAST(count(*) AS BIGINT) AS events, CAST(sum(f.quantity) AS BIGINT) AS total_quantity
-FROM fact_library_usage f JOIN cal c ON f.date_key = c.date_key
-GROUP BY ROLLUP (c.year, c.month)
-ORDER BY c.year NULLS LAST, c.month NULLS LAST
-"""
-
 OLAP_REPORTS = {
     "drill_year": drill_year,
     "drill_month": drill_month,

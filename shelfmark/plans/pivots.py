@@ -5,8 +5,7 @@ pivoting, so the pivot itself works on a few hundred rows.  Column labels depend
 data: they are read from that small aggregate (never from the fact) and passed to
 ``pivot`` explicitly, which fixes the output schema and avoids a second discovery job.
 Null labels are dropped, cells without rows are 0, rows and columns are in ascending
-code-point order, and labels become column names by turning every run of characters
-other than ASCII letters and digits into one underscore.
+code-point order.
 """
 
 from __future__ import annotations
@@ -19,23 +18,25 @@ from shelfmark.operators.joins import small_side
 from shelfmark.plans.common import Warehouse, with_calendar
 from shelfmark.session import materialize
 
-# A pivot has one column per label; refuse data that would make an unreadable report.
-MAX_PIVOT_COLUMNS = 1000
 
+def crosstab(totals: DataFrame, row: str, column: str, value: str = "q", plain_names: bool = False) -> DataFrame:
+    """Pivot pre-aggregated ``totals`` (one row per row/column label pair or more).
 
-def crosstab(totals: DataFrame, row: str, column: str, value: str = "q") -> DataFrame:
-    """Pivot pre-aggregated ``totals`` (one row per row/column label pair or more)."""
-    labelled = totals.filter(F.col(row).isNotNull() & F.col(column).isNotNull()).withColumn(
-        "_label", column_label(F.col(column).cast("string"))
-    )
+    Columns are in the order of their labels and named by them; ``plain_names`` turns each
+    run of characters other than ASCII letters and digits into one underscore, and labels
+    that then read the same share a column.
+    """
+    labelled = totals.select(row, F.col(column).cast("string").alias("_label"), value).dropna()
     # Small (labels x labels) and read twice, for the labels and for the pivot, so it is
     # written once instead of aggregating the fact twice.
     pairs = materialize(labelled.groupBy(row, "_label").agg(F.sum(value).cast("long").alias("_v")), "pivot_cells")
-    labels = [r["_label"] for r in pairs.select("_label").distinct().orderBy("_label").limit(MAX_PIVOT_COLUMNS + 1).collect()]
-    if len(labels) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"more than {MAX_PIVOT_COLUMNS} distinct {column} labels; pivot refused")
-    out = pairs.groupBy(row).pivot("_label", labels).agg(F.first("_v"))
-    return out.select(row, *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("long").alias(c) for c in labels]).orderBy(row)
+    name = column_label(F.col("_label")) if plain_names else F.col("_label")
+    pairs = pairs.withColumn("_name", name)
+    labels = pairs.groupBy("_name").agg(F.min("_label").alias("_first")).orderBy("_first").collect()
+    names = [r["_name"] for r in labels]
+    out = pairs.groupBy(row).pivot("_name", names).agg(F.sum("_v"))
+    cell = lambda c: F.coalesce(F.col("`" + c.replace("`", "``") + "`"), F.lit(0)).cast("long").alias(c)
+    return out.select(row, *map(cell, names)).orderBy(row)
 
 
 def _depts(wh: Warehouse) -> DataFrame:
@@ -57,7 +58,7 @@ def pivot_department_resource(wh: Warehouse) -> DataFrame:
     joined = totals.join(_depts(wh), "department_key").join(
         small_side(wh.resources.select("resource_key", "resource_type")), "resource_key"
     )
-    return crosstab(joined, "department_name", "resource_type")
+    return crosstab(joined, "department_name", "resource_type", plain_names=True)
 
 
 def pivot_student_category(wh: Warehouse) -> DataFrame:
@@ -73,7 +74,7 @@ def pivot_month_department(wh: Warehouse) -> DataFrame:
     """Month names down (years merged, alphabetical), departments across."""
     totals = wh.fact.groupBy("date_key", "department_key").agg(F.sum("quantity").alias("q"))
     joined = with_calendar(totals, wh.calendar, ["month_name"]).join(_depts(wh), "department_key")
-    return crosstab(joined, "month_name", "department_name")
+    return crosstab(joined, "month_name", "department_name", plain_names=True)
 
 
 PIVOT_REPORTS = {

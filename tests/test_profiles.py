@@ -225,7 +225,7 @@ def test_conform_queries_cover_every_spelling(spark, root):
     assert {r.department_name for r in got} <= {"Biology", "Computer Science", "Economics", "Engineering", "History", "Mathematics", "Unknown"}
     assert {r.raw_department: r.department_name for r in got}.get("Comp. Science") == "Computer Science"
     slots = {r.raw_time_slot: (r.time_slot_key, r.time_slot_name) for r in time_slot_conform_job(spark, root).collect()}
-    assert slots["8AM-10AM"] == (810, "08:00-10:00") and slots["10:00-12:00"] == slots["10AM-12PM"]
+    assert slots["8AM-10AM"] == (8001000, "08:00-10:00") and slots["10:00-12:00"] == slots["10AM-12PM"]
     assert slots["morning"] == slots["Morning"] == slots["AM"]
     from shelfmark.plans.conform import time_slot_dimension_job
 

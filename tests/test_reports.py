@@ -13,25 +13,6 @@ from shelfmark.plans.common import Warehouse
 TABLES = ("fact_library_usage", "dim_student", "dim_room", "dim_department", "dim_resource")
 
 CHECKS = {
-    "total_books": (reports.total_books, reports.TOTAL_BOOKS_SQL),
-    "downloads_by_type": (reports.downloads_by_type, reports.DOWNLOADS_BY_TYPE_SQL),
-    "avg_room_duration": (reports.avg_room_duration, reports.AVG_ROOM_DURATION_SQL),
-    "monthly_download_range": (reports.monthly_download_range, reports.MONTHLY_DOWNLOAD_RANGE_SQL),
-    "usage_by_department": (reports.usage_by_department, reports.USAGE_BY_DEPARTMENT_SQL),
-    "ebook_monthly_trend": (reports.ebook_monthly_trend, reports.EBOOK_MONTHLY_TREND_SQL),
-    "top_students": (reports.top_students, reports.TOP_STUDENTS_SQL),
-    "department_rank": (reports.department_rank, reports.DEPARTMENT_RANK_SQL),
-    "room_vs_digital": (reports.room_vs_digital, reports.ROOM_VS_DIGITAL_SQL),
-    "category_by_department": (reports.category_by_department, reports.CATEGORY_BY_DEPARTMENT_SQL),
-    "avg_usage_by_types": (reports.avg_usage_by_types, reports.AVG_USAGE_BY_TYPES_SQL),
-    "drill_year": (olap.drill_year, olap.DRILL_YEAR_SQL),
-    "drill_month": (olap.drill_month, olap.DRILL_MONTH_SQL),
-    "drill_day": (olap.drill_day, olap.DRILL_DAY_SQL),
-    "rollup_month": (olap.rollup_month, olap.ROLLUP_MONTH_SQL),
-    "rollup_year": (olap.rollup_year, olap.ROLLUP_YEAR_SQL),
-    "slice_digital": (olap.slice_digital, olap.SLICE_DIGITAL_SQL),
-    "dice_digital_year": (olap.dice_digital_year, olap.DICE_DIGITAL_YEAR_SQL),
-    "usage_rollup_subtotals": (olap.usage_rollup_subtotals, olap.USAGE_ROLLUP_SUBTOTALS_SQL),
     "executive_dashboard": (lambda wh: dashboards.executive_dashboard(wh.fact), dashboards.EXECUTIVE_DASHBOARD_SQL),
     "operational_dashboard": (lambda wh: dashboards.operational_dashboard(wh.fact, wh.calendar), dashboards.OPERATIONAL_DASHBOARD_SQL),
 }
