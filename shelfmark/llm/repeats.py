@@ -27,7 +27,7 @@ from shelfmark.llm.text import Hasher, blocks, within
 from shelfmark.session import materialize
 
 #: Bytes of runs that one call compares at once, and different runs of one anchor from which they are cut up.
-RESOLVE_BYTES = 4 << 20
+RESOLVE_BYTES = 1 << 19
 HOT_RUNS = 50_000
 _LONGEST = 50_000
 _START_BITS, _SIZE_BITS = 40, 16
@@ -129,7 +129,7 @@ def repeated_spans(docs: DataFrame, width: int, gram: int, units: Units, resolve
             return pa.RecordBatch.from_arrays([pa.array(x) for x in (column("anchor")[which], column("run")[which], (low + offset).astype(np.int32), (high + offset).astype(np.int32), first)], ["anchor", "run", "low", "high", "first"])
 
         held: list[pa.RecordBatch] = []
-        for batch in batches:
+        for batch in (x.slice(at, 1000) for x in batches for at in range(0, x.num_rows, 1000)):
             part = batch.column("part").to_numpy()
             if sum(x.nbytes for x in held) > RESOLVE_BYTES:
                 new = np.flatnonzero(np.diff(part, prepend=held[-1].column("part")[-1].as_py()))

@@ -1,6 +1,6 @@
 """Vectorised work on the UTF-8 bytes of many texts at once, for use inside Arrow tasks.
 
-A block is a run of whole documents of about one megabyte; a longer document is a block of
+A block is a run of whole documents of about 256 kB; a longer document is a block of
 its own, so a task needs memory in proportion to the longest document, not to its partition.
 """
 
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 SPACES = bytes(range(0x09, 0x0E)) + b" "
 #: ASCII characters that belong to no word when only digits, letters and non-ASCII count.
