@@ -19,7 +19,7 @@ from shelfmark.llm.text import PUNCTUATION, Hasher, added, blocks, lower_ascii,
 from shelfmark.sources.tables import read_table
 
 SLOTS = 1 << 20
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 15_000
 THRESHOLD = 0.3
 
 
