@@ -248,7 +248,11 @@ def placeholders(lines: DataFrame, layouts: DataFrame | None = None) -> DataFram
     """One placeholder record (null ``line_no``) per file that has no data records."""
     layouts = file_layouts(lines) if layouts is None else layouts
     with_records = split_lines(lines).select("file_name").distinct()
-    empty = layouts.select("file_name").join(with_records, "file_name", "left_anti")
+    return placeholder_records(layouts.select("file_name").join(with_records, "file_name", "left_anti"))
+
+
+def placeholder_records(empty: DataFrame) -> DataFrame:
+    """A placeholder record for each of these files (``file_name``)."""
     return empty.select(
         "file_name",
         F.lit(None).cast("int").alias("line_no"),

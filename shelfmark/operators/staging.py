@@ -78,9 +78,21 @@ def stage_digital_records(lines: DataFrame) -> DataFrame:
     """Every digital record and placeholder, typed, with ``quarantined`` marking records
     longer than their header (those also keep ``n_fields`` and ``n_columns``)."""
     layouts = exports.file_layouts(lines)
-    recs = exports.records(lines, layouts)
-    typed = exports.staged_values(recs).withColumnRenamed("too_long", "quarantined")
-    holders = exports.placeholders(lines, layouts).withColumnRenamed("too_long", "quarantined").select(
+    return stage_records(lines, layouts).unionByName(_staged_placeholders(exports.placeholders(lines, layouts)))
+
+
+def stage_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The records of files whose header layout is known, as :func:`stage_digital_records` has them."""
+    return exports.staged_values(exports.records(lines, layouts)).withColumnRenamed("too_long", "quarantined")
+
+
+def stage_placeholders(empty: DataFrame) -> DataFrame:
+    """Placeholders of files without records, as :func:`stage_digital_records` has them."""
+    return _staged_placeholders(exports.placeholder_records(empty))
+
+
+def _staged_placeholders(holders: DataFrame) -> DataFrame:
+    return holders.withColumnRenamed("too_long", "quarantined").select(
         "file_name",
         "line_no",
         "quarantined",
@@ -88,7 +100,6 @@ def stage_digital_records(lines: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("n_columns"),
         *DIGITAL_STAGED_COLUMNS[2:],
     )
-    return typed.unionByName(holders)
 
 
 def split_digital(records: DataFrame) -> tuple[DataFrame, DataFrame]:

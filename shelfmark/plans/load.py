@@ -6,13 +6,12 @@ department cannot be found:
 1. make sure the 2010-2035 calendar exists (keep, replace or top it up);
 2. make sure the ``Unknown`` department exists;
 3. purge non-canonical room keys, then merge room, student and resource members;
-4. write the dimensions that changed, as new versions;
+4. write the dimensions that changed, to new folders;
 5. stage the three feeds (optionally writing the staged tables);
-6. resolve every staged row against the written dimensions into a candidate, and
-   persist the candidates in the shared checkpoint folder (one computation feeds the
-   three outputs, and a lost executor recomputes from there, not from the feeds);
-7. append the accepted rows to the fact (nothing when there are none), and write the
-   rejected rows and the per-feed counts.
+6. resolve every staged row against the written dimensions into a candidate, and write
+   the candidates once, accepted ones apart from rejected ones;
+7. write the rejected rows' reasons and the per-feed counts;
+8. commit: the accepted rows join the fact, together with the new members and progress.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators import dimensions as dims_ops
@@ -40,7 +39,7 @@ from shelfmark.schema import (
     FACT,
     LOANS,
 )
-from shelfmark.session import materialize, shared_dir
+from shelfmark.session import shared_dir
 from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import read_table
 
@@ -128,7 +127,8 @@ def merge_dimensions(
     return MergedDimensions(repaired, merges)
 
 
-def _write_dimensions(store: TableStore, merged: MergedDimensions) -> facts.Dimensions:
+def _write_dimensions(store: TableStore, merged: MergedDimensions) -> tuple[facts.Dimensions, dict[str, str]]:
+    """The dimensions as written, and the folders of those that changed, for the load's commit."""
     tables = {
         DIM_DATE: merged.calendar.table,
         DIM_DEPARTMENT: merged.departments,
@@ -137,17 +137,18 @@ def _write_dimensions(store: TableStore, merged: MergedDimensions) -> facts.Dime
         DIM_RESOURCE: merged.resources,
     }
     changed = merged.changed()
-    for name, df in tables.items():
-        if changed[name] or (name == DIM_DATE and store.latest_version(DIM_DATE) is None):
-            store.write_version(name, df)
+    current = store.state()["tables"]
+    written = {n: store.write(n, df) for n, df in tables.items() if changed[n] or (n == DIM_DATE and n not in current)}
     # Read back what was written, so the fact resolves against the stored members.
-    return facts.Dimensions(
-        calendar=store.read(DIM_DATE),
-        students=store.read(DIM_STUDENT),
-        rooms=store.read(DIM_ROOM),
-        departments=store.read(DIM_DEPARTMENT),
-        resources=store.read(DIM_RESOURCE),
+    read = {n: store.open(written[n]) if n in written else store.read(n) for n in tables}
+    dims = facts.Dimensions(
+        calendar=read[DIM_DATE],
+        students=read[DIM_STUDENT],
+        rooms=read[DIM_ROOM],
+        departments=read[DIM_DEPARTMENT],
+        resources=read[DIM_RESOURCE],
     )
+    return dims, written
 
 
 def _existing_calendar(store: TableStore) -> DataFrame | None:
@@ -190,126 +191,123 @@ def new_batch_id(prefix: str = "load") -> str:
     return f"{prefix}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _resolved(store: TableStore, feeds: Feeds, batch_id: str, write_staging: bool = False) -> tuple[DataFrame, dict[str, str], str]:
+    """The candidates of a load, not written yet, with the dimension folders that its commit must
+    name and what was done to the calendar."""
+    merged = merge_dimensions(
+        store.spark,
+        feeds,
+        store.read(DIM_STUDENT),
+        store.read(DIM_ROOM),
+        store.read(DIM_DEPARTMENT),
+        store.read(DIM_RESOURCE),
+        _existing_calendar(store),
+    )
+    dims, tables = _write_dimensions(store, merged)
+    keys = facts.Keys.of(dims)  # raises before any fact write if Unknown is missing
+    staged = write_staged(store, feeds, batch_id) if write_staging else facts.Staged.of(feeds.loans, feeds.lines, feeds.bookings)
+    return facts.candidates(staged, dims, keys), tables, merged.calendar.case
+
+
 def run_load(
     store: TableStore,
     feeds: Feeds,
     replace_fact: bool = False,
     batch_id: str | None = None,
-    payload: dict | None = None,
+    progress: dict | None = None,
     write_staging: bool = False,
 ) -> LoadResult:
     """Load ``feeds`` into ``store``; append to the fact, or replace it when
     ``replace_fact`` (an idempotent rebuild).
 
-    The candidates are the run's one materialization: every feed row is parsed once
-    into them, and the fact batch, the quarantine and the audit are read from there.
-    ``write_staging`` also keeps the staged feeds as tables of their own.
+    Every feed row is written once, as a candidate; the accepted ones are the fact batch.
+    Rejected rows and counts are written next, and one commit then shows the batch, the new
+    members and how far the feeds are loaded.  ``write_staging`` also keeps the staged feeds.
     """
     spark = store.spark
     batch_id = batch_id or new_batch_id("rebuild" if replace_fact else "load")
-    merged = merge_dimensions(
-        spark,
-        feeds,
-        store.read(DIM_STUDENT),
-        store.read(DIM_ROOM),
-        store.read(DIM_DEPARTMENT),
-        store.read(DIM_RESOURCE),
-        _existing_calendar(store),
-    )
-    dims = _write_dimensions(store, merged)
-    keys = facts.Keys.of(dims)  # raises before any fact write if Unknown is missing
-
-    if write_staging:
-        staged = write_staged(store, feeds, batch_id)
-    else:
-        staged = facts.Staged.of(feeds.loans, feeds.lines, feeds.bookings)
-    cands = materialize(facts.candidates(staged, dims, keys), "load_candidates")
-    accepted = facts.accepted_rows(cands)
-    rows = accepted.count()
-    if replace_fact:
-        fact_path = store.replace_fact(accepted)
-        store.commit(batch_id, payload)
-    elif rows > 0:
-        fact_path = store.append_fact(accepted, batch_id, payload)
-    else:
-        store.commit(batch_id, payload)
-        fact_path = None
+    progress = feed_positions(feeds, store.progress()) if progress is None else progress
+    cands, tables, calendar_case = _resolved(store, feeds, batch_id, write_staging)
+    cands, batch = store.write_candidates(cands, batch_id)
     reject_path = store.write_audit(REJECT_TABLE, facts.rejected_rows(cands), batch_id)
-    audit_path = store.write_audit(AUDIT_TABLE, facts.load_audit(cands), batch_id)
-    appended = spark.read.parquet(fact_path) if fact_path else accepted.limit(0)
+    audit = spark.read.parquet(store.write_audit(AUDIT_TABLE, facts.load_audit(cands), batch_id))
+    store.commit(tables, batch, replace=replace_fact, progress=progress)
     return LoadResult(
         batch_id=batch_id,
-        calendar_case=merged.calendar.case,
-        appended=appended,
+        calendar_case=calendar_case,
+        appended=store.read_batches([batch] if batch else []),
         rejects=spark.read.parquet(reject_path),
-        audit=spark.read.parquet(audit_path),
-        rows_appended=rows,
+        audit=audit,
+        rows_appended=audit.where("feed = 'all'").first()["rows_added"],
     )
 
 
 # -- incremental loading ------------------------------------------------------------
-PROGRESS_KEYS = ("loans_through", "bookings_through", "files_through")
+# Feeds that grow by ascending id.  A row without an id counts as older than all others.
+ID_COLUMNS = {"loans": "TransactionID", "bookings": "BookingID"}
+NO_ID = -(1 << 63)
+
 
+def _ids(name: str) -> Column:
+    return F.coalesce(F.col(ID_COLUMNS[name]).cast("long"), F.lit(NO_ID))
 
-def committed_progress(store: TableStore) -> dict:
-    """The furthest feed positions any committed incremental run has reached."""
-    best = {k: None for k in PROGRESS_KEYS}
-    for payload in store.commits().values():
-        for k in PROGRESS_KEYS:
-            v = payload.get(k)
-            if v is not None and (best[k] is None or v > best[k]):
-                best[k] = v
-    return best
+
+def _content(feed: DataFrame) -> Column:
+    return F.xxhash64(*[F.col(c) for c in sorted(feed.columns)])
+
+
+def feed_positions(feeds: Feeds, before: dict) -> dict:
+    """How far the feeds go: the last export file, and for loans and bookings the highest id with
+    the number of its rows by content, since a repeat of that row may still arrive."""
+    out = {}
+    for name in ID_COLUMNS:
+        feed, old = getattr(feeds, name), before.get(name)
+        last = feed.agg(F.max(_ids(name))).first()[0]
+        if last is not None and (old is None or last >= old["last"]):
+            rows = feed.where(_ids(name) == F.lit(last)).groupBy(_content(feed).alias("content")).count().collect()
+            out[name] = {"last": last, "rows": {str(r["content"]): r["count"] for r in rows}}
+    last = feeds.lines.agg(F.max("file_name")).first()[0]
+    if last is not None and last >= before.get("files", ""):
+        out["files"] = last
+    return {**before, **out}
+
+
+def _rows_after(feed: DataFrame, name: str, position: dict | None) -> DataFrame:
+    if position is None:
+        return feed
+    loaded = F.create_map(*[F.lit(x) for content, n in position["rows"].items() for x in (int(content), n)])
+    again = feed.where(_ids(name) == F.lit(position["last"])).withColumn("_content", _content(feed))
+    again = again.withColumn("_copy", F.row_number().over(Window.partitionBy("_content").orderBy("_content")))
+    again = again.where(F.col("_copy") > F.coalesce(F.try_element_at(loaded, F.col("_content")), F.lit(0)))
+    return feed.where(_ids(name) > F.lit(position["last"])).unionByName(again.drop("_content", "_copy"))
 
 
 def pending_feeds(feeds: Feeds, progress: dict) -> Feeds:
-    """Source rows after the committed positions: loans by ``TransactionID``, bookings
-    by ``BookingID`` (verbatim repeats of an id travel together), export files whole by
-    ``file_name``."""
-    loans, bookings, lines = feeds.loans, feeds.bookings, feeds.lines
-    if progress["loans_through"] is not None:
-        loans = loans.filter(F.col("TransactionID") > F.lit(progress["loans_through"]))
-    if progress["bookings_through"] is not None:
-        bookings = bookings.filter(F.col("BookingID") > F.lit(progress["bookings_through"]))
-    if progress["files_through"] is not None:
-        lines = lines.filter(F.col("file_name") > F.lit(progress["files_through"]))
-    return Feeds(loans, lines, bookings)
+    """Source rows that no committed load had: later loans and bookings by id, further rows of the
+    last id, and export files whole by ``file_name``."""
+    lines = feeds.lines
+    if "files" in progress:
+        lines = lines.where(F.col("file_name") > F.lit(progress["files"]))
+    return Feeds(_rows_after(feeds.loans, "loans", progress.get("loans")), lines, _rows_after(feeds.bookings, "bookings", progress.get("bookings")))
 
 
 def run_incremental(store: TableStore, feeds: Feeds) -> LoadResult | None:
-    """Load every source row not loaded by an earlier committed run.
+    """Load every source row not loaded by an earlier committed run, full loads and rebuilds included.
 
-    The new positions are fixed first (the highest id and file name now present), the
-    rows up to them are loaded, and the positions are committed in the same marker that
-    makes the fact batch visible.  A run that stops before its marker leaves no visible
-    rows; the next run loads the same rows again under a new batch id.  Returns None
+    The positions reached are committed together with the rows, so a run that stops before
+    its commit leaves nothing visible, and the next run loads the same rows again.  Returns None
     when there is nothing new.
     """
-    progress = committed_progress(store)
-    pending = pending_feeds(feeds, progress)
-    ends = {
-        "loans_through": pending.loans.agg(F.max("TransactionID")).first()[0],
-        "bookings_through": pending.bookings.agg(F.max("BookingID")).first()[0],
-        "files_through": pending.lines.agg(F.max("file_name")).first()[0],
-    }
-    if all(v is None for v in ends.values()):
+    before = store.progress()
+    after = feed_positions(feeds, before)
+    if after == before:
         return None
-    bounded = Feeds(
-        pending.loans.filter(F.col("TransactionID") <= F.lit(ends["loans_through"])) if ends["loans_through"] is not None else pending.loans.limit(0),
-        pending.lines.filter(F.col("file_name") <= F.lit(ends["files_through"])) if ends["files_through"] is not None else pending.lines.limit(0),
-        pending.bookings.filter(F.col("BookingID") <= F.lit(ends["bookings_through"])) if ends["bookings_through"] is not None else pending.bookings.limit(0),
-    )
-    payload = {k: (ends[k] if ends[k] is not None else progress[k]) for k in PROGRESS_KEYS}
-    return run_load(store, bounded, batch_id=new_batch_id("incremental"), payload=payload)
+    return run_load(store, pending_feeds(feeds, before), batch_id=new_batch_id("incremental"), progress=after)
 
 
 def incremental_rows(store: TableStore) -> DataFrame:
-    """All fact rows appended by committed incremental runs."""
-    batches = [b for b in store.fact_batches() if b.startswith("incremental-")]
-    base = store.version_path(FACT, store.current_fact_version())
-    if not batches:
-        return store.read_fact().limit(0)
-    return store.spark.read.parquet(*[f"{base}/batch={b}" for b in batches])
+    """All fact rows appended by committed incremental runs since the last rebuild."""
+    return store.read_batches(store.fact_batches("incremental-"))
 
 
 # -- jobs over a folder of tables ---------------------------------------------------
@@ -340,15 +338,19 @@ def incremental_warehouse_load_job(spark: SparkSession, root: str, store_root: s
 
 
 def reject_audit_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Rows of one load over ``root`` that were not appended, with their reasons."""
+    """Rows that a load over ``root`` would not append, with their reasons; the fact stays as it is."""
     store = _store(spark, root, store_root, "warehouse")
-    return run_load(store, Feeds.read(spark, root)).rejects
+    batch_id = new_batch_id("audit")
+    cands, _, _ = _resolved(store, Feeds.read(spark, root), batch_id)
+    return spark.read.parquet(store.write_audit(REJECT_TABLE, facts.rejected_rows(cands), batch_id))
 
 
 def load_audit_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Per-feed counts of one load over ``root``."""
+    """Per-feed counts of what a load over ``root`` would append and reject; the fact stays as it is."""
     store = _store(spark, root, store_root, "warehouse")
-    return run_load(store, Feeds.read(spark, root)).audit
+    batch_id = new_batch_id("audit")
+    cands, _, _ = _resolved(store, Feeds.read(spark, root), batch_id)
+    return spark.read.parquet(store.write_audit(AUDIT_TABLE, facts.load_audit(cands), batch_id))
 
 
 def write_calendar(store: TableStore, existing: DataFrame | None, fact: DataFrame) -> DataFrame:

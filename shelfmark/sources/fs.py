@@ -6,6 +6,8 @@ local folder, HDFS or an object store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -59,3 +61,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def write_new(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all; it must not exist yet."""
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        raise FileExistsError(path)
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    if not fs.rename(_fs_and_path(spark, draft)[1], hpath):
+        raise FileExistsError(path)

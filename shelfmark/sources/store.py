@@ -1,14 +1,16 @@
-"""A warehouse kept as Parquet folders, with versioned dimensions and an append-only fact.
-
-Parquet has no transactions, and a plan cannot overwrite a path it is reading.  So every
-rewrite of a table goes to a new version folder (``<table>/v=000002``) and readers take the
-highest complete version.  The fact is a base plus appended batches
-(``fact_library_usage/v=000000/batch=<id>``); a rebuild writes a new fact version whose
-base replaces everything before it.  A dimension version counts once Spark has written
-its ``_SUCCESS`` marker.  An appended batch counts once its commit marker
-(``_commits/<id>.json``, written after the data and carrying the run's progress) exists,
-so a job that dies half-way leaves nothing readers can see, and its retry writes under a
-new batch id.
+"""A warehouse kept as Parquet folders, with one log that says which of them count.
+
+Parquet has no transactions, and a plan cannot overwrite a path it is reading.  So every write
+goes to a new folder, and nobody sees it until a commit names it.  A commit is one small file
+(``_commits/<number>.json``) with the whole state after it:
+
+* ``tables``: the current folder of each table,
+* ``fact``: the folder that the fact starts from (none: its seed) and the batches appended since,
+* ``progress``: how far each feed has been loaded.
+
+New members, fact rows and progress of a load thus appear together.  A job that dies half-way
+leaves only folders that no reader follows, and readers open one file however old the warehouse is.
+One job at a time writes; a second one fails when it commits the same number.
 
 Until a table is first written here, reads fall back to a seed folder holding
 ``<table>.parquet`` (the warehouse as it existed before this store took over).
@@ -17,18 +19,16 @@ Until a table is first written here, reads fall back to a seed folder holding
 from __future__ import annotations
 
 import json
-import re
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark.schema import FACT, FACT_COLUMNS, FACT_SCHEMA
 from shelfmark.sources import fs
 from shelfmark.sources.tables import read_table
 
-_VERSION = re.compile(r"^v=(\d+)$")
-_BATCH = re.compile(r"^batch=(.+)$")
-
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, seed_root: str | None = None):
@@ -36,122 +36,96 @@ class TableStore:
         self.root = root.rstrip("/")
         self.seed_root = seed_root
 
-    # -- versions -------------------------------------------------------------
-    def _versions(self, name: str) -> list[int]:
-        found = []
-        for child in fs.list_children(self.spark, f"{self.root}/{name}"):
-            m = _VERSION.match(child)
-            if m and self._complete(f"{self.root}/{name}/{child}", name):
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def _complete(self, path: str, name: str) -> bool:
-        if name == FACT:
-            return True
-        return fs.exists(self.spark, f"{path}/_SUCCESS")
-
-    def latest_version(self, name: str) -> int | None:
-        versions = self._versions(name)
-        return versions[-1] if versions else None
-
-    def version_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v={version:06d}"
+    # -- the log --------------------------------------------------------------
+    def _last_commit(self) -> int:
+        names = fs.list_children(self.spark, f"{self.root}/_commits")
+        return max((int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()), default=0)
+
+    def state(self) -> dict:
+        last = self._last_commit()
+        if not last:
+            return {"tables": {}, "fact": {"base": None, "batches": []}, "progress": {}}
+        return json.loads(fs.read_text(self.spark, f"{self.root}/_commits/{last:012d}.json"))
+
+    def commit(self, tables: dict[str, str] | None = None, batch: str | None = None, replace: bool = False, progress: dict | None = None) -> None:
+        """Make written folders count, all at once: new versions of tables, and a fact batch that is
+        appended or, with ``replace``, becomes the whole fact."""
+        last, state = self._last_commit(), self.state()
+        state["tables"] |= tables or {}
+        state["progress"] |= progress or {}
+        if replace:
+            state["fact"] = {"base": batch or "", "batches": []}
+        elif batch:
+            state["fact"]["batches"].append(batch)
+        fs.write_new(self.spark, f"{self.root}/_commits/{last + 1:012d}.json", json.dumps(state))
+
+    def progress(self) -> dict:
+        return self.state()["progress"]
+
+    # -- tables ---------------------------------------------------------------
+    def latest_version(self, name: str) -> str | None:
+        """The folder, under the root, that holds the table now."""
+        return self.state()["tables"].get(name)
 
     def has_seed(self, name: str) -> bool:
         return bool(self.seed_root) and fs.exists(self.spark, f"{self.seed_root}/{name}.parquet")
 
+    def open(self, folder: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{folder}")
+
     def read(self, name: str) -> DataFrame:
-        """Latest complete version of a table, else its seed."""
+        """The current version of a table, else its seed."""
         if name == FACT:
             return self.read_fact()
-        version = self.latest_version(name)
-        if version is not None:
-            return self.spark.read.parquet(self.version_path(name, version))
+        folder = self.latest_version(name)
+        if folder is not None:
+            return self.open(folder)
         if self.has_seed(name):
             return read_table(self.spark, self.seed_root, name)
         raise FileNotFoundError(f"table {name} has no version under {self.root} and no seed")
 
+    def write(self, name: str, df: DataFrame) -> str:
+        """Write ``df`` to a new folder of ``name``, which a commit can then name."""
+        folder = f"{name}/v={uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        return folder
+
     def write_version(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the next version of ``name`` and return its folder."""
-        current = self.latest_version(name)
-        path = self.version_path(name, 1 if current is None else current + 1)
-        df.write.mode("errorifexists").parquet(path)
-        return path
+        """Write and commit ``df`` as the new version of ``name``; returns its path."""
+        folder = self.write(name, df)
+        self.commit(tables={name: folder})
+        return f"{self.root}/{folder}"
 
     # -- the fact ---------------------------------------------------------------
-    def _fact_version(self) -> int:
-        versions = [
-            int(m.group(1))
-            for m in (_VERSION.match(c) for c in fs.list_children(self.spark, f"{self.root}/{FACT}"))
-            if m
-        ]
-        complete = [
-            v for v in versions
-            if v == 0 or fs.exists(self.spark, f"{self.version_path(FACT, v)}/base/_SUCCESS")
-        ]
-        return max(complete, default=0)
-
-    def current_fact_version(self) -> int:
-        return self._fact_version()
-
-    def _commit_dir(self) -> str:
-        return f"{self.version_path(FACT, self._fact_version())}/_commits"
-
-    def commits(self) -> dict[str, dict]:
-        """Committed batches of the current fact version: id -> commit payload."""
-        out = {}
-        for child in fs.list_children(self.spark, self._commit_dir()):
-            if child.endswith(".json"):
-                out[child[: -len(".json")]] = json.loads(fs.read_text(self.spark, f"{self._commit_dir()}/{child}") or "{}")
-        return out
-
-    def fact_batches(self) -> list[str]:
-        """Ids of the committed batches appended to the current fact version."""
-        base = self.version_path(FACT, self._fact_version())
-        committed = self.commits()
-        ids = []
-        for child in fs.list_children(self.spark, base):
-            m = _BATCH.match(child)
-            if m and m.group(1) in committed:
-                ids.append(m.group(1))
-        return ids
+    def write_candidates(self, candidates: DataFrame, batch_id: str) -> tuple[DataFrame, str | None]:
+        """Write the candidates of a load once, accepted ones apart from rejected ones.
 
-    def read_fact(self) -> DataFrame:
-        version = self._fact_version()
-        vpath = self.version_path(FACT, version)
-        if version == 0:
-            parts = [read_table(self.spark, self.seed_root, FACT)] if self.has_seed(FACT) else []
-        else:
-            parts = [self.spark.read.parquet(f"{vpath}/base")]
-        batches = self.fact_batches()
-        if batches:
-            # One scan over every committed batch folder, however many loads there were.
-            parts.append(self.spark.read.schema(FACT_SCHEMA).parquet(*[f"{vpath}/batch={b}" for b in batches]))
-        if not parts:
-            return self.spark.createDataFrame([], FACT_SCHEMA)
-        parts = [p.select(*FACT_COLUMNS) for p in parts]
-        return reduce(DataFrame.unionByName, parts)
-
-    def append_fact(self, df: DataFrame, batch_id: str, payload: dict | None = None) -> str:
-        """Append ``df`` as batch ``batch_id`` of the current fact version and commit it.
-
-        The data is written first and the commit marker last; ``payload`` (such as the
-        feed positions a run has reached) is stored in the marker.
+        Returns them as written, and the folder of the accepted ones (none if there are none), which
+        is the fact batch as it stands.
         """
-        path = f"{self.version_path(FACT, self._fact_version())}/batch={batch_id}"
-        df.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(path)
-        self.commit(batch_id, payload)
-        return path
-
-    def commit(self, batch_id: str, payload: dict | None = None) -> None:
-        """Write the commit marker of a batch (also for a run that appended no rows)."""
-        fs.write_text(self.spark, f"{self._commit_dir()}/{batch_id}.json", json.dumps(payload or {}))
+        folder = f"{FACT}/batch={batch_id}"
+        split = candidates.withColumn("accepted", F.col("reject_reason").isNull())
+        split.write.mode("errorifexists").partitionBy("accepted").parquet(f"{self.root}/{folder}")
+        written = self.spark.read.schema(split.schema).parquet(f"{self.root}/{folder}")
+        accepted = f"{folder}/accepted=true"
+        return written, accepted if fs.exists(self.spark, f"{self.root}/{accepted}") else None
+
+    def fact_batches(self, kind: str = "") -> list[str]:
+        """Folders appended to the fact since it was last replaced, of loads whose id starts with ``kind``."""
+        return [b for b in self.state()["fact"]["batches"] if b.startswith(f"{FACT}/batch={kind}")]
+
+    def read_batches(self, folders: list[str]) -> DataFrame:
+        """Fact rows of these folders, in one scan."""
+        if not folders:
+            return self.spark.createDataFrame([], FACT_SCHEMA)
+        return self.spark.read.schema(FACT_SCHEMA).parquet(*[f"{self.root}/{b}" for b in folders])
 
-    def replace_fact(self, df: DataFrame) -> str:
-        """Make ``df`` the whole fact, as a new fact version."""
-        path = f"{self.version_path(FACT, self._fact_version() + 1)}/base"
-        df.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(path)
-        return path
+    def read_fact(self) -> DataFrame:
+        base = self.state()["fact"]["base"]
+        parts = [self.read_batches([*([base] if base else []), *self.fact_batches()])]
+        if base is None and self.has_seed(FACT):
+            parts.append(read_table(self.spark, self.seed_root, FACT).select(*FACT_COLUMNS))
+        return reduce(DataFrame.unionByName, parts)
 
     def write_audit(self, name: str, df: DataFrame, batch_id: str) -> str:
         """Write an audit or quarantine table for one load run."""

@@ -114,12 +114,12 @@ def test_incremental_restart_loads_each_row_once(spark, warehouse):
     part = load.Feeds(feeds.loans.filter(F.col("TransactionID") <= 2), feeds.lines.limit(0), feeds.bookings.filter(F.col("BookingID") <= 11))
     assert load.run_incremental(store, part).rows_appended == 4
     # A run that dies after writing its rows but before its commit marker leaves nothing visible.
-    pending = load.pending_feeds(feeds, load.committed_progress(store))
+    pending = load.pending_feeds(feeds, store.progress())
     staged = facts.Staged.of(pending.loans, pending.lines, pending.bookings)  # as a run would stage them
     orphan = facts.accepted_rows(facts.candidates(staged, load.merge_dimensions(
         spark, pending, store.read("dim_student"), store.read("dim_room"), store.read("dim_department"),
         store.read("dim_resource"), store.read("dim_date")).as_dimensions()))
-    orphan.write.parquet(f"{store.version_path('fact_library_usage', 0)}/batch=incremental-crashed")
+    orphan.write.parquet(f"{store.root}/fact_library_usage/batch=incremental-crashed/accepted=true")
     assert load.incremental_rows(store).count() == 4
     result = load.run_incremental(store, feeds)
     assert result.rows_appended == 6
@@ -128,6 +128,38 @@ def test_incremental_restart_loads_each_row_once(spark, warehouse):
     assert _multiset(load.incremental_rows(store)) == _multiset(full.appended)
 
 
+def test_incremental_after_a_rebuild_loads_nothing_twice(spark, warehouse):
+    store, feeds = warehouse
+    assert load.run_incremental(store, feeds).rows_appended == 10
+    load.run_load(store, feeds, replace_fact=True)
+    assert load.run_incremental(store, feeds) is None
+    assert store.read_fact().count() == 10
+    # A made-up third copy of the last booking arrives late, next to another row with its id.
+    late = spark.createDataFrame([BOOKINGS[-1], (12, "R-101", "2024-02-07", "AM", "STU-1", "1.0", "Study")], BOOKING_SCHEMA)
+    grown = load.Feeds(feeds.loans, feeds.lines, feeds.bookings.unionByName(late))
+    assert load.run_incremental(store, grown).rows_appended == 2
+    assert load.run_incremental(store, grown) is None
+    assert store.read_fact().where("room_key = 'R130'").count() == 3
+
+
+@pytest.mark.parametrize("step", ["write_candidates", "write_audit", "commit"])
+def test_a_stopped_load_shows_nothing_and_is_repeated_whole(warehouse, monkeypatch, step):
+    store, feeds = warehouse
+    students = store.read("dim_student").count()
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, step, stop)
+        with pytest.raises(RuntimeError):
+            load.run_incremental(store, feeds)
+    assert store.read_fact().count() == 1 and store.read("dim_student").count() == students
+    result = load.run_incremental(store, feeds)
+    assert result.rows_appended == 10 and result.rejects.count() == 1
+    assert store.read_fact().count() == 11
+
+
 def test_first_failure_wins_and_missing_department_stops(spark):
     calendar = build_calendar(spark).filter(F.col("year") == 2024)
     students = spark.createDataFrame([(2, "STU-1", "Student", dt.date(2021, 1, 1), 1)], STUDENT_SCHEMA)

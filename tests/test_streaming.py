@@ -42,22 +42,25 @@ def test_dashboards_survive_restart_with_late_rows(spark, data_dir, scratch):
     assert _rows(live.read_executive_totals(spark, f"{scratch}/exec")) == _rows(dashboards.executive_dashboard(fact))
 
 
-def test_digital_stream_equals_batch_rows(spark, data_dir, scratch):
-    root = f"{data_dir}/sf0.01"
+def test_digital_stream_of_scattered_files_equals_batch_rows(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
     lines = read_table(spark, root, "digital_usage_lines")
-    files = sorted(r[0] for r in lines.select("file_name").distinct().collect())
     inbox = f"{scratch}/lines"
-    lines.filter(F.col("file_name").isin(files[:3])).write.parquet(f"{inbox}/drop1")
     store = TableStore(spark, f"{scratch}/wh", seed_root=root)
 
     def run():
         stream = spark.readStream.schema(EXPORT_LINE_SCHEMA).option("recursiveFileLookup", "true").parquet(inbox)
         digital.start_digital_stream(stream, store, f"{scratch}/ckpt").awaitTermination()
 
+    # Every file is spread over both drops, and its header comes with the second.
+    first = (F.col("line_no") > 1) & (F.col("line_no") % 2 == 0)
+    lines.filter(first).write.parquet(f"{inbox}/drop1")
     run()
-    lines.filter(~F.col("file_name").isin(files[:3])).write.parquet(f"{inbox}/drop2")
-    run()
+    assert digital.streamed_rows(store).count() == 0
+    lines.filter(~first).write.parquet(f"{inbox}/drop2")
     run()
+    digital.close_files(store)
+    digital.close_files(store)
     assert _rows(digital.streamed_rows(store)) == _rows(digital_fact_rows_job(spark, root))
 
 
