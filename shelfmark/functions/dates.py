@@ -41,6 +41,8 @@ _SHAPES = {
     "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$",
     "yyyy/M/d": r"^(?!0000)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$",
     "d-M-yyyy": r"^[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}$",
+    "d-MMM-yyyy": r"^[0-9]{1,2}-[A-Za-z]{3}-(?!0000)[0-9]{4}$",
+    "MMM d, yyyy": r"^[A-Za-z]{3} [0-9]{1,2}, (?!0000)[0-9]{4}$",
 }
 
 PARSED, CLAMPED, DEFAULTED = "parsed", "clamped", "defaulted"
@@ -60,6 +62,13 @@ def _read_as(text: Column, name: str) -> Column:
     return F.when(text.rlike(_SHAPES[name]), F.try_to_date(text, name))
 
 
+def day(col: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """The day that a raw date text denotes, or null; no default, and no bounds."""
+    _check_formats(formats)
+    text = strip_ws(col)
+    return F.coalesce(*[_read_as(text, name) for name in formats])
+
+
 def _clamp(key: Column, min_key: int, max_key: int) -> Column:
     return F.least(F.greatest(key, F.lit(min_key)), F.lit(max_key))
 
@@ -77,10 +86,8 @@ def date_key(
     the default like any other unreadable text.
     """
     _check_formats(formats)
-    text = strip_ws(col)
-    day = F.coalesce(*[_read_as(text, name) for name in formats])
     default_day = F.to_date(F.lit(str(default_key)), "yyyyMMdd")
-    key = F.date_format(F.coalesce(day, default_day), "yyyyMMdd").cast("int")
+    key = F.date_format(F.coalesce(day(col, formats), default_day), "yyyyMMdd").cast("int")
     return _clamp(key, min_key, max_key).cast("int")
 
 
@@ -122,14 +129,3 @@ def with_parsed_date(
         "*", fmt.alias("matched_format"), key.cast("int").alias("date_key"), outcome.alias("outcome")
     )
     return out.drop("__text", "__i", "__raw", *[f"__d{i}" for i in range(len(names))])
-
-
-def key_of_date(col: Column) -> Column:
-    """The ``yyyyMMdd`` key of a typed date or timestamp (its calendar day)."""
-    d = F.to_date(col)
-    return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
-
-
-def date_of_key(col: Column) -> Column:
-    """The calendar day of a ``yyyyMMdd`` key (null when the key is not a real day)."""
-    return F.try_to_date(col.cast("string"), "yyyyMMdd")

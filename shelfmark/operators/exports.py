@@ -177,6 +177,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
         F.max(F.when(name == RESOURCE_TYPE, pos)).alias("resource_pos"),
         F.max(F.when(name == DOWNLOAD_COUNT, pos)).alias("download_pos"),
         F.max(F.when(name == DURATION, pos)).alias("duration_pos"),
+        F.min(F.when(F.lower("raw_name") == "faculty", pos)).alias("faculty_pos"),
     )
 
 
@@ -189,16 +190,15 @@ def records(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
 
     Columns: ``file_name, line_no, n_fields, n_columns, too_long`` and the raw texts
     ``date_text, resource_text, download_text, duration_text`` (null when the field is
-    missing), plus the ``*_pos`` columns (null when the header lacks the column).
+    missing), the ``faculty``, plus the ``*_pos`` columns (null when the header lacks the column).
     """
     layouts = file_layouts(lines) if layouts is None else layouts
     # One file may hold a large share of all lines: the lookup broadcasts the layouts when
     # they are few, and otherwise joins the busiest files against a broadcast of just
-    # their layouts.  Records of a file without a header row have no layout and drop out.
-    layout_cols = ["n_columns", "date_pos", "resource_pos", "download_pos", "duration_pos"]
-    recs = lookup(split_lines(lines), layouts, "file_name", "file_name", layout_cols).filter(
-        F.col("n_columns").isNotNull()
-    )
+    # their layouts.  A file without a header row has no columns, so its records are all too long.
+    layout_cols = ["n_columns", "date_pos", "resource_pos", "download_pos", "duration_pos", "faculty_pos"]
+    recs = lookup(split_lines(lines), layouts, "file_name", "file_name", layout_cols)
+    recs = recs.withColumn("n_columns", F.coalesce("n_columns", F.lit(0)))
     return recs.select(
         "file_name",
         "line_no",
@@ -213,6 +213,7 @@ def records(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
         _field("resource_pos").alias("resource_text"),
         _field("download_pos").alias("download_text"),
         _field("duration_pos").alias("duration_text"),
+        _field("faculty_pos").alias("faculty"),
     )
 
 
@@ -241,6 +242,7 @@ def staged_values(recs: DataFrame) -> DataFrame:
         F.when(F.col("duration_pos").isNull(), F.lit(int(ABSENT_DEFAULTS[DURATION])).cast("long"))
         .otherwise(whole_number(F.col("duration_text")))
         .alias("duration_minutes"),
+        "faculty",
     )
 
 
@@ -261,4 +263,5 @@ def placeholder_records(empty: DataFrame) -> DataFrame:
         resource_id(F.lit(PLACEHOLDER["resource_id"])).alias("resource_id"),
         F.lit(0).cast("long").alias("download_count"),
         F.lit(0).cast("long").alias("duration_minutes"),
+        F.lit(None).cast("string").alias("faculty"),
     )

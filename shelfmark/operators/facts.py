@@ -9,12 +9,15 @@ Reasons, first failure wins: ``too_many_fields`` (a digital record longer than i
 header), ``no_date`` (day key not in the calendar), ``no_student`` (no student key),
 ``no_resource`` (a loan or digital row without a resource key).
 
+Columns of a staged feed named in ``also`` are kept beside its candidates.
+
 Constant keys (the ``UNKNOWN`` student, the ``Unknown`` department, the resource members)
 are read once and attached as literals, so rows that share them cause no shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -92,22 +95,24 @@ def _reason(*checks: tuple[Column, str]) -> Column:
     return out
 
 
-def _finish(df: DataFrame, feed: str, source_ref: Column, reason: Column) -> DataFrame:
+def _finish(df: DataFrame, feed: str, source_ref: Column, reason: Column, also: Sequence[str]) -> DataFrame:
     return df.select(
         F.lit(feed).alias("feed"),
         source_ref.alias("source_ref"),
         reason.alias("reject_reason"),
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields],
+        *also,
     )
 
 
-def loan_candidates(staged_loans: DataFrame, dims: Dimensions, keys: Keys) -> DataFrame:
+def loan_candidates(staged_loans: DataFrame, dims: Dimensions, keys: Keys, also: Sequence[str] = ()) -> DataFrame:
     """One candidate per staged loan: day of checkout, the borrower's key (else
     ``UNKNOWN``), the ``Unknown`` department and the physical-book resource; quantity 1."""
     staged = staged_loans.select(
         "TransactionID",
         "StudentID",
         F.col("CheckoutDate").alias("_date_text"),
+        *also,
     )
     staged = staged.withColumn("date_key", date_key(F.col("_date_text")))
     resolved = _student_keys(_with_calendar_flag(staged, dims.calendar), dims.students, "StudentID", keys.unknown_student)
@@ -123,16 +128,17 @@ def loan_candidates(staged_loans: DataFrame, dims: Dimensions, keys: Keys) -> Da
         _lit_long(0).alias("duration_minutes"),
         _lit_long(1).alias("quantity"),
         F.lit(BOOK_PURPOSE).alias("purpose"),
+        *also,
     )
     reason = _reason(
         (~F.col("_in_calendar"), "no_date"),
         (F.col("student_key").isNull(), "no_student"),
         (F.col("resource_key").isNull(), "no_resource"),
     )
-    return _finish(rows, LOANS_FEED, F.col("TransactionID").cast("string"), reason)
+    return _finish(rows, LOANS_FEED, F.col("TransactionID").cast("string"), reason, also)
 
 
-def digital_candidates(records: DataFrame, dims: Dimensions, keys: Keys) -> DataFrame:
+def digital_candidates(records: DataFrame, dims: Dimensions, keys: Keys, also: Sequence[str] = ()) -> DataFrame:
     """One candidate per digital record and placeholder, in one pass over the staged
     records (:func:`~shelfmark.operators.staging.stage_digital_records`).  Records longer
     than their header fail first, as ``too_many_fields``; every row is attributed to the
@@ -152,6 +158,7 @@ def digital_candidates(records: DataFrame, dims: Dimensions, keys: Keys) -> Data
         F.col("duration_minutes"),
         F.col("download_count").alias("quantity"),
         F.lit(DIGITAL_PURPOSE).alias("purpose"),
+        *also,
     )
     reason = _reason(
         (F.col("quarantined"), "too_many_fields"),
@@ -160,10 +167,10 @@ def digital_candidates(records: DataFrame, dims: Dimensions, keys: Keys) -> Data
         (F.col("resource_key").isNull(), "no_resource"),
     )
     ref = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
-    return _finish(rows, DIGITAL_FEED, ref, reason)
+    return _finish(rows, DIGITAL_FEED, ref, reason, also)
 
 
-def booking_candidates(staged: DataFrame, dims: Dimensions, keys: Keys) -> DataFrame:
+def booking_candidates(staged: DataFrame, dims: Dimensions, keys: Keys, also: Sequence[str] = ()) -> DataFrame:
     """One candidate per staged booking: canonical room (``R-UNKNOWN`` when the room
     dimension lacks it), booked minutes, the booker's key (else ``UNKNOWN``); quantity 0."""
     rooms = small_side(dims.rooms.select(F.col("room_key").alias("_room")).distinct())
@@ -185,12 +192,13 @@ def booking_candidates(staged: DataFrame, dims: Dimensions, keys: Keys) -> DataF
         "duration_minutes",
         _lit_long(0).alias("quantity"),
         "purpose",
+        *also,
     )
     reason = _reason(
         (~F.col("_in_calendar"), "no_date"),
         (F.col("student_key").isNull(), "no_student"),
     )
-    return _finish(rows, BOOKINGS_FEED, F.col("booking_id").cast("string"), reason)
+    return _finish(rows, BOOKINGS_FEED, F.col("booking_id").cast("string"), reason, also)
 
 
 @dataclass(frozen=True)

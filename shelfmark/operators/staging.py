@@ -99,6 +99,7 @@ def _staged_placeholders(holders: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("n_fields"),
         F.lit(None).cast("int").alias("n_columns"),
         *DIGITAL_STAGED_COLUMNS[2:],
+        "faculty",
     )
 
 

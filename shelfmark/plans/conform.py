@@ -14,6 +14,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.slots import clock_text, slot_key, slot_minutes
+from shelfmark.functions.text import WS_CLASS
 from shelfmark.operators import exports
 from shelfmark.operators.dimensions import UNKNOWN_DEPARTMENT
 from shelfmark.operators.joins import lookup, small_side
@@ -32,10 +34,27 @@ DEPARTMENT_SPELLINGS = {
 }
 
 
+_SPELLED = {re.sub(r"[\s.]", "", x).lower(): name for name, others in DEPARTMENT_SPELLINGS.items() for x in (name, *others)}
+
+
+def department_label(col: Column) -> Column:
+    """A department as typed, without what does not matter."""
+    return F.lower(F.regexp_replace(col, rf"{WS_CLASS}|\.", ""))
+
+
 def canonical_department(col: Column) -> Column:
     """The canonical department a typed label denotes, else null."""
-    known = {re.sub(r"[\s.]", "", x).lower(): name for name, others in DEPARTMENT_SPELLINGS.items() for x in (name, *others)}
-    return F.try_element_at(F.create_map(*(F.lit(x) for pair in known.items() for x in pair)), F.lower(F.regexp_replace(col, r"[\s.]", "")))
+    return F.try_element_at(F.create_map(*(F.lit(x) for pair in _SPELLED.items() for x in pair)), department_label(col))
+
+
+def department_ids(departments: DataFrame) -> DataFrame:
+    """``label, department_id`` for every way to write a member of the department dimension.  A member's
+    own name comes before another one's spelling; of members that read the same, the lowest id."""
+    members = departments.select(department_label(F.col("department_name")).alias("label"), "department_id")
+    spelled = departments.sparkSession.createDataFrame(list(_SPELLED.items()), "label string, name string")
+    spelled = spelled.join(members.withColumnRenamed("label", "member"), department_label(F.col("name")) == F.col("member"))
+    ways = members.withColumn("way", F.lit(0)).unionByName(spelled.select("label", "department_id", F.lit(1).alias("way")))
+    return ways.groupBy("label").agg(F.min(F.struct("way", "department_id"))["department_id"].alias("department_id"))
 
 
 def _faculty_texts(lines: DataFrame) -> DataFrame:
@@ -65,49 +84,25 @@ def department_spelling_conform(loans: DataFrame, lines: DataFrame, departments:
     )
 
 
-# Named slots: what they are called, and their start and end as hhmm.
-NAMED_SLOTS = {
-    "morning": ("Morning", 800, 1200),
-    "am": ("Morning", 800, 1200),
-    "afternoon": ("Afternoon", 1200, 1700),
-    "pm": ("Afternoon", 1200, 1700),
-    "evening": ("Evening", 1700, 2100),
-}
 UNKNOWN_SLOT = "Unknown"
-# A range of times such as 8AM-10AM, 10:00-12:30 or 2-4 pm.
-_RANGE = r"^\s*([0-9]{1,2})(?::([0-9]{2}))?\s*([AaPp][Mm])?\s*-\s*([0-9]{1,2})(?::([0-9]{2}))?\s*([AaPp][Mm])?\s*$"
 
 
 def time_slot_conform(bookings: DataFrame) -> DataFrame:
     """Each distinct time-slot spelling with the slot it denotes.
 
     Columns: ``raw_time_slot, time_slot_key, time_slot_name, start_hour, end_hour, rows``.
-    The key is the start and end of the slot as ``hhmmhhmm`` (0 for an unknown slot), so it
-    is the same in every load without numbering members, and a named slot and its hours
-    are one slot.  In ``2-4pm`` both times are in the afternoon, in ``11-1pm`` only the second.
+    The key is made of the slot's start and end (0 for an unknown slot), so it is the same in every
+    load without numbering members, and a named slot and its hours are one slot.
     """
     counted = bookings.groupBy(F.col("TimeSlot").alias("raw_time_slot")).agg(F.count(F.lit(1)).cast("long").alias("rows"))
-    raw = F.col("raw_time_slot")
-    part = lambda n: F.regexp_extract(raw, _RANGE, n)
-    hour = lambda n: part(n).try_cast("int")
-    minutes = lambda n: F.coalesce(part(n).try_cast("int"), F.lit(0))
-    clock = lambda h, half: F.when(half == "pm", h % 12 + 12).when(half == "am", h % 12).otherwise(h)
-    last_half = F.lower(part(6))
-    first_half = F.when(part(3) != "", F.lower(part(3))).when((last_half == "pm") & (hour(1) % 12 >= hour(4) % 12), "am").otherwise(last_half)
-    text = F.lower(F.trim(raw))
-    named = lambda i: F.try_element_at(F.create_map(*(F.lit(x) for k, v in NAMED_SLOTS.items() for x in (k, v[i]))), text)
-    start = F.when(raw.rlike(_RANGE), clock(hour(1), first_half) * 100 + minutes(2)).otherwise(named(1))
-    end = F.when(raw.rlike(_RANGE), clock(hour(4), last_half) * 100 + minutes(5)).otherwise(named(2))
-    slots = {v[1] * 10_000 + v[2]: v[0] for v in NAMED_SLOTS.values()}
-    name = F.try_element_at(F.create_map(*(F.lit(x) for pair in slots.items() for x in pair)), F.col("time_slot_key").cast("int"))
-    span = F.format_string("%02d:%02d-%02d:%02d", F.floor(F.col("start") / 100), F.col("start") % 100, F.floor(F.col("end") / 100), F.col("end") % 100)
-    out = counted.withColumns({"start": start, "end": end}).withColumn("time_slot_key", F.coalesce(F.col("start") * 10_000 + F.col("end"), F.lit(0)).cast("long"))
-    return out.select(
+    start, end = slot_minutes(F.col("raw_time_slot"))
+    start_at, end_at = F.col("start"), F.col("end")
+    return counted.withColumns({"start": start, "end": end}).select(
         "raw_time_slot",
-        "time_slot_key",
-        F.when(F.col("time_slot_key") == 0, F.lit(UNKNOWN_SLOT)).otherwise(F.coalesce(name, span)).alias("time_slot_name"),
-        F.floor(F.col("start") / 100).cast("int").alias("start_hour"),
-        F.floor(F.col("end") / 100).cast("int").alias("end_hour"),
+        F.coalesce(slot_key(start_at, end_at), F.lit(0)).alias("time_slot_key"),
+        F.coalesce(F.concat(clock_text(start_at), F.lit("-"), clock_text(end_at)), F.lit(UNKNOWN_SLOT)).alias("time_slot_name"),
+        F.floor(start_at / 60).cast("int").alias("start_hour"),
+        F.floor(end_at / 60).cast("int").alias("end_hour"),
         "rows",
     )
 

@@ -129,7 +129,7 @@ def dim_department_seed_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- fact rows per feed ------------------------------------------------------------------
-def _resolved(spark: SparkSession, root: str, feeds: Feeds, student_ids: bool, rooms: bool) -> tuple[facts.Dimensions, facts.Keys]:
+def resolved_dimensions(spark: SparkSession, root: str, feeds: Feeds, student_ids: bool, rooms: bool) -> tuple[facts.Dimensions, facts.Keys]:
     """Dimensions after the merges one feed's rows depend on: new student members from
     loans and bookings only when ``student_ids``; the room merge only when ``rooms``."""
     kept = (
@@ -150,19 +150,19 @@ def _resolved(spark: SparkSession, root: str, feeds: Feeds, student_ids: bool, r
 
 def loan_fact_rows_job(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds.read(spark, root)
-    dims, keys = _resolved(spark, root, feeds, student_ids=True, rooms=False)
+    dims, keys = resolved_dimensions(spark, root, feeds, student_ids=True, rooms=False)
     return facts.accepted_rows(facts.loan_candidates(stage_loans(feeds.loans), dims, keys))
 
 
 def digital_fact_rows_job(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds.read(spark, root)
-    dims, keys = _resolved(spark, root, feeds, student_ids=False, rooms=False)
+    dims, keys = resolved_dimensions(spark, root, feeds, student_ids=False, rooms=False)
     return facts.accepted_rows(facts.digital_candidates(stage_digital_records(feeds.lines), dims, keys))
 
 
 def booking_fact_rows_job(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds.read(spark, root)
-    dims, keys = _resolved(spark, root, feeds, student_ids=True, rooms=True)
+    dims, keys = resolved_dimensions(spark, root, feeds, student_ids=True, rooms=True)
     return facts.accepted_rows(facts.booking_candidates(stage_bookings(feeds.bookings), dims, keys))
 
 

@@ -88,7 +88,7 @@ def _arrived(batch: DataFrame, store: TableStore) -> DataFrame:
     busy = exports.split_lines(batch).select("file_name").distinct().withColumn("has_records", F.lit(True))
     files = layouts.unionByName(busy, allowMissingColumns=True)
     if store.latest_version(FILES_TABLE):
-        files = files.unionByName(store.read(FILES_TABLE))
+        files = files.unionByName(store.read(FILES_TABLE), allowMissingColumns=True)
     return files.groupBy("file_name").agg(*[F.max(c).alias(c) for c in files.columns if c != "file_name"])
 
 
@@ -113,7 +113,8 @@ def start_digital_stream(lines: DataFrame, store: TableStore, checkpoint_dir: st
             batch = batch.unionByName(store.read(WAITING_TABLE))
         placed = lookup(batch.where("line_no > 1"), layouts, "file_name", "file_name", ["n_columns"])
         tables[WAITING_TABLE] = store.write(WAITING_TABLE, placed.where("n_columns IS NULL").select("file_name", "line_no", "line"))
-        _load(stage_records(batch, layouts), store, dims, keys, f"{epoch:012d}", tables, {STREAM_NAME: epoch})
+        known = placed.where("n_columns IS NOT NULL").drop("n_columns")
+        _load(stage_records(known, layouts), store, dims, keys, f"{epoch:012d}", tables, {STREAM_NAME: epoch})
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(load_batch)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

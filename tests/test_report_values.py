@@ -99,7 +99,7 @@ def test_departments_match_as_a_whole(spark):
 
 
 def test_time_slots_keep_minutes_and_halves_of_the_day(spark):
-    slots = {"8:30AM-10AM": (8301000, "08:30-10:00"), "2-4pm": (14001600, "14:00-16:00"), "11-1pm": (11001300, "11:00-13:00"), "8AM-12PM": (8001200, "Morning"), "Morning": (8001200, "Morning"), "later": (0, "Unknown")}
+    slots = {"8:30AM-10AM": (8301000, "08:30-10:00"), "2-4pm": (14001600, "14:00-16:00"), "11-1pm": (11001300, "11:00-13:00"), "8AM-12PM": (8001200, "08:00-12:00"), "Morning": (8001000, "08:00-10:00"), "10-2 PM": (10001400, "10:00-14:00"), "9pm-1": (21000100, "21:00-01:00"), "later": (0, "Unknown")}
     frame = spark.createDataFrame([(x,) for x in slots], "TimeSlot string")
     assert {r.raw_time_slot: (r.time_slot_key, r.time_slot_name) for r in conform.time_slot_conform(frame).collect()} == slots
 
