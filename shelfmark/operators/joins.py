@@ -4,7 +4,7 @@ skew-safe where a lookup key is hot.
 * :func:`small_side` broadcasts a table only after counting that it has at most
   ``max_rows`` rows; otherwise it is left to a shuffle join (and adaptive execution).
 * :func:`lookup` resolves a natural key to a surrogate key with a left join.  Keys that
-  carry a large share of the probe rows (a junk id such as ``NULL`` on a fifth of all
+  have more rows than one task should join (a junk id such as ``NULL`` on a fifth of all
   bookings) are split off and joined against a broadcast of just their dimension rows,
   so no single reducer receives them.
 """
@@ -16,12 +16,9 @@ from pyspark.sql import functions as F
 
 # Dimensions up to this many rows are broadcast (about 8 MB at 80 bytes a row).
 BROADCAST_ROWS = 100_000
-# How many of the most frequent probe keys to examine as hot-key candidates.
-HOT_KEY_CANDIDATES = 32
-# A probe key is hot when it holds more than this share of the probe rows and more than
-# this many rows.
-HOT_SHARE = 0.01
-HOT_MIN_ROWS = 100_000
+# A probe key with more rows than this is hot: they are more than one task should join.  A table of
+# 10^12 rows can have a hundred thousand such keys at most.
+HOT_MIN_ROWS = 10_000_000
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -34,15 +31,11 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
-def hot_keys(df: DataFrame, key: str, share: float, min_rows: int) -> list:
-    """Keys of ``df[key]`` holding more than ``share`` of its rows and more than
-    ``min_rows`` rows.  Counting is a partial aggregate, so hot keys never meet in one
-    task; at most :data:`HOT_KEY_CANDIDATES` keys reach the driver."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col(key).isNotNull())
-    top = counts.orderBy(F.desc("_n")).limit(HOT_KEY_CANDIDATES).collect()
-    total = df.count()
-    limit = max(min_rows, int(total * share))
-    return [row[key] for row in top if row["_n"] > limit]
+def hot_keys(df: DataFrame, key: str, min_rows: int) -> list:
+    """All keys of ``df[key]`` with more than ``min_rows`` rows.  Counting is a partial
+    aggregate, so the rows of a hot key never meet in one task."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [row[key] for row in counts.where(F.col("_n") > min_rows).collect()]
 
 
 def lookup(
@@ -52,7 +45,6 @@ def lookup(
     dim_key: str,
     values: list[str],
     max_broadcast_rows: int | None = None,
-    hot_share: float | None = None,
     hot_min_rows: int | None = None,
 ) -> DataFrame:
     """Left-join ``values`` of ``dim`` onto every ``probe`` row by ``probe_key == dim_key``.
@@ -61,13 +53,12 @@ def lookup(
     left as None take the module settings.
     """
     max_broadcast_rows = BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    hot_share = HOT_SHARE if hot_share is None else hot_share
     hot_min_rows = HOT_MIN_ROWS if hot_min_rows is None else hot_min_rows
     right = dim.select(F.col(dim_key).alias("_lookup_key"), *values)
     if row_count_at_most(right, max_broadcast_rows):
         joined = probe.join(F.broadcast(right), F.col(probe_key) == F.col("_lookup_key"), "left")
         return joined.drop("_lookup_key")
-    hot = hot_keys(probe, probe_key, hot_share, hot_min_rows)
+    hot = hot_keys(probe, probe_key, hot_min_rows)
     if not hot:
         joined = probe.join(right, F.col(probe_key) == F.col("_lookup_key"), "left")
         return joined.drop("_lookup_key")

@@ -16,8 +16,8 @@ def test_lookup_splits_hot_keys(spark):
         .alias("sid"),
     )
     dim = spark.createDataFrame([("HOT", 1)] + [(f"S{i}", 100 + i) for i in range(50)], "student_id string, k long")
-    assert joins.hot_keys(probe, "sid", share=0.1, min_rows=10) == ["HOT"]
-    split = joins.lookup(probe, dim, "sid", "student_id", ["k"], max_broadcast_rows=0, hot_share=0.1, hot_min_rows=10)
+    assert joins.hot_keys(probe, "sid", min_rows=100) == ["HOT"]
+    split = joins.lookup(probe, dim, "sid", "student_id", ["k"], max_broadcast_rows=0, hot_min_rows=100)
     plain = joins.lookup(probe, dim, "sid", "student_id", ["k"])
     got = sorted((r.id, r.sid, r.k) for r in split.collect())
     assert got == sorted((r.id, r.sid, r.k) for r in plain.collect())
@@ -45,7 +45,7 @@ def test_records_survive_a_dominant_file(spark, monkeypatch):
     expected = sorted((r.file_name, r.line_no, r.download_text) for r in exports.records(lines).collect())
     monkeypatch.setattr(J, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(J, "HOT_MIN_ROWS", 10)
-    assert J.hot_keys(exports.split_lines(lines), "file_name", J.HOT_SHARE, J.HOT_MIN_ROWS) == ["big.csv"]
+    assert J.hot_keys(exports.split_lines(lines), "file_name", J.HOT_MIN_ROWS) == ["big.csv"]
     import io
     from contextlib import redirect_stdout
 
