@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.calendar import CALENDAR_SQL, build_calendar
 from shelfmark.schema import DIM_DEPARTMENT, DIM_RESOURCE, DIM_ROOM, DIM_STUDENT, FACT
+from shelfmark.session import materialize
 from shelfmark.sources.tables import read_table
 
 
@@ -22,6 +23,13 @@ class Warehouse:
     departments: DataFrame
     resources: DataFrame
     calendar: DataFrame
+    summed: bool = False
+
+    def summed_by(self, *keys: str) -> Warehouse:
+        """The same star with the fact read once and summed: ``quantity``, and ``fact_rows`` for the
+        number of its rows, per these keys.  Reports that share the keys then need no scan of their own."""
+        sums = self.fact.groupBy(*keys).agg(F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("fact_rows"))
+        return replace(self, fact=materialize(sums, "summed_fact"), summed=True)
 
     @staticmethod
     def read(spark: SparkSession, root: str) -> Warehouse:

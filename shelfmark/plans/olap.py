@@ -20,7 +20,8 @@ DICE_YEAR = 2024
 
 
 def _events(wh: Warehouse, columns: list[str]) -> DataFrame:
-    days = by_day(wh.fact, n=F.count(F.lit(1)), q=F.sum("quantity"))
+    events = F.sum("fact_rows") if wh.summed else F.count(F.lit(1))
+    days = by_day(wh.fact, n=events, q=F.sum("quantity"))
     return with_calendar(days, wh.calendar, columns)
 
 

@@ -51,8 +51,14 @@ def analytical_report_run_job(spark: SparkSession, root: str, out_dir: str | Non
 
 
 def olap_report_run_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    return run_reports(Warehouse.read(spark, root), OLAP_REPORTS, out_dir or shared_dir(spark, "olap_reports"))
+    wh = Warehouse.read(spark, root).summed_by("date_key", "resource_key")
+    return run_reports(wh, OLAP_REPORTS, out_dir or shared_dir(spark, "olap_reports"))
 
 
 def pivot_report_run_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    return run_reports(Warehouse.read(spark, root), PIVOT_REPORTS, out_dir or shared_dir(spark, "pivot_reports"))
+    """Two scans of the fact: per student it is too large to sum for all reports."""
+    wh, out_dir = Warehouse.read(spark, root), out_dir or shared_dir(spark, "pivot_reports")
+    by_student = {n: r for n, r in PIVOT_REPORTS.items() if n == "pivot_student_category"}
+    others = {n: r for n, r in PIVOT_REPORTS.items() if n not in by_student}
+    summed = wh.summed_by("date_key", "department_key", "resource_key")
+    return run_reports(summed, others, out_dir).unionByName(run_reports(wh, by_student, out_dir))

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.plans import dashboards, olap, pivots, reports
+from shelfmark.plans import dashboards, olap, pivots, reports, runs
 from shelfmark.plans.common import Warehouse
 
 TABLES = ("fact_library_usage", "dim_student", "dim_room", "dim_department", "dim_resource")
@@ -107,3 +107,16 @@ def test_results_do_not_depend_on_partitioning(spark, setup, name):
     single = Warehouse(wh.fact.coalesce(1), wh.students, wh.rooms, wh.departments, wh.resources, wh.calendar)
     results = [sorted((_norm(r) for r in fn(w).collect()), key=repr) for w in (wh, spread, single)]
     assert results[0] == results[1] == results[2]
+
+
+@pytest.mark.parametrize("job, reports", [(runs.olap_report_run_job, runs.OLAP_REPORTS), (runs.pivot_report_run_job, runs.PIVOT_REPORTS)])
+def test_a_run_gives_the_results_of_its_single_reports(spark, data_dir, job, reports):
+    root = f"{data_dir}/sf0.001"
+    got = {}
+    for r in job(spark, root).orderBy("report", "row_number").collect():
+        got.setdefault(r.report, []).append(r.row)
+    wh = Warehouse.read(spark, root)
+    for name, report in reports.items():
+        expected = report(wh).toJSON().collect()
+        assert sorted(got.pop(name, [])) == sorted(expected), name
+    assert not got
