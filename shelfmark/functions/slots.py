@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ _RANGE = rf"^{_TIME}-{_TIME}$"
 DAY_MINUTES = 24 * 60
 
 
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with the value computed once however often ``then`` uses it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
 def slot_minutes(col: Column) -> tuple[Column, Column]:
     """Start and end of a slot, both null if the text names none.
 
@@ -29,25 +36,33 @@ def slot_minutes(col: Column) -> tuple[Column, Column]:
     """
     typed = F.lower(F.regexp_replace(col, WS_CLASS, ""))
     names = F.create_map(*[F.lit(x) for pair in NAMED_SLOTS.items() for x in pair])
-    text = F.coalesce(F.try_element_at(names, typed), typed)
 
-    def part(n: int) -> Column:
-        return F.nullif(F.regexp_extract(text, _RANGE, n), F.lit(""))
+    def parts(text: Column) -> Column:
+        found = [F.nullif(F.regexp_extract(text, _RANGE, n), F.lit("")) for n in range(1, 7)]
+        return F.struct(*(x.alias(f"p{n}") for n, x in enumerate(found, 1)))
+
+    def clocks(p: Column) -> Column:
+        """Both times as typed, before noon and after noon."""
+        out = []
+        for name, first in (("start", 1), ("end", 4)):
+            hour, minute, half = p[f"p{first}"].cast("int"), F.coalesce(p[f"p{first + 1}"].cast("int"), F.lit(0)), p[f"p{first + 2}"]
+            am, pm = (F.when(hour.between(1, 12), hour % 12 + noon).otherwise(hour) * 60 + minute for noon in (0, 12))
+            out += [F.when(half == "am", am).when(half == "pm", pm).otherwise(hour * 60 + minute).alias(name), am.alias(f"{name}_am"), pm.alias(f"{name}_pm"), half.isNotNull().alias(f"{name}_half")]
+        return F.struct(*out)
 
-    def clock(first: int, half: Column) -> Column:
-        hour, minute = part(first).cast("int"), F.coalesce(part(first + 1).cast("int"), F.lit(0))
-        twelve = F.when(half == "pm", hour % 12 + 12).when(half == "am", hour % 12).otherwise(hour)
-        return F.when(hour.between(1, 12), twelve).otherwise(hour) * 60 + minute
+    def settled(c: Column) -> Column:
+        def shorter(name: str, length) -> Column:
+            am, pm = (F.pmod(length(c[f"{name}_{half}"]), F.lit(DAY_MINUTES)) for half in ("am", "pm"))
+            return F.when(pm < am, c[f"{name}_pm"]).otherwise(c[f"{name}_am"])
 
-    def shorter(first: int, length) -> Column:
-        am, pm = clock(first, F.lit("am")), clock(first, F.lit("pm"))
-        return F.when(F.pmod(length(pm), F.lit(DAY_MINUTES)) < F.pmod(length(am), F.lit(DAY_MINUTES)), pm).otherwise(am)
+        start = F.when(~c["start_half"] & c["end_half"], shorter("start", lambda x: c["end"] - x)).otherwise(c["start"])
+        end = F.when(~c["end_half"] & c["start_half"], shorter("end", lambda x: x - c["start"])).otherwise(c["end"])
+        return F.struct(start.alias("start"), end.alias("end"))
 
-    start, end = clock(1, part(3)), clock(4, part(6))
-    return (
-        F.when(part(3).isNull() & part(6).isNotNull(), shorter(1, lambda x: end - x)).otherwise(start),
-        F.when(part(6).isNull() & part(3).isNotNull(), shorter(4, lambda x: x - start)).otherwise(end),
-    )
+    slot = F.coalesce(F.try_element_at(names, typed), typed)
+    for step in (parts, clocks, settled):
+        slot = _let(slot, step)
+    return slot["start"], slot["end"]
 
 
 def clock_text(minutes: Column) -> Column:
