@@ -103,7 +103,7 @@ def repeated_spans(docs: DataFrame, width: int, gram: int, units: Units, resolve
         names = ["part", "anchor", "run", "offset", "windows", "copies", "first", "piece"]
         for batch in batches:
             for part, data, bounds in blocks(batch, "text"):
-                _, begin, end, first = units(data, bounds)
+                codes, begin, end, first = units(data, bounds)
                 rows = []
                 for text, wanted in enumerate(part.column("wanted").to_pylist()):
                     for x in wanted:
@@ -112,10 +112,10 @@ def repeated_spans(docs: DataFrame, width: int, gram: int, units: Units, resolve
                         if x["kinds"] <= HOT_RUNS:
                             rows.append((x["anchor"], x["anchor"], x["run"], 0, size, *own, data[begin[start] : end[start + size + width - 2]].tobytes()))
                         else:
-                            for i in range(size):
-                                piece = data[begin[start + i] : end[start + i + width - 1]]
-                                key = int(Hasher(piece)(np.array([0]), np.array([len(piece)])).view(np.int64)[0])
-                                rows.append((key, x["anchor"], x["run"], i, 1, *own, piece.tobytes()))
+                            # Of codes, not bytes: windows of equal units may differ in what sets the units apart.
+                            keys = Hasher(codes[start : start + size + width - 1]).rolling(width).view(np.int64)
+                            for i, key in enumerate(keys.tolist()):
+                                rows.append((key, x["anchor"], x["run"], i, 1, *own, data[begin[start + i] : end[start + i + width - 1]].tobytes()))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "piece" else pa.int64()) for n, c in zip(names, zip(*rows, strict=True), strict=True)], names)
 

@@ -137,6 +137,16 @@ def test_earlier_passages_are_removed(spark, rows, hot, monkeypatch):
         assert (found[i].n_words, found[i].n_removed, found[i].kept) == (len(own), len(gone), " ".join(w for j, w in enumerate(own) if j not in gone))
 
 
+def test_passages_of_a_frequent_phrase_are_found_across_line_breaks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "HOT_RUNS", 1)
+    monkeypatch.setattr(repeats, "RESOLVE_BYTES", 1)
+    numbered = lambda name, n: [f"{name}w{j}" for j in range(n)]
+    texts = {i: [*numbered(f"a{i}", 12), *numbered(f"p{i % 1000}", 13), *numbered(f"b{i}", 12)] for i in [*range(400), *range(1000, 1400)]}
+    rows = [(i, (" " if i < 1000 else "\n  ").join(t)) for i, t in texts.items()]
+    found = repeated_passages.remove_passages(table(spark, rows)).collect()
+    assert {x.doc_id: x.n_removed for x in found} == {i: 13 * (i >= 1000) for i, _ in rows}
+
+
 def test_subtrees_agree_whatever_fits_in_memory():
     codes = np.random.default_rng(0).integers(0, 3, 600)
     groups = lambda memory: {tuple(sorted(own[node == n].tolist())) for own, node in repeated_passages.deep_nodes(codes, np.arange(590), 6, memory) for n in np.unique(node)}
