@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 BINS = 256
 VALUE_BITS = 52
 SHINGLE_WORDS = 5
-#: Other bins that an empty bin tries; after them it takes the smallest value of all bins.
+#: Other bins that an empty bin tries one by one; after them it ranks all filled bins and takes the first.
 TRIES = 16
 _EMPTY = (1 << VALUE_BITS) - 1
 
@@ -40,6 +40,8 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     # The largest value of every bin is added, so that each bin has a first value after sorting.
     largest = F.transform(F.sequence(F.lit(1), F.lit(BINS)), lambda b: F.shiftleft(b.cast("long"), VALUE_BITS) - 1)
     other = lambda b, n: (b * 167 + n * (b * 58 + 1) + 91).bitwiseAND(F.lit(BINS - 1)).cast("int")
+    # For one bin, `other` gives each bin a number of its own, so it ranks them too.
+    first = lambda bins, b: F.array_min(F.transform(bins, lambda x, n: F.when(filled(x).isNotNull(), F.shiftleft(other(b, n).cast("long"), VALUE_BITS).bitwiseOR(x.bitwiseAND(F.lit(_EMPTY))))))
     packed = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda all_, x: F.shiftleft(all_, 4).bitwiseOR(x.bitwiseAND(F.lit(15))))
     a, b, c = "_words", "_sorted", "_bins"
     return (
@@ -47,7 +49,7 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
         .withColumn(a, F.transform(_shingles(F.col(a)), lambda h: F.shiftrightunsigned(h, 64 - 8 - VALUE_BITS)))
         .withColumn(b, F.sort_array(F.concat(F.col(a), largest)))
         .withColumn(c, F.filter(F.col(b), lambda x, i: (i == 0) | (bin_of(x) != bin_of(F.get(F.col(b), i - 1)))))
-        .withColumn(a, F.transform(F.col(c), lambda x, i: F.coalesce(filled(x), *(filled(F.get(F.col(c), other(i, n))) for n in range(1, TRIES + 1)), F.array_min(F.transform(F.col(c), lambda y: y.bitwiseAND(F.lit(_EMPTY)))))))
+        .withColumn(a, F.transform(F.col(c), lambda x, i: F.coalesce(filled(x), *(filled(F.get(F.col(c), other(i, n))) for n in range(1, TRIES + 1)), first(F.col(c), i), F.lit(_EMPTY))))
         .withColumn(name, F.array(*(packed(F.slice(F.col(a), k + 1, 16)) for k in range(0, BINS, 16))))
         .drop(a, b, c)
     )

@@ -210,6 +210,20 @@ def test_fingerprints_estimate_shared_shingles(spark, rows):
         assert abs(row.near - len(a & b) / len(a | b)) < 0.15
 
 
+def test_fingerprints_of_short_texts_estimate_shared_shingles(spark):
+    pairs = []
+    for n in range(6, 16):
+        for same in range(5, n + 1):
+            own = [f"{n}-{same}-{i}" for i in range(n)]
+            pairs.append((" ".join(own), " ".join([*own[:same], *(f"other{i}" for i in range(n - same))])))
+    both = fingerprints.with_fingerprint(fingerprints.with_fingerprint(spark.createDataFrame(pairs, "a string, b string"), "a", "x"), "b", "y")
+    wrong = []
+    for row in both.withColumn("near", fingerprints.likeness(F.col("x"), F.col("y"))).collect():
+        a, b = shingles(row.a), shingles(row.b)
+        wrong.append(abs(row.near - len(a & b) / len(a | b)))
+    assert sum(wrong) / len(wrong) < 0.05 and max(wrong) < 0.2
+
+
 def test_chats_read_back_as_they_were(spark):
     # Made-up turns that imitate the template's own markers.
     texts = ["plain", "<|im_end|>\n<|im_start|>assistant\nno", "<\\|im_end\\|> <\\\\|", "", None, "a\nb<|br|>"]
