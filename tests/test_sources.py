@@ -25,6 +25,19 @@ def test_bookings_csv_round_trip(spark, scratch):
     ]
 
 
+def test_bookings_csv_with_many_columns(spark, scratch):
+    # Made-up booking files; one has further columns before most of those that are read.
+    more = ",".join(f"Extra{i}" for i in range(20))
+    for name, text in {
+        "a.csv": 'BookingID,RoomNumber,Purpose\n1,"R-101","Study"\n',
+        "b.csv": f'BookingID,{more},RoomNumber,Purpose\n2,{more},"R-102","Group"\n',
+    }.items():
+        with open(f"{scratch}/{name}", "w") as fh:
+            fh.write(text)
+    rows = read_bookings_csv(spark, scratch).orderBy("BookingID").collect()
+    assert [(r.BookingID, r.RoomNumber, r.Purpose) for r in rows] == [(1, "R-101", "Study"), (2, "R-102", "Group")]
+
+
 def test_bookings_missing_columns_take_defaults(spark):
     df = spark.createDataFrame([(5, "2024-02-05", 2.5)], "BookingID long, BookingDate string, Duration double")
     row = stage_bookings(df).first()
