@@ -80,9 +80,9 @@ def _branches(pages: DataFrame) -> DataFrame:
 
 
 def _with_purity(pages: DataFrame, scope: Column, prior: Column, name: str) -> DataFrame:
-    """`pages` (`segments`, `blocked`) with their template in the tree of their scope, and its smoothed purity."""
+    """`pages` (`segments`, `blocked`) with their template in the tree of their scope, so far the root, and its smoothed purity."""
     purity = f"{name}_purity"
-    pages = pages.withColumns({name: F.lit(""), purity: prior})
+    pages = pages.withColumn(purity, prior)
     for level in range(pages.agg(F.max(F.size("segments"))).first()[0] or 0):
         segment = F.get("segments", F.lit(level))
         node = F.concat(scope, name)
@@ -106,7 +106,7 @@ def judge(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) ->
     """
     pages = with_host_and_path(pages.select("page_id", "url")).withColumn("rule", longest_rule(rules))
     blocked = F.when(F.col("rule").isNotNull(), (F.col("rule.verdict") == "block").cast("int"))
-    pages = pages.select("page_id", "host", "path", F.concat("rule.host", "rule.path").alias("rule"), blocked.alias("blocked"), _segments(F.col("path")).alias("segments"))
+    pages = pages.select("page_id", "host", "path", F.concat("rule.host", "rule.path").alias("rule"), blocked.alias("blocked"), _segments(F.col("path")).alias("segments"), F.lit("").alias("shared"), F.lit("").alias("template"))
     pages = materialize(pages, "urls")
     overall = pages.agg(F.avg("blocked")).first()[0]
     pages = _with_purity(pages, F.lit(""), F.lit(0.0 if overall is None else overall), "shared")
