@@ -172,15 +172,20 @@ class MissingMemberError(RuntimeError):
     """A member the load must point fact rows at is absent; nothing is written."""
 
 
-def member_key(dim: DataFrame, natural_col: str, value: str, key_col: str, required: bool = True) -> int | None:
-    """The surrogate key of one member (the smallest, should the id repeat)."""
-    row = dim.filter(F.col(natural_col) == value).agg(F.min(key_col)).first()
-    key = row[0] if row else None
-    if key is None and required:
-        raise MissingMemberError(f"no {natural_col} = {value!r} member found")
-    return int(key) if key is not None else None
+def student_keys(dim_student: DataFrame) -> DataFrame:
+    """``student_id`` and its ``member_key``: the highest key, should an id repeat."""
+    return dim_student.groupBy("student_id").agg(F.max("student_key").alias("member_key"))
+
+
+def unknown_student_key(dim_student: DataFrame) -> int | None:
+    """Key of the ``UNKNOWN`` student, by the rule of :func:`student_keys`; None if there is none."""
+    row = student_keys(dim_student.where(F.col("student_id") == UNKNOWN_STUDENT)).first()
+    return row["member_key"] if row else None
 
 
 def unknown_department_id(dim_department: DataFrame) -> int:
-    """Id of the ``Unknown`` department; the load stops when it cannot be found."""
-    return member_key(dim_department, "department_name", UNKNOWN_DEPARTMENT, "department_id")
+    """Id of the ``Unknown`` department (the smallest, should it repeat); the load stops when it cannot be found."""
+    key = dim_department.where(F.col("department_name") == UNKNOWN_DEPARTMENT).agg(F.min("department_id")).first()[0]
+    if key is None:
+        raise MissingMemberError(f"no department_name = {UNKNOWN_DEPARTMENT!r} member found")
+    return key

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.dates import date_key
 from shelfmark.functions.labels import RESOURCE_LABELS, UNKNOWN_ROOM
-from shelfmark.operators.dimensions import UNKNOWN_STUDENT, member_key, unknown_department_id
+from shelfmark.operators.dimensions import student_keys, unknown_department_id, unknown_student_key
 from shelfmark.operators.joins import lookup, small_side
 from shelfmark.operators.staging import stage_bookings, stage_digital_records, stage_loans
 from shelfmark.schema import BOOK_PURPOSE, DIGITAL_PURPOSE, FACT_COLUMNS, FACT_SCHEMA
@@ -65,7 +65,7 @@ class Keys:
             .collect()
         )
         return Keys(
-            unknown_student=member_key(dims.students, "student_id", UNKNOWN_STUDENT, "student_key", required=False),
+            unknown_student=unknown_student_key(dims.students),
             department=unknown_department_id(dims.departments),
             resources={r["resource_id"]: int(r["k"]) for r in rows},
         )
@@ -82,10 +82,8 @@ def _with_calendar_flag(df: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def _student_keys(df: DataFrame, students: DataFrame, id_col: str, unknown: int | None) -> DataFrame:
-    # One key per id; should an id repeat in the dimension, its highest key is used.
-    ids = students.groupBy("student_id").agg(F.max("student_key").alias("_member_key"))
-    joined = lookup(df, ids, id_col, "student_id", ["_member_key"])
-    return joined.withColumn("student_key", F.coalesce(F.col("_member_key"), _lit_long(unknown))).drop("_member_key")
+    joined = lookup(df, student_keys(students), id_col, "student_id", ["member_key"])
+    return joined.withColumn("student_key", F.coalesce(F.col("member_key"), _lit_long(unknown))).drop("member_key")
 
 
 def _reason(*checks: tuple[Column, str]) -> Column:

@@ -10,7 +10,7 @@ from shelfmark.functions.labels import MISSING_ID_TEXT, room_key
 from shelfmark.functions.numbers import hours_to_minutes
 from shelfmark.operators import exports
 from shelfmark.operators.parallel import spread
-from shelfmark.schema import BOOKING_SCHEMA, LOAN_SCHEMA
+from shelfmark.schema import BOOKING_DEFAULTS, BOOKING_SCHEMA, LOAN_SCHEMA
 
 MISSING_MARKER = MISSING_ID_TEXT  # text that stands for a missing value in staging
 
@@ -58,15 +58,10 @@ def booking_columns_present(bookings: DataFrame) -> DataFrame:
     for field in BOOKING_SCHEMA.fields:
         if field.name in names:
             cols.append(F.col(field.name).cast("string" if field.name != "BookingID" else "long").alias(field.name))
-        elif field.name == "DurationHours":
-            fallback = F.col("Duration").cast("string") if "Duration" in names else F.lit("1.0")
-            cols.append(fallback.alias(field.name))
-        elif field.name == "Purpose":
-            cols.append(F.lit("Study").alias(field.name))
-        elif field.name == "RoomNumber":
-            cols.append(F.lit("R-UNKNOWN").alias(field.name))
+        elif field.name == "DurationHours" and "Duration" in names:
+            cols.append(F.col("Duration").cast("string").alias(field.name))
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            cols.append(F.lit(BOOKING_DEFAULTS.get(field.name)).cast(field.dataType).alias(field.name))
     return bookings.select(*cols)
 
 

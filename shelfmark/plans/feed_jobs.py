@@ -27,6 +27,7 @@ from shelfmark.schema import (
     LOANS,
 )
 from shelfmark.session import shared_dir
+from shelfmark.sources.feeds import read_bookings_csv
 from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import read_table
 
@@ -95,6 +96,11 @@ def booking_feed_staging_job(spark: SparkSession, root: str, out: str | None = N
     return _write_and_read(spark, stage_bookings(read_table(spark, root, BOOKINGS)), out, "staged_bookings")
 
 
+def stage_booking_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Stage booking CSV files, each with its own header, into one table."""
+    return _write_and_read(spark, stage_bookings(read_bookings_csv(spark, path)), out, "staged_bookings")
+
+
 # -- dimensions --------------------------------------------------------------------------
 def _dimension_store(spark: SparkSession, root: str, out: str | None) -> TableStore:
     return TableStore(spark, out or shared_dir(spark, "dimensions"), seed_root=root)

@@ -39,6 +39,9 @@ BOOKING_SCHEMA = T.StructType(
     ]
 )
 
+# What a bookings feed without these columns counts as saying; other absent columns are null.
+BOOKING_DEFAULTS = {"RoomNumber": "R-UNKNOWN", "DurationHours": "1.0", "Purpose": "Study"}
+
 EXPORT_LINE_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),

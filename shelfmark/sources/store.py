@@ -105,7 +105,8 @@ class TableStore:
         """
         folder = f"{FACT}/batch={batch_id}"
         split = candidates.withColumn("accepted", F.col("reject_reason").isNull())
-        split.write.mode("errorifexists").partitionBy("accepted").parquet(f"{self.root}/{folder}")
+        # Sorted by day, a large file has parts that a filter on the day can skip.
+        split.sortWithinPartitions("accepted", "date_key").write.mode("errorifexists").partitionBy("accepted").parquet(f"{self.root}/{folder}")
         written = self.spark.read.schema(split.schema).parquet(f"{self.root}/{folder}")
         accepted = f"{folder}/accepted=true"
         return written, accepted if fs.exists(self.spark, f"{self.root}/{accepted}") else None

@@ -115,6 +115,6 @@ def test_bookings_are_read_by_the_names_in_each_file(spark, scratch):
     rows = [tuple(r) for r in read_bookings_csv(spark, scratch).orderBy("BookingID").collect()]
     assert rows == [
         (1, "R101", "2024-01-05", "AM", "S1", "2.0", 'a, "b"\nc'),
-        (2, None, "2024-01-06", None, None, "1.5", "Study"),
-        (3, None, "2024-01-07", None, None, None, None),
+        (2, "R-UNKNOWN", "2024-01-06", None, None, "1.5", "Study"),
+        (3, "R-UNKNOWN", "2024-01-07", None, None, None, None),
     ]

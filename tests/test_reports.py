@@ -102,7 +102,7 @@ def test_hierarchy_totals_agree(setup):
 @pytest.mark.parametrize("name", ["top_students", "category_by_department", "avg_usage_by_types", "drill_month"])
 def test_results_do_not_depend_on_partitioning(spark, setup, name):
     wh, _ = setup
-    fn = CHECKS[name][0]
+    fn = {**reports.ANALYTICAL_REPORTS, **olap.OLAP_REPORTS}[name]
     spread = Warehouse(wh.fact.repartition(13), wh.students.repartition(3), wh.rooms, wh.departments, wh.resources, wh.calendar)
     single = Warehouse(wh.fact.coalesce(1), wh.students, wh.rooms, wh.departments, wh.resources, wh.calendar)
     results = [sorted((_norm(r) for r in fn(w).collect()), key=repr) for w in (wh, spread, single)]
