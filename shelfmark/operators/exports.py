@@ -165,18 +165,34 @@ def header_conformance(lines: DataFrame) -> DataFrame:
     return present.unionByName(absent)
 
 
+def file_heads(lines: DataFrame) -> DataFrame:
+    """One row per file, from one pass over its lines: line 1 (null if it is missing) and whether the
+    file has data records."""
+    is_record = (F.col("line_no") > 1) & ~F.col("line").rlike(rf"^{WS_CLASS}*$")
+    header = F.max(F.when(F.col("line_no") == 1, F.col("line")))
+    return lines.groupBy("file_name").agg(F.lit(1).alias("line_no"), header.alias("line"), F.bool_or(is_record).alias("has_records"))
+
+
 def file_layouts(lines: DataFrame) -> DataFrame:
-    """One row per file: header width and the position of each canonical column (the
-    later one when a name maps twice), null when absent."""
+    """One row per file: header width and the position of each canonical column, null when absent.
+
+    When a name maps twice, the later column counts.  For downloads and minutes, a column that has the
+    canonical name itself comes first: beside a ``DownloadCount``, a ``Country`` is no count.
+    """
     cols = header_columns(lines)
     pos = F.col("position")
     name = F.col("column_name")
+
+    def measure(canonical: str) -> Column:
+        exact = F.col("source_name") == canonical
+        return F.max(F.when(name == canonical, F.struct(exact.alias("exact"), pos.alias("position"))))["position"]
+
     return cols.groupBy("file_name").agg(
         F.count(F.lit(1)).cast("int").alias("n_columns"),
         F.max(F.when(name == DATE, pos)).alias("date_pos"),
         F.max(F.when(name == RESOURCE_TYPE, pos)).alias("resource_pos"),
-        F.max(F.when(name == DOWNLOAD_COUNT, pos)).alias("download_pos"),
-        F.max(F.when(name == DURATION, pos)).alias("duration_pos"),
+        measure(DOWNLOAD_COUNT).alias("download_pos"),
+        measure(DURATION).alias("duration_pos"),
         F.min(F.when(F.lower("raw_name") == "faculty", pos)).alias("faculty_pos"),
     )
 
@@ -246,13 +262,6 @@ def staged_values(recs: DataFrame) -> DataFrame:
     )
 
 
-def placeholders(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
-    """One placeholder record (null ``line_no``) per file that has no data records."""
-    layouts = file_layouts(lines) if layouts is None else layouts
-    with_records = split_lines(lines).select("file_name").distinct()
-    return placeholder_records(layouts.select("file_name").join(with_records, "file_name", "left_anti"))
-
-
 def placeholder_records(empty: DataFrame) -> DataFrame:
     """A placeholder record for each of these files (``file_name``)."""
     return empty.select(

@@ -11,6 +11,7 @@ from shelfmark.functions.numbers import hours_to_minutes
 from shelfmark.operators import exports
 from shelfmark.operators.parallel import spread
 from shelfmark.schema import BOOKING_DEFAULTS, BOOKING_SCHEMA, LOAN_SCHEMA
+from shelfmark.session import materialize
 
 MISSING_MARKER = MISSING_ID_TEXT  # text that stands for a missing value in staging
 
@@ -71,9 +72,11 @@ QUARANTINE_COLUMNS = ("file_name", "line_no", "n_fields", "n_columns")
 
 def stage_digital_records(lines: DataFrame) -> DataFrame:
     """Every digital record and placeholder, typed, with ``quarantined`` marking records
-    longer than their header (those also keep ``n_fields`` and ``n_columns``)."""
-    layouts = exports.file_layouts(lines)
-    return stage_records(lines, layouts).unionByName(_staged_placeholders(exports.placeholders(lines, layouts)))
+    longer than their header (those also keep ``n_fields`` and ``n_columns``).
+
+    The lines are read twice: once for their headers, which are written, and once for the records."""
+    heads = materialize(exports.file_heads(lines), "export_headers").where("line IS NOT NULL")
+    return stage_records(lines, exports.file_layouts(heads)).unionByName(stage_placeholders(heads.where("NOT has_records")))
 
 
 def stage_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -83,11 +86,7 @@ def stage_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def stage_placeholders(empty: DataFrame) -> DataFrame:
     """Placeholders of files without records, as :func:`stage_digital_records` has them."""
-    return _staged_placeholders(exports.placeholder_records(empty))
-
-
-def _staged_placeholders(holders: DataFrame) -> DataFrame:
-    return holders.withColumnRenamed("too_long", "quarantined").select(
+    return exports.placeholder_records(empty).withColumnRenamed("too_long", "quarantined").select(
         "file_name",
         "line_no",
         "quarantined",

@@ -27,7 +27,7 @@ from shelfmark.schema import (
     LOANS,
 )
 from shelfmark.session import shared_dir
-from shelfmark.sources.feeds import read_bookings_csv
+from shelfmark.sources.feeds import read_bookings_csv, read_export_files
 from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import read_table
 
@@ -83,9 +83,14 @@ def loan_feed_staging_job(spark: SparkSession, root: str, out: str | None = None
 
 
 def digital_feed_staging_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stage every export file into one table partitioned by ``quarantined``: records
-    longer than their header form the quarantine half; the staged records are returned."""
-    records = stage_digital_records(read_table(spark, root, DIGITAL_LINES))
+    """Stage every export file; see :func:`stage_export_lines`."""
+    return stage_export_lines(spark, read_table(spark, root, DIGITAL_LINES), out)
+
+
+def stage_export_lines(spark: SparkSession, lines: DataFrame, out: str | None = None) -> DataFrame:
+    """Stage export lines into one table partitioned by ``quarantined``: records longer than
+    their header form the quarantine half; the staged records are returned."""
+    records = stage_digital_records(lines)
     path = out or shared_dir(spark, "staged_digital")
     records.write.mode("errorifexists").partitionBy("quarantined").parquet(path)
     staged, _ = split_digital(spark.read.schema(records.schema).parquet(path))
@@ -96,6 +101,11 @@ def booking_feed_staging_job(spark: SparkSession, root: str, out: str | None = N
     return _write_and_read(spark, stage_bookings(read_table(spark, root, BOOKINGS)), out, "staged_bookings")
 
 
+def stage_export_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Stage the export files under ``path``, whatever their size."""
+    return stage_export_lines(spark, read_export_files(spark, path), out)
+
+
 def stage_booking_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Stage booking CSV files, each with its own header, into one table."""
     return _write_and_read(spark, stage_bookings(read_bookings_csv(spark, path)), out, "staged_bookings")

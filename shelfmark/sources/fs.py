@@ -7,6 +7,7 @@ local folder, HDFS or an object store.
 from __future__ import annotations
 
 import uuid
+from fnmatch import fnmatch
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
+def empty_files(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Locations of the files of length 0 at any depth under ``path`` whose names match; Spark's readers skip these."""
+    fs, hpath = _fs_and_path(spark, path)
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        if status.getLen() == 0 and fnmatch(status.getPath().getName(), pattern):
+            found.append(status.getPath().toString())
+    return found
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create (or replace) a small text file, such as a commit marker."""
     fs, hpath = _fs_and_path(spark, path)

@@ -61,3 +61,10 @@ def test_staging_and_quarantine(spark):
     assert ("a.csv", 6) in rows  # a repeated line is its own record
     assert [(r.file_name, r.line_no, r.n_fields, r.n_columns) for r in quarantined.collect()] == [("a.csv", 4, 7, 6)]
     assert staged.count() == 6
+
+
+def test_a_column_named_for_a_measure_comes_before_similar_names(spark):
+    # Made-up headers in which two columns could be the count.
+    lines = [("a.csv", 1, '"Date;""DownloadCount"";""Country"""'), ("a.csv", 2, '"2024-03-01;""7"";""Peru"""'), ("b.csv", 1, '"downloads;""count"""'), ("b.csv", 2, '"5;""6"""')]
+    staged, _ = stage_digital(spark.createDataFrame(lines, "file_name string, line_no int, line string"))
+    assert {r.file_name: r.download_count for r in staged.collect()} == {"a.csv": 7, "b.csv": 6}

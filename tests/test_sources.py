@@ -1,5 +1,8 @@
 """Feed readers and extract writers: round trips through files a test writes."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.operators.calendar import build_calendar
@@ -46,22 +49,32 @@ def test_bookings_missing_columns_take_defaults(spark):
     assert row.duration_minutes == 60
 
 
-def test_export_files_read_into_lines(spark, scratch):
-    # Two made-up export files, one with carriage returns and a trailing line feed.
-    (lambda p, t: open(p, "w", newline="").write(t))(
-        f"{scratch}/digital_usage_20240101_000000.csv",
-        '"Date;""DownloadCount"""\r\n"2024-01-01;""3"""\r\n\r\n"2024-01-02;""4"""\r\n',
-    )
-    (lambda p, t: open(p, "w", newline="").write(t))(f"{scratch}/digital_usage_20240102_000001.csv", '"Date"')
-    lines = read_export_files(spark, scratch)
-    got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.line) for r in lines.collect())
-    assert got == [
-        ("digital_usage_20240101_000000.csv", 1, '"Date;""DownloadCount"""\r'),
-        ("digital_usage_20240101_000000.csv", 2, '"2024-01-01;""3"""\r'),
-        ("digital_usage_20240101_000000.csv", 3, "\r"),
-        ("digital_usage_20240101_000000.csv", 4, '"2024-01-02;""4"""\r'),
-        ("digital_usage_20240102_000001.csv", 1, '"Date"'),
-    ]
+@pytest.mark.parametrize("piece", [None, 40])
+def test_export_files_read_into_lines(spark, scratch, piece):
+    # Made-up export files: carriage returns, blank lines, no last line feed, and nothing at all.
+    records = "".join(f'"2024-01-02;""é{i}"""\n' for i in range(300))
+    files = {
+        "a.csv": '"Date;""DownloadCount"""\r\n"2024-01-01;""3"""\r\n\r\n\n"2024-01-02;""4"""\r\n',
+        "deep/b.csv": '"Date"',
+        "deep/c.csv": f'"Date;""DownloadCount"""\n{records}',
+        "empty.csv": "",
+        "other.txt": "no export",
+    }
+    os.makedirs(f"{scratch}/deep")
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w", newline="", encoding="utf-8") as file:
+            file.write(text)
+    settings = {"spark.sql.files.maxPartitionBytes": piece, "spark.sql.files.openCostInBytes": 0} if piece else {}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        lines = read_export_files(spark, scratch)
+        found = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    expected = [(name, i, line) for name, text in files.items() if name.endswith("csv") for i, line in enumerate(text.removesuffix("\n").split("\n"), start=1)]
+    assert found == sorted(expected)
 
 
 def test_dashboard_export_round_trip(spark, data_dir, scratch):
