@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.calendar import CALENDAR_SQL, build_calendar
@@ -31,6 +31,14 @@ class Warehouse:
         sums = self.fact.groupBy(*keys).agg(F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("fact_rows"))
         return replace(self, fact=materialize(sums, "summed_fact"), summed=True)
 
+    def fact_rows(self) -> Column:
+        """How many fact rows a row of ``fact`` stands for."""
+        return F.col("fact_rows") if self.summed else F.lit(1)
+
+    def quantity_range(self) -> tuple[Column, Column]:
+        """Largest and smallest quantity of the fact rows that a row of ``fact`` stands for."""
+        return (F.col("largest"), F.col("smallest")) if self.summed else (F.col("quantity"), F.col("quantity"))
+
     @staticmethod
     def read(spark: SparkSession, root: str) -> Warehouse:
         return Warehouse(

@@ -30,7 +30,8 @@ def _sum_quantity(name: str = "total"):
 
 def total_books(wh: Warehouse) -> DataFrame:
     """Number of fact rows whose purpose is exactly ``Book Transaction``."""
-    return wh.fact.agg(F.count_if(F.col("purpose") == BOOK_PURPOSE).cast("long").alias("total_books"))
+    loans = F.sum(F.when(F.col("purpose") == BOOK_PURPOSE, wh.fact_rows()))
+    return wh.fact.agg(F.coalesce(loans, F.lit(0)).cast("long").alias("total_books"))
 
 
 def downloads_by_type(wh: Warehouse) -> DataFrame:
@@ -51,7 +52,7 @@ def avg_room_duration(wh: Warehouse) -> DataFrame:
     per_key = (
         wh.fact.filter(F.col("room_key").isNotNull())
         .groupBy("room_key")
-        .agg(F.sum("duration_minutes").alias("m"), F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("duration_minutes").alias("m"), F.sum(wh.fact_rows()).alias("n"))
     )
     rooms = small_side(wh.rooms.select("room_key", "room_number"))
     return (
@@ -64,7 +65,8 @@ def avg_room_duration(wh: Warehouse) -> DataFrame:
 
 def monthly_download_range(wh: Warehouse) -> DataFrame:
     """Largest and smallest single digital quantity per calendar month, years merged."""
-    days = by_day(_digital(wh.fact), hi=F.max("quantity"), lo=F.min("quantity"))
+    largest, smallest = wh.quantity_range()
+    days = by_day(_digital(wh.fact), hi=F.max(largest), lo=F.min(smallest))
     return (
         with_calendar(days, wh.calendar, ["month", "month_name"])
         .groupBy("month", "month_name")
@@ -155,7 +157,7 @@ def category_by_department(wh: Warehouse) -> DataFrame:
 def avg_usage_by_types(wh: Warehouse) -> DataFrame:
     """Mean quantity per fact row for each student type and resource type."""
     per_key = wh.fact.groupBy("student_key", "resource_key").agg(
-        F.sum("quantity").alias("q"), F.count(F.lit(1)).alias("n")
+        F.sum("quantity").alias("q"), F.sum(wh.fact_rows()).alias("n")
     )
     members = small_side(wh.students.select("student_key", "student_type"))
     res = small_side(wh.resources.select("resource_key", "resource_type"))

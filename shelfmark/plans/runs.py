@@ -8,6 +8,7 @@ is the result row as JSON and ``row_number`` its position in the report's own or
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,8 @@ from shelfmark.plans.common import Warehouse
 from shelfmark.plans.olap import OLAP_REPORTS
 from shelfmark.plans.pivots import PIVOT_REPORTS
 from shelfmark.plans.reports import ANALYTICAL_REPORTS
-from shelfmark.session import shared_dir
+from shelfmark.schema import BOOK_PURPOSE, DIGITAL_PURPOSE
+from shelfmark.session import materialize, shared_dir
 
 
 def run_reports(
@@ -46,8 +48,37 @@ def run_reports(
     return reduce(DataFrame.unionByName, parts)
 
 
+# What the analytical reports that are not by day need the fact summed by.
+BY_STUDENT = ("top_students", "avg_usage_by_types")
+BY_ROOM = ("avg_room_duration",)
+
+
+def summed_for_reports(wh: Warehouse) -> tuple[Warehouse, Warehouse, Warehouse]:
+    """The star with its fact summed by day, by student and by room, all in one scan.
+
+    By day, department, resource and purpose, where purposes other than loans and digital usage are
+    one, and a room key only says that there is one; by student and resource; and by room.
+    """
+    purpose = F.when(F.col("purpose").isin(BOOK_PURPOSE, DIGITAL_PURPOSE), F.col("purpose"))
+    in_room = F.when(F.col("room_key").isNotNull(), F.lit("any"))
+    by_day = ("date_key", "department_key", "resource_key", "purpose", "in_room")
+    sets = [by_day, ("student_key", "resource_key"), ("room_key",)]
+    kind = F.when(F.grouping("room_key") == 0, "room").when(F.grouping("student_key") == 0, "student").otherwise("day")
+    sums = wh.fact.withColumns({"purpose": purpose, "in_room": in_room}).groupingSets(sets, *by_day, "student_key", "room_key").agg(
+        kind.alias("kind"), F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("fact_rows"),
+        F.max("quantity").alias("largest"), F.min("quantity").alias("smallest"), F.sum("duration_minutes").alias("duration_minutes"),
+    )
+    sums = materialize(sums, "summed_fact")
+    day = sums.where("kind = 'day'").withColumn("room_key", F.col("in_room"))
+    return tuple(replace(wh, fact=fact, summed=True) for fact in (day, sums.where("kind = 'student'"), sums.where("kind = 'room'")))
+
+
 def analytical_report_run_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    return run_reports(Warehouse.read(spark, root), ANALYTICAL_REPORTS, out_dir or shared_dir(spark, "analytical_reports"))
+    """All analytical reports from one scan of the fact."""
+    out_dir = out_dir or shared_dir(spark, "analytical_reports")
+    day, student, room = summed_for_reports(Warehouse.read(spark, root))
+    source = dict.fromkeys(BY_STUDENT, student) | dict.fromkeys(BY_ROOM, room)
+    return reduce(DataFrame.unionByName, (run_reports(source.get(name, day), {name: report}, out_dir) for name, report in ANALYTICAL_REPORTS.items()))
 
 
 def olap_report_run_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

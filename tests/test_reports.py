@@ -109,7 +109,7 @@ def test_results_do_not_depend_on_partitioning(spark, setup, name):
     assert results[0] == results[1] == results[2]
 
 
-@pytest.mark.parametrize("job, reports", [(runs.olap_report_run_job, runs.OLAP_REPORTS), (runs.pivot_report_run_job, runs.PIVOT_REPORTS)])
+@pytest.mark.parametrize("job, reports", [(runs.analytical_report_run_job, runs.ANALYTICAL_REPORTS), (runs.olap_report_run_job, runs.OLAP_REPORTS), (runs.pivot_report_run_job, runs.PIVOT_REPORTS)])
 def test_a_run_gives_the_results_of_its_single_reports(spark, data_dir, job, reports):
     root = f"{data_dir}/sf0.001"
     got = {}
