@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,7 @@ class Merged:
     table: DataFrame
     added: int
     removed: int = 0
+    new: DataFrame | None = None  # the members gained, if all others are unchanged
 
     @property
     def changed(self) -> bool:
@@ -95,10 +97,8 @@ def merge_students(dim_student: DataFrame, kept_ids: DataFrame) -> Merged:
             F.lit(active).alias("is_active"),
         )
     )
-    out = existing
-    for part in added:
-        out = out.unionByName(part)
-    return Merged(out, new_count + (len(added) - 1))
+    new = reduce(DataFrame.unionByName, added)
+    return Merged(existing.unionByName(new), new_count + (len(added) - 1), new=new)
 
 
 def purge_rooms(dim_room: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.dates import date_key
@@ -233,6 +233,20 @@ def rejected_rows(cands: DataFrame) -> DataFrame:
     return cands.filter(F.col("reject_reason").isNotNull()).select("feed", "source_ref", "reject_reason")
 
 
+def audit_counts() -> list[Column]:
+    """Counts that :func:`counted_audit` needs, to be observed while candidates are written."""
+    feed, reason = F.col("feed"), F.col("reject_reason")
+    return [F.count_if((feed == f) & reason.eqNullSafe(F.lit(r))).alias(f"{f} {r}") for f in FEEDS for r in (None, *REASONS)]
+
+
+def counted_audit(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """What :func:`load_audit` gives, from counts that were observed."""
+    rows = [[counts[f"{f} {r}"] for r in (None, *REASONS)] for f in FEEDS]
+    rows.append([sum(n) for n in zip(*rows, strict=True)])
+    columns = ", ".join(f"{c} long" for c in ("rows_read", "rows_added", *REASONS))
+    return spark.createDataFrame([(f, sum(n), *n) for f, n in zip((*FEEDS, "all"), rows, strict=True)], f"feed string, {columns}")
+
+
 def load_audit(cands: DataFrame) -> DataFrame:
     """Rows read, appended and rejected by reason per feed, plus an ``all`` row of sums."""
     reason = F.col("reject_reason")
@@ -255,8 +269,10 @@ __all__ = [
     "Dimensions",
     "Keys",
     "accepted_rows",
+    "audit_counts",
     "booking_candidates",
     "candidates",
+    "counted_audit",
     "digital_candidates",
     "Staged",
     "load_audit",

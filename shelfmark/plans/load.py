@@ -20,7 +20,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators import dimensions as dims_ops
@@ -127,8 +127,9 @@ def merge_dimensions(
     return MergedDimensions(repaired, merges)
 
 
-def _write_dimensions(store: TableStore, merged: MergedDimensions) -> tuple[facts.Dimensions, dict[str, str]]:
-    """The dimensions as written, and the folders of those that changed, for the load's commit."""
+def _write_dimensions(store: TableStore, merged: MergedDimensions) -> tuple[facts.Dimensions, dict[str, str | list[str]]]:
+    """The dimensions as written, and the folders of those that changed, for the load's commit.
+    Students are only added, so just the new ones are written."""
     tables = {
         DIM_DATE: merged.calendar.table,
         DIM_DEPARTMENT: merged.departments,
@@ -138,9 +139,12 @@ def _write_dimensions(store: TableStore, merged: MergedDimensions) -> tuple[fact
     }
     changed = merged.changed()
     current = store.state()["tables"]
-    written = {n: store.write(n, df) for n, df in tables.items() if changed[n] or (n == DIM_DATE and n not in current)}
+    written = {n: store.write(n, df) for n, df in tables.items() if (changed[n] and n != DIM_STUDENT) or (n == DIM_DATE and n not in current)}
+    if changed[DIM_STUDENT]:
+        written[DIM_STUDENT] = store.add_rows(DIM_STUDENT, merged.merges[DIM_STUDENT].new)
     # Read back what was written, so the fact resolves against the stored members.
-    read = {n: store.open(written[n]) if n in written else store.read(n) for n in tables}
+    opened = lambda n: store.open_parts(n, written[n]) if isinstance(written[n], list) else store.open(written[n])
+    read = {n: opened(n) if n in written else store.read(n) for n in tables}
     dims = facts.Dimensions(
         calendar=read[DIM_DATE],
         students=read[DIM_STUDENT],
@@ -220,17 +224,18 @@ def run_load(
     """Load ``feeds`` into ``store``; append to the fact, or replace it when
     ``replace_fact`` (an idempotent rebuild).
 
-    Every feed row is written once, as a candidate; the accepted ones are the fact batch.
-    Rejected rows and counts are written next, and one commit then shows the batch, the new
+    Every feed row is written once, as a candidate, and counted on the way; the accepted ones are the
+    fact batch.  Rejected rows and counts are written next, and one commit then shows the batch, the new
     members and how far the feeds are loaded.  ``write_staging`` also keeps the staged feeds.
     """
     spark = store.spark
     batch_id = batch_id or new_batch_id("rebuild" if replace_fact else "load")
     progress = feed_positions(feeds, store.progress()) if progress is None else progress
     cands, tables, calendar_case = _resolved(store, feeds, batch_id, write_staging)
-    cands, batch = store.write_candidates(cands, batch_id)
-    reject_path = store.write_audit(REJECT_TABLE, facts.rejected_rows(cands), batch_id)
-    audit = spark.read.parquet(store.write_audit(AUDIT_TABLE, facts.load_audit(cands), batch_id))
+    counted = Observation()
+    cands, batch = store.write_candidates(cands.observe(counted, *facts.audit_counts()), batch_id)
+    reject_path = store.write_audit(REJECT_TABLE, facts.rejected_rows(cands.where("NOT accepted")), batch_id)
+    audit = spark.read.parquet(store.write_audit(AUDIT_TABLE, facts.counted_audit(spark, counted.get), batch_id))
     store.commit(tables, batch, replace=replace_fact, progress=progress)
     return LoadResult(
         batch_id=batch_id,

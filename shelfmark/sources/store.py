@@ -4,7 +4,7 @@ Parquet has no transactions, and a plan cannot overwrite a path it is reading.
 goes to a new folder, and nobody sees it until a commit names it.  A commit is one small file
 (``_commits/<number>.json``) with the whole state after it:
 
-* ``tables``: the current folder of each table,
+* ``tables``: the current folder of each table, or its folders where rows were only added,
 * ``fact``: the folder that the fact starts from (none: its seed) and the batches appended since,
 * ``progress``: how far each feed has been loaded.
 
@@ -30,6 +30,12 @@ from shelfmark.sources import fs
 from shelfmark.sources.tables import read_table
 
 
+# In a table's list of folders: the table as it was before this store.
+SEED = "seed"
+# A table with more folders than this is written anew when rows are added.
+MOST_FOLDERS = 50
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, seed_root: str | None = None):
         self.spark = spark
@@ -63,8 +69,8 @@ class TableStore:
         return self.state()["progress"]
 
     # -- tables ---------------------------------------------------------------
-    def latest_version(self, name: str) -> str | None:
-        """The folder, under the root, that holds the table now."""
+    def latest_version(self, name: str) -> str | list[str] | None:
+        """The folder or folders, under the root, that hold the table now."""
         return self.state()["tables"].get(name)
 
     def has_seed(self, name: str) -> bool:
@@ -78,6 +84,8 @@ class TableStore:
         if name == FACT:
             return self.read_fact()
         folder = self.latest_version(name)
+        if isinstance(folder, list):
+            return self.open_parts(name, folder)
         if folder is not None:
             return self.open(folder)
         if self.has_seed(name):
@@ -90,6 +98,19 @@ class TableStore:
         df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
         return folder
 
+    def add_rows(self, name: str, rows: DataFrame) -> str | list[str]:
+        """Write only ``rows``, which are new to the table; returns what a commit can then name."""
+        current = self.latest_version(name) or [SEED]
+        current = current if isinstance(current, list) else [current]
+        if len(current) >= MOST_FOLDERS:
+            return self.write(name, self.read(name).select(rows.columns).unionByName(rows))
+        return [*current, self.write(name, rows)]
+
+    def open_parts(self, name: str, folders: list[str]) -> DataFrame:
+        """A table from the folders that :meth:`add_rows` names."""
+        rows = self.spark.read.parquet(*[f"{self.root}/{f}" for f in folders if f != SEED])
+        return read_table(self.spark, self.seed_root, name).select(rows.columns).unionByName(rows) if SEED in folders else rows
+
     def write_version(self, name: str, df: DataFrame) -> str:
         """Write and commit ``df`` as the new version of ``name``; returns its path."""
         folder = self.write(name, df)

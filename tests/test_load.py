@@ -189,3 +189,27 @@ def test_written_staging_gives_the_same_rows(warehouse):
     assert _multiset(staged.rejects) == _multiset(plain.rejects)
     written = store.spark.read.parquet(f"{store.root}/staged_digital/batch={staged.batch_id}/quarantined=true")
     assert written.count() == 1
+
+
+def test_a_new_student_is_written_alone(spark, warehouse, monkeypatch):
+    store, feeds = warehouse
+    load.run_load(store, feeds)
+    before = {tuple(r) for r in store.read("dim_student").collect()}
+    for i, most in enumerate((50, 2)):
+        monkeypatch.setattr("shelfmark.sources.store.MOST_FOLDERS", most)
+        loans = spark.createDataFrame([(100 + i, f"STU-new{i}", None, None, None, None, None)], LOAN_SCHEMA)
+        load.run_load(store, load.Feeds(loans, feeds.lines, feeds.bookings))
+        after = {tuple(r) for r in store.read("dim_student").collect()}
+        assert before < after and [r[1] for r in after - before] == [f"STU-new{i}"]
+        folders = store.latest_version("dim_student")
+        assert isinstance(folders, list) == (most == 50)
+        if most == 50:
+            assert store.open(folders[-1]).count() == 1
+        before = after
+
+
+def test_counts_observed_by_a_load_match_its_candidates(spark, warehouse):
+    store, feeds = warehouse
+    result = load.run_load(store, feeds)
+    cands = spark.read.parquet(f"{store.root}/fact_library_usage/batch={result.batch_id}")
+    assert sorted(map(tuple, result.audit.collect())) == sorted(map(tuple, facts.load_audit(cands).collect()))
