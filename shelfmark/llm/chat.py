@@ -29,10 +29,18 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def visit(part: Column) -> Column:
-    """What a part leaves in the text.  Kinds other than text that are not known are placeholders too."""
-    kind = F.coalesce(part["kind"], F.lit("text"))
-    return F.when(kind == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), escape(kind), F.lit("|>")))
+def flatten(parts: Column) -> Column:
+    """The text that parts leave, visited in order.  Texts side by side are escaped as one, so that
+    no marker can be put together from several; every other part, of a known kind or not, is a placeholder."""
+
+    def visit(seen: Column, part: Column) -> Column:
+        kind = F.coalesce(part["kind"], F.lit("text"))
+        text = F.struct(seen["closed"].alias("closed"), F.concat(seen["open"], F.coalesce(part["text"], F.lit(""))).alias("open"))
+        placeholder = F.concat(seen["closed"], escape(seen["open"]), F.lit("<|"), escape(kind), F.lit("|>"))
+        return F.when(kind == "text", text).otherwise(F.struct(placeholder.alias("closed"), F.lit("").alias("open")))
+
+    nothing = F.struct(F.lit("").alias("closed"), F.lit("").alias("open"))
+    return F.aggregate(parts, nothing, visit, lambda seen: F.concat(seen["closed"], escape(seen["open"])))
 
 
 def format_chats(messages: DataFrame) -> DataFrame:
@@ -49,7 +57,7 @@ def format_chats(messages: DataFrame) -> DataFrame:
     rate = F.create_map(*(F.lit(x) for pair in TOKENS_PER_UNIT.items() for x in pair))
     attached = F.transform(F.filter(parts, lambda p: F.coalesce(p["kind"], F.lit("text")) != "text"), lambda p: F.struct(F.col("turn").cast("long").alias("turn"), p["kind"].alias("kind"), p["reference"].alias("reference"), (F.coalesce(p["units"], F.lit(1)) * F.coalesce(F.try_element_at(rate, p["kind"]), F.lit(1))).alias("tokens")))
     head = F.concat(F.lit(START), F.replace(escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit(LINE_BREAK)), F.lit("\n"))
-    turns = messages.select("conv_id", "turn", "role", head.alias("head"), F.array_join(F.transform(parts, visit), "").alias("body"), attached.alias("attached"))
+    turns = messages.select("conv_id", "turn", "role", head.alias("head"), flatten(parts).alias("body"), attached.alias("attached"))
     segment = F.length("head") + F.length("body") + len(END)
     before = Window.partitionBy("conv_id").orderBy("turn", "role", "body").rowsBetween(Window.unboundedPreceding, -1)
     turns = turns.withColumn("start", F.coalesce(F.sum(segment.cast("long")).over(before), F.lit(0).cast("long")) + F.length("head"))

@@ -27,3 +27,10 @@ def with_position(rows: DataFrame, group: list[str], order: list[str], name: str
     own = F.row_number().over(Window.partitionBy(*group, "_range").orderBy(*order)) - 1
     placed = ranged.withColumn(name, own.cast("long")).join(F.broadcast(counts), same, "left")
     return placed.withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0))).select(*rows.columns, name)
+
+
+def with_next(rows: DataFrame, order: list[str]) -> DataFrame:
+    """`rows` with the values (`next_...`) that these columns have in the row after it; the first follows the last."""
+    placed = materialize(with_position(rows.withColumn("_all", F.lit(0)), ["_all"], order, "_at").drop("_all"), "placed")
+    after = placed.select(F.pmod(F.col("_at") - 1, F.lit(max(1, placed.count()))).alias("_at"), *(F.col(c).alias(f"next_{c}") for c in order))
+    return placed.join(after, "_at").drop("_at")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
@@ -34,6 +35,8 @@ END_ID = 0
 POOL = 4096
 #: How byte-level BPE splits a text before it merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space, by its definition in Unicode, that are long enough to be taken out of a text.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -100,6 +103,24 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={"<|endoftext|>": len(tokens)})
 
 
+def token_ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text.
+
+    The pattern that splits texts can't read a run of about a million white-space characters.  In a
+    text with such a run, all but the last character of long runs are taken out: they are
+    one piece wherever they stand, and the last one belongs to what follows.
+    """
+    try:
+        return encoder.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        parts, at = [], 0
+        for run in LONG_BLANK.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts += [encoder.encode_to_numpy(text[at : run.start()], allowed_special="all"), np.array(encoder._encode_single_piece(text[run.start() : end]), np.uint32)]
+            at = end
+        return np.concatenate([*parts, encoder.encode_to_numpy(text[at:], allowed_special="all")])
+
+
 def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """One row per piece of a document: its ids and where they stand in which sequence.
 
@@ -134,7 +155,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = EN
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                    ids = encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                    ids = token_ids(encoder, text or "").astype("<u4").tobytes() + end
                     n = len(ids) // 4
                     whole = n - n % window
                     for start in range(0, whole, window):
