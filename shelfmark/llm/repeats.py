@@ -9,8 +9,8 @@ of windows.  Only runs whose anchor occurs again are looked at further:
 3. of each remaining run one copy is cut from its document and sent to the task of its anchor,
    where a `resolve` function compares runs exactly.
 
-Each count is summed before it is shuffled.  An anchor with very many different runs is split:
-its runs are cut into single windows and dealt out by their content.
+Each count is summed before it is shuffled.  The runs of an anchor that has very many different ones never
+meet: they are cut into single windows, of which only hashes, counts and smallest ids are summed.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.text import Hasher, blocks, within
 from shelfmark.session import materialize
 
-#: Bytes of runs that one call compares at once, and different runs of one anchor from which they are cut up.
+#: Bytes of runs that one call compares at once, and different runs of one anchor that are compared at most.
 RESOLVE_BYTES = 1 << 19
 HOT_RUNS = 50_000
 _LONGEST = 50_000
@@ -99,25 +99,31 @@ def repeated_spans(docs: DataFrame, width: int, gram: int, units: Units, resolve
     windows = F.col("run").bitwiseAND(F.lit((1 << _SIZE_BITS) - 1)).cast("int")
     whole = contents.where(alone & (F.col("copies") > 1)).select("anchor", "run", F.lit(0).alias("low"), windows.alias("high"), F.col("doc").alias("first"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["part", "anchor", "run", "offset", "windows", "copies", "first", "piece"]
+    def wanted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[tuple]]]:
+        """Each block of texts with the runs wanted from it, each with its first unit, number of windows and document."""
         for batch in batches:
             for part, data, bounds in blocks(batch, "text"):
                 codes, begin, end, first = units(data, bounds)
-                rows = []
-                for text, wanted in enumerate(part.column("wanted").to_pylist()):
-                    for x in wanted:
-                        start, size = first[text] + (x["place"] & (1 << _START_BITS) - 1), x["run"] & (1 << _SIZE_BITS) - 1
-                        own = (x["copies"], part.column("doc")[text].as_py())
-                        if x["kinds"] <= HOT_RUNS:
-                            rows.append((x["anchor"], x["anchor"], x["run"], 0, size, *own, data[begin[start] : end[start + size + width - 2]].tobytes()))
-                        else:
-                            # Of codes, not bytes: windows of equal units may differ in what sets the units apart.
-                            keys = Hasher(codes[start : start + size + width - 1]).rolling(width).view(np.int64)
-                            for i, key in enumerate(keys.tolist()):
-                                rows.append((key, x["anchor"], x["run"], i, 1, *own, data[begin[start + i] : end[start + i + width - 1]].tobytes()))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "piece" else pa.int64()) for n, c in zip(names, zip(*rows, strict=True), strict=True)], names)
+                ids = part.column("doc").to_pylist()
+                yield data, codes, begin, end, [
+                    (x, first[text] + (x["place"] & (1 << _START_BITS) - 1), x["run"] & (1 << _SIZE_BITS) - 1, ids[text])
+                    for text, wanted in enumerate(part.column("wanted").to_pylist()) for x in wanted
+                ]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["anchor", "run", "windows", "copies", "first", "piece"]
+        for data, _, begin, end, wanted in wanted_runs(batches):
+            rows = [(x["anchor"], x["run"], size, x["copies"], doc, data[begin[start] : end[start + size + width - 2]].tobytes()) for x, start, size, doc in wanted]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "piece" else pa.int64()) for n, c in zip(names, zip(*rows, strict=True), strict=True)], names)
+
+    def windows_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, codes, _, _, wanted in wanted_runs(batches):
+            for x, start, size, doc in wanted:
+                # Of codes, not bytes: windows of equal units may differ in what sets the units apart.
+                keys = Hasher(codes[start : start + size + width - 1]).rolling(width).view(np.int64)
+                same = (np.full(size, v, np.int64) for v in (x["anchor"], x["run"], x["copies"], doc))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*same, np.arange(size, dtype=np.int32), keys)], ["anchor", "run", "copies", "first", "low", "key"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def done(table: pa.Table) -> pa.RecordBatch:
@@ -125,25 +131,33 @@ def repeated_spans(docs: DataFrame, width: int, gram: int, units: Units, resolve
             pieces = table.column("piece").to_pylist()
             bounds = np.append(0, np.cumsum([len(x) for x in pieces]))
             which, low, high, first = resolve(Pieces(np.frombuffer(b"".join(pieces), np.uint8), bounds, column("windows"), column("copies"), column("first")))
-            offset = column("offset")[which]
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in (column("anchor")[which], column("run")[which], (low + offset).astype(np.int32), (high + offset).astype(np.int32), first)], ["anchor", "run", "low", "high", "first"])
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (column("anchor")[which], column("run")[which], low.astype(np.int32), high.astype(np.int32), first)], ["anchor", "run", "low", "high", "first"])
 
         held: list[pa.RecordBatch] = []
         for batch in (x.slice(at, 1000) for x in batches for at in range(0, x.num_rows, 1000)):
-            part = batch.column("part").to_numpy()
+            anchor = batch.column("anchor").to_numpy()
             if sum(x.nbytes for x in held) > RESOLVE_BYTES:
-                new = np.flatnonzero(np.diff(part, prepend=held[-1].column("part")[-1].as_py()))
-                if len(new):  # a part is always compared as a whole
+                new = np.flatnonzero(np.diff(anchor, prepend=held[-1].column("anchor")[-1].as_py()))
+                if len(new):  # the runs of an anchor are always compared as a whole
                     yield done(pa.Table.from_batches([*held, batch.slice(0, new[0])]))
                     held, batch = [], batch.slice(new[0])
             held.append(batch)
         if held:
             yield done(pa.Table.from_batches(held))
 
-    wanted = contents.where(~alone).select("doc", F.shiftright("place", _START_BITS).alias("tag"), F.struct("place", "anchor", "run", "copies", "kinds").alias("x"))
-    wanted = wanted.groupBy("doc", "tag").agg(F.collect_list("x").alias("wanted"))
-    pieces = docs.join(wanted, ["doc", "tag"]).mapInArrow(cut, "part long, anchor long, run long, offset long, windows long, copies long, first long, piece binary")
-    compared = pieces.repartition("part").sortWithinPartitions("part").mapInArrow(compare, "anchor long, run long, low int, high int, first long")
+    def texts_with(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.select("doc", F.shiftright("place", _START_BITS).alias("tag"), F.struct("place", "anchor", "run", "copies").alias("x"))
+        return docs.join(wanted.groupBy("doc", "tag").agg(F.collect_list("x").alias("wanted")), ["doc", "tag"])
+
+    hot = F.col("kinds") > HOT_RUNS
+    pieces = texts_with(contents.where(~alone & ~hot)).mapInArrow(cut, "anchor long, run long, windows long, copies long, first long, piece binary")
+    compared = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "anchor long, run long, low int, high int, first long")
+    if contents.where(~alone & hot).limit(1).count():
+        apart = texts_with(contents.where(~alone & hot)).mapInArrow(windows_apart, "anchor long, run long, copies long, first long, low int, key long")
+        apart = materialize(apart, "windows")
+        again = apart.groupBy("anchor", "key").agg(F.sum("copies").alias("copies"), F.min("first").alias("first")).where("copies > 1")
+        again = apart.select("anchor", "run", "low", "key").join(again, ["anchor", "key"])
+        compared = compared.unionByName(again.select("anchor", "run", "low", (F.col("low") + 1).alias("high"), "first"))
 
     ranges = found.join(whole.unionByName(compared), ["anchor", "run"])
     if earlier_only:
