@@ -8,6 +8,12 @@ agree in a band of coordinates are candidates; their full sets of shingles then
 
 Documents with equal sets are one node from the start, so a text that makes up a large part of
 the corpus is compared once.
+
+Candidates are chained into clusters, and a cluster that fits in one task is compared there.  A
+larger one, such as pages of one template, is first split by its rarest shingles: similar sets must
+share one of them, while pages that have only the template in common do not.  What is still too
+large is mostly one text in many versions; its members are compared with one of them, and
+only those unlike it with all others.
 """
 
 from __future__ import annotations
@@ -16,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.components import connected_components
@@ -28,8 +34,9 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: With 32 bands of 6, a pair at a similarity of 0.85 is missed once in four million times, one at 0.8 once in 20,000.
 BANDS, BAND_SIZE = 32, 6
-#: Candidates that one task compares with each other; larger clusters are compared block by block.
+#: Candidates that one task compares with each other; a long document counts as one for each WEIGHT shingles.
 BLOCK_DOCS = 4000
+WEIGHT = 500
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -106,6 +113,105 @@ def links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return out
 
 
+def _chained(keyed: DataFrame) -> DataFrame:
+    """`node` and `component` of all nodes that common values of `key` link, directly or not."""
+    shared = keyed.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most").select("key", "b")
+    return connected_components(keyed.join(shared, "key").select(F.col("node").alias("a"), "b"))
+
+
+def _sized(members: DataFrame) -> DataFrame:
+    """Add how many `blocks` of bounded size each component makes, and the `block` of each member."""
+    size = members.groupBy("component").agg(F.ceil(F.sum("weight") / BLOCK_DOCS).cast("int").alias("blocks"))
+    return members.join(size, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+
+
+def _sets_of(group: pa.Table) -> dict[int, np.ndarray]:
+    found: dict[int, np.ndarray] = {}
+    for batch in group.to_batches():
+        for part, data, bounds in blocks(batch, "text"):
+            # Rows that share an id but not a text are told apart by their set.
+            found |= {n: s for n, s in zip(part.column("node").to_pylist(), shingle_sets(data, bounds), strict=True) if node_of(s) == n}
+    return found
+
+
+def _split_by_rare_shingles(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """`node` and new `component` of the members that share one of their rarest shingles with another.
+
+    Sets of which `percent` in a hundred are common cannot differ in all of the first shingles of any
+    fixed order, if these are one more than the rest that may differ.  Rare ones come first.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, bounds in blocks(batch, "text"):
+                sets = list(shingle_sets(data, bounds))
+                size = np.array([len(s) if node_of(s) == n else 0 for s, n in zip(sets, part.column("node").to_pylist(), strict=True)])
+                repeat = lambda x: pa.array(np.repeat(x, size))
+                shingles = np.concatenate([np.zeros(0, np.uint64), *(s for s, n in zip(sets, size, strict=True) if n)]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([repeat(part.column("node").to_numpy()), repeat(part.column("component").to_numpy()), repeat(size), pa.array(shingles)], ["node", "component", "size", "shingle"])
+
+    rows = docs.join(members.select("doc", "node", "component"), "doc").select("node", "component", "text")
+    rows = materialize(rows.mapInArrow(run, "node long, component long, size long, shingle long"), "shingles")
+    # Written first, so that Spark can split the join where a shingle stands in very many documents.
+    common = materialize(rows.groupBy("component", "shingle").agg(F.count("*").alias("n")).where("n > 1"), "common_shingles")
+    rarest = Window.partitionBy("node").orderBy(F.coalesce("n", F.lit(1)), "shingle")
+    first = rows.join(common, ["component", "shingle"], "left").withColumn("rank", F.dense_rank().over(rarest))
+    first = first.where(F.col("n").isNotNull() & (F.col("rank") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1))
+    return _chained(materialize(first.select("node", F.xxhash64("component", "shingle").alias("key")), "rare_shingles"))
+
+
+def _like_the_first(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links `a`, `b` between the smallest node `b` of each component and all members that are similar to it."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        found, first = _sets_of(group), group.column("component")[0].as_py()
+        own = found.pop(first, np.zeros(0, np.uint64))
+        shared = {n: len(np.intersect1d(own, s, assume_unique=True)) for n, s in found.items()}
+        near = [n for n, s in found.items() if 100 * shared[n] >= percent * (len(own) + len(s) - shared[n])]
+        return pa.table({"a": pa.array(near, pa.int64()), "b": pa.array([first] * len(near), pa.int64())})
+
+    columns = ["doc", "node", "component", "block"]
+    first = members.where("node = component").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = members.where("node != component").select(columns).unionByName(first.select(columns))
+    return docs.join(rows, "doc").groupBy("component", "block").applyInArrow(compare, "a long, b long")
+
+
+def _pairs_of_blocks(members: DataFrame, settled: DataFrame) -> DataFrame:
+    """Bring each block of members that are not yet `settled` (`node`) together with every block of its component."""
+    members = members.drop("blocks", "block").join(settled.withColumn("known", F.lit(1)), "node", "left").withColumn("known", F.coalesce("known", F.lit(0)))
+    count = lambda known: F.ceil(F.sum(F.when(F.col("known") == known, F.col("weight")).otherwise(0)) / BLOCK_DOCS).cast("int")
+    members = members.join(members.groupBy("component").agg(count(0).alias("open"), count(1).alias("closed")), "component").where("open > 0")
+    own = F.when(F.col("known") == 0, F.pmod(F.xxhash64("node"), "open")).otherwise(F.col("open") + F.pmod(F.xxhash64("node"), "closed"))
+    last = F.when(F.col("known") == 0, F.col("open") + F.col("closed")).otherwise(F.col("open")) - 1
+    members = members.withColumn("own", own.cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    return members.select("doc", "node", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
+def _verified_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links `a`, `b` that connect all members (`doc`, `node`, `weight`, `component`) with similar sets."""
+
+    def verify(group: pa.Table) -> pa.Table:
+        found = _sets_of(group)
+        names = list(found)
+        pairs = links(list(found.values()), percent) if len(names) > 1 else []
+        return pa.table({"a": pa.array([names[i] for i, _ in pairs], pa.int64()), "b": pa.array([names[j] for _, j in pairs], pa.int64())})
+
+    whole = lambda x: x.where("blocks = 1").select("doc", "node", "component", F.lit(0).alias("low"), F.lit(0).alias("high"))
+    members = materialize(_sized(members), "members")
+    together, found = whole(members), None
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        parts = _split_by_rare_shingles(docs, large, percent)
+        parts = materialize(_sized(large.select("doc", "node", "weight").join(parts, "node")), "members")
+        together, large = together.unionByName(whole(parts)), parts.where("blocks > 1")
+        if not large.isEmpty():
+            found = materialize(_like_the_first(docs, large, percent), "links")
+            settled = found.select(F.col("a").alias("node")).unionByName(large.where("node = component").select("node"))
+            together = together.unionByName(_pairs_of_blocks(large, settled))
+    linked = docs.join(together, "doc").groupBy("component", "low", "high").applyInArrow(verify, "a long, b long")
+    return linked.unionByName(found) if found else linked
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` and `kept` for every row of `docs` (`doc_id`, `text`).
 
@@ -117,30 +223,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     least = -(1 << 63)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(least)).alias("doc"), "text")
     sketched = materialize(_sketched(docs), "sketches")
-    nodes = sketched.where("n_shingles > 0").groupBy("node").agg(F.min("doc").alias("doc"))
-
-    banded = sketched.where("n_shingles > 0").select("node", F.explode("bands").alias("band")).distinct()
-    shared = banded.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most").select("band", "b")
-    clusters = connected_components(banded.join(shared, "band").select(F.col("node").alias("a"), "b"))
-    clusters = materialize(clusters, "clusters")
-
-    size = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    members = nodes.join(clusters, "node").join(size, "component").withColumn("block", block)
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    members = members.select("doc", "node", "component", "block", other).select("doc", "node", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-
-    def verify(group: pa.Table) -> pa.Table:
-        found: dict[int, np.ndarray] = {}
-        for batch in group.to_batches():
-            for part, data, bounds in blocks(batch, "text"):
-                # Rows that share an id but not a text are told apart by their set.
-                found |= {n: s for n, s in zip(part.column("node").to_pylist(), shingle_sets(data, bounds), strict=True) if node_of(s) == n}
-        names = list(found)
-        pairs = links(list(found.values()), percent) if len(names) > 1 else []
-        return pa.table({"a": pa.array([names[i] for i, _ in pairs], pa.int64()), "b": pa.array([names[j] for _, j in pairs], pa.int64())})
-
-    linked = docs.join(members, "doc").groupBy("component", "low", "high").applyInArrow(verify, "a long, b long")
+    nodes = sketched.where("n_shingles > 0").groupBy("node").agg(F.min("doc").alias("doc"), F.greatest(F.lit(1.0), F.max("n_shingles") / WEIGHT).alias("weight"))
+    clusters = _chained(sketched.where("n_shingles > 0").select("node", F.explode("bands").alias("key")).distinct())
+    linked = _verified_links(docs, nodes.join(clusters, "node"), percent)
     components = connected_components(linked)
     named = components.join(nodes, "node").groupBy("component").agg(F.min("doc").alias("least"))
     nodes = nodes.join(components.join(named, "component").select("node", "least"), "node", "left").select("node", F.coalesce("least", "doc").alias("component_id"))

@@ -185,6 +185,28 @@ def test_near_duplicates_match_all_pairs(spark, rows, block, monkeypatch):
     assert {x.doc_id: (x.n_shingles, x.component_id, x.kept) for x in found} == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 50)
+    rng = __import__("random").Random(3)
+    template = sentence(rng, 140)
+    # Made-up pages: two thirds are the template; every tenth page has a copy with another last word.
+    rows = [(i, f"{template} {' '.join(f'p{i}w{j}' for j in range(70))}") for i in range(600)]
+    rows += [(1000 + i, f"{t} again") for i, t in rows[::10]]
+    compared = spark.sparkContext.accumulator(0)
+    plain = near_duplicates.links
+
+    def counted(sets, percent):
+        compared.add(len(sets) ** 2)
+        return plain(sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "links", counted)
+    members = spark.createDataFrame([(i, near_duplicates.node_of(next(near_duplicates.shingle_sets(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())])))), 1.0, 0) for i, t in rows], "doc long, node long, weight double, component long")
+    docs = spark.createDataFrame(rows, "doc long, text string")
+    found = near_duplicates._verified_links(docs, members, 85).join(members.select(F.col("node").alias("a"), F.col("doc").alias("x")), "a").join(members.select(F.col("node").alias("b"), F.col("doc").alias("y")), "b")
+    assert {(min(r.x, r.y), max(r.x, r.y)) for r in found.select("x", "y").collect()} == {(i, 1000 + i) for i in range(0, 600, 10)}
+    assert 0 < compared.value <= 4 * 60
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {x.node: x.component for x in connected_components(edges).collect()} == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
