@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm.text import PUNCTUATION, Hasher, blocks, lower_ascii, words
+from shelfmark.session import materialize
 from shelfmark.sources.tables import read_table
 
 PHRASE_WORDS = 13
@@ -183,16 +184,15 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = PHRASE_WOR
     Words are digits, letters and non-ASCII characters; A-Z count as lower case.  A null text
     has no words, nor has a null item.  Occurrences of an item without an id count as spans
     only.  Columns of `docs` with these three names are replaced.  The benchmark is read in groups of
-    ITEMS_AT_ONCE, so what a task holds does not grow with it.
+    ITEMS_AT_ONCE, and the result is written after each, so what a task holds does not grow with it.
     """
     found = docs.drop("n_words", "spans", "items").withColumns({"n_words": F.lit(0).cast("long"), "spans": F.expr("cast(array() as array<struct<start:long,end:long>>)"), "items": F.expr("cast(array() as array<long>)")})
     group: list[tuple[int, str]] = []
-    searched = False
     for row in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
-        group.append((row[0], row[1]))
         if len(group) == ITEMS_AT_ONCE:
-            found, group, searched = _search(found, Phrases(group, size)), [], True
-    return _search(found, Phrases(group, size)) if group or not searched else found
+            found, group = materialize(_search(found, Phrases(group, size)), "searched"), []
+        group.append((row[0], row[1]))
+    return _search(found, Phrases(group, size))
 
 
 def contaminated() -> F.Column:

@@ -6,19 +6,20 @@ many places with the same offset between document and notice, its diagonal.  Vot
 per diagonal, neighbouring diagonals (a word added or left out) are merged, and a span is a
 finding if enough of the notice is covered.
 
-All of it is Spark SQL functions; the notices are a fixed, small table that every task gets.
+All of it is Spark SQL functions.  The notices are a table; while it is small, every task gets it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfmark.operators.joins import small_side
 from shelfmark.sources.tables import read_table
 
 #: Names of licences; wherever one stands, it counts.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Sentences that stand in licence notices; a part of one is enough.
+#: Sentences that stand in licence notices, for use without a table of one's own; a part of one is enough.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
     "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license": "apache",
@@ -38,17 +39,25 @@ COVERED = 0.5
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def grams() -> list[tuple]:
-    """Text, word count, notice, place in it, grams of the notice and label, for names (as a whole) and notices (every four words)."""
-    rows = [(phrase, len(phrase.split()), -i - 1, 0, 1, label) for i, (phrase, label) in enumerate(PHRASES.items())]
-    for i, (notice, label) in enumerate(NOTICES.items()):
-        words = notice.split()
-        n = len(words) - GRAM_WORDS + 1
-        rows += [(" ".join(words[at : at + GRAM_WORDS]), GRAM_WORDS, i, at, n, label) for at in range(n)]
-    return rows
+def words_of(text: Column) -> Column:
+    """The words of a text: digits, letters and non-ASCII characters, A-Z as lower case; none if it is null."""
+    lower = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.array_remove(F.split(lower, SEPARATORS), "")
 
 
-def find_licenses(docs: DataFrame) -> DataFrame:
+def grams(notices: DataFrame) -> DataFrame:
+    """`gram`, its `size` in words, `notice` (null for names), `place` in it, `of` how many grams, and `label`,
+    for names (as a whole) and notices (every four words, or all if there are fewer)."""
+    names = notices.sparkSession.createDataFrame([(phrase, len(phrase.split()), label) for phrase, label in PHRASES.items()], "gram string, size int, label string")
+    names = names.select("gram", "size", F.lit(None).cast("long").alias("notice"), F.lit(0).alias("place"), F.lit(1).alias("of"), "label")
+    cut = notices.select(words_of(F.col("text")).alias("words"), "label").where(F.size("words") > 1)
+    cut = cut.select("words", "label", F.xxhash64("words").alias("notice"), F.greatest(F.size("words") - GRAM_WORDS + 1, F.lit(1)).alias("of"))
+    cut = cut.select("*", F.explode(F.sequence(F.lit(0), F.col("of") - 1)).alias("place"))
+    gram = F.slice("words", F.col("place") + 1, F.lit(GRAM_WORDS))
+    return names.unionByName(cut.select(F.array_join(gram, " ").alias("gram"), F.size(gram).alias("size"), "notice", "place", "of", "label"))
+
+
+def find_licenses(docs: DataFrame, notices: DataFrame | None = None) -> DataFrame:
     """One row per row of `docs` (`doc_id`, `text`) with what licences it names.
 
     `n_words`; `n_base`, how many times the name of a licence stands there, with the first and last word
@@ -56,25 +65,27 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     `score`, the largest share of a name or notice that was found.  Words are digits, letters and
     non-ASCII characters, and A-Z count as lower case.  A null text is empty.  Rows with the same
     id are told apart by their text; repeated rows get the same result each.  Other columns are ignored.
+
+    `notices` (`text`, `label`) are licence texts or parts of them to look for, by default NOTICES.  One of
+    fewer than two words, or null, is never found; equal texts with different labels give both.
     """
     spark = docs.sparkSession
-    lower = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    docs = docs.select("doc_id", F.xxhash64("text").alias("content"), F.array_remove(F.split(lower, SEPARATORS), "").alias("words"))
+    docs = docs.select("doc_id", F.xxhash64("text").alias("content"), words_of(F.col("text")).alias("words"))
 
     n = F.size("words")
     rolling = F.arrays_zip(*(F.slice("words", i + 1, n).alias(f"w{i}") for i in range(GRAM_WORDS)))
     pairs = docs.where(n > 1).select("doc_id", "content", F.posexplode(rolling).alias("at", "w")).select("doc_id", "content", "at", "w.*")
     pairs = pairs.withColumn("pair", F.xxhash64("w0", "w1"))
-    known = spark.createDataFrame(grams(), "gram string, size int, notice int, place int, of int, label string")
+    known = grams(spark.createDataFrame(list(NOTICES.items()), "text string, label string") if notices is None else notices)
     known = known.withColumn("pair", F.xxhash64(F.split("gram", " ")[0], F.split("gram", " ")[1]))
     same = F.concat_ws(" ", "w0", "w1", F.when(F.col("size") > 2, F.col("w2")), F.when(F.col("size") > 3, F.col("w3"))) == F.col("gram")
     key = ["doc_id", "content"]
-    votes = pairs.join(F.broadcast(known), "pair").where(same).select(*key, "notice", "label", "of", "place", "at", (F.col("at") - F.col("place")).alias("diagonal"))
+    votes = pairs.join(small_side(known), "pair").where(same).select(*key, "notice", "label", "of", "place", "at", (F.col("at") - F.col("place")).alias("diagonal"))
 
     # A name is one gram, so all of its places fall on diagonals of their own: they are counted, not merged.
-    names = votes.where("notice < 0").groupBy(*key, "label").agg(F.count("*").alias("n_base"), F.min("at").alias("first_word"), F.max("at").alias("last_word"))
+    names = votes.where("notice IS NULL").groupBy(*key, "label").agg(F.countDistinct("at").alias("n_base"), F.min("at").alias("first_word"), F.max("at").alias("last_word"))
     names = names.select(*key, "label", "n_base", "first_word", "last_word", F.lit(1.0).alias("score"))
-    lines = votes.where("notice >= 0").groupBy(*key, "notice", "label", "of", "diagonal").agg(F.countDistinct("place").alias("found"))
+    lines = votes.where("notice IS NOT NULL").groupBy(*key, "notice", "label", "of", "diagonal").agg(F.countDistinct("place").alias("found"))
     order = Window.partitionBy(*key, "notice").orderBy("diagonal")
     apart = (F.col("diagonal") - F.lag("diagonal").over(order) > DRIFT).cast("int")
     lines = lines.withColumn("apart", apart).withColumn("group", F.sum(F.coalesce("apart", F.lit(0))).over(order))

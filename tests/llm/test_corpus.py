@@ -297,6 +297,13 @@ def test_licences_by_name_and_by_notice(spark):
     ])
 
 
+def test_licence_notices_from_a_table_and_repeated_rows(spark):
+    notices = spark.createDataFrame([("You may copy this made-up text freely, but not sell it.", "own"), ("all rights", "short"), ("x", "never"), (None, "never")], "text string, label string")
+    rows = [(1, "x: you MAY copy this made up text freely"), (2, "MIT license, all rights"), (2, "MIT license, all rights"), (3, "permission is hereby granted free of charge to any person obtaining a copy of this software")]
+    found = Counter((x.doc_id, x.n_base, x.labels) for x in licenses.find_licenses(table(spark, rows), notices).collect())
+    assert found == Counter({(1, 0, "own"): 1, (2, 1, "mit,short"): 2, (3, 0, ""): 1})
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
