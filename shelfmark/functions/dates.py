@@ -69,6 +69,22 @@ def day(col: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     return F.coalesce(*[_read_as(text, name) for name in formats])
 
 
+# What follows the first three letters of a month's full name.
+_MONTH_ENDS = {"jan": "uary", "feb": "ruary", "mar": "ch", "apr": "il", "jun": "e", "jul": "y", "aug": "ust", "sep": "tember", "oct": "ober", "nov": "ember", "dec": "ember"}
+_LONG_MONTH = "(?i)" + "|".join(rf"(?<=\b{short}){rest}\b" for short, rest in _MONTH_ENDS.items())
+_TIME_AFTER_DAY = r"(?<=[0-9])[ T]([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$"
+
+
+def restated(col: Column) -> Column:
+    """A raw date text that :func:`date_key` cannot read, rewritten as ``yyyy-MM-dd`` if it does state a day:
+    with the month's name (``5-March-2024``, ``mar 5, 2024``) or with a time (``05/03/2024 14:30``).
+    Any other text stays as it is."""
+    text = strip_ws(col)
+    named = day(F.regexp_replace(text, _LONG_MONTH, ""), ("d-MMM-yyyy", "MMM d, yyyy"))
+    found = F.coalesce(named, day(F.regexp_replace(text, _TIME_AFTER_DAY, "")))
+    return F.when(day(col).isNull() & found.isNotNull(), F.date_format(found, "yyyy-MM-dd")).otherwise(col)
+
+
 def _clamp(key: Column, min_key: int, max_key: int) -> Column:
     return F.least(F.greatest(key, F.lit(min_key)), F.lit(max_key))
 

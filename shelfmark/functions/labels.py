@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmark.functions.text import strip_ws
+from shelfmark.functions.text import WS_CLASS, strip_ws
 
 UNKNOWN_ROOM = "R-UNKNOWN"
 # Upper-cased room texts that mean "no room".
@@ -67,6 +67,11 @@ def student_id_text(col: Column) -> Column:
     return F.coalesce(col, F.lit(MISSING_ID_TEXT))
 
 
+def same_student(col: Column) -> Column:
+    """What the spellings of one student id have in common: neither case nor white space matters."""
+    return F.upper(F.regexp_replace(col, WS_CLASS, ""))
+
+
 def student_reject_reason(col: Column, stopwords: Sequence[str] = STUDENT_ID_STOPWORDS) -> Column:
     """Null when the staged id may become a student member, else why not: ``empty``
     (length 0) or the first stop word, in list order, found in its upper case."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.dates import date_key
@@ -70,18 +72,22 @@ DIGITAL_STAGED_COLUMNS = ("file_name", "line_no", "date_key", "resource_id", "do
 QUARANTINE_COLUMNS = ("file_name", "line_no", "n_fields", "n_columns")
 
 
-def stage_digital_records(lines: DataFrame) -> DataFrame:
+def stage_digital_records(lines: DataFrame, dates: Callable[[Column], Column] | None = None) -> DataFrame:
     """Every digital record and placeholder, typed, with ``quarantined`` marking records
     longer than their header (those also keep ``n_fields`` and ``n_columns``).
 
-    The lines are read twice: once for their headers, which are written, and once for the records."""
+    The lines are read twice: once for their headers, which are written, and once for the records.
+    ``dates`` rewrites the raw date texts before they are read."""
     heads = materialize(exports.file_heads(lines), "export_headers").where("line IS NOT NULL")
-    return stage_records(lines, exports.file_layouts(heads)).unionByName(stage_placeholders(heads.where("NOT has_records")))
+    return stage_records(lines, exports.file_layouts(heads), dates).unionByName(stage_placeholders(heads.where("NOT has_records")))
 
 
-def stage_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def stage_records(lines: DataFrame, layouts: DataFrame, dates: Callable[[Column], Column] | None = None) -> DataFrame:
     """The records of files whose header layout is known, as :func:`stage_digital_records` has them."""
-    return exports.staged_values(exports.records(lines, layouts)).withColumnRenamed("too_long", "quarantined")
+    found = exports.records(lines, layouts)
+    if dates:
+        found = found.withColumn("date_text", dates(F.col("date_text")))
+    return exports.staged_values(found).withColumnRenamed("too_long", "quarantined")
 
 
 def stage_placeholders(empty: DataFrame) -> DataFrame:

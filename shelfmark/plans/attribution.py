@@ -1,8 +1,9 @@
-"""Fact rows with the department and the time slot that the load leaves open.
+"""Fact rows with the department, the time slot and the day that the load leaves open.
 
 The load gives every row the department ``Unknown`` and no time slot, as the warehouse's
-history has it.  These jobs resolve the same feed rows with their own department or slot and
-write them as a separate fact table, so reports by department or time of day have something to show.
+history has it, and puts every date that it can't read on 2024-01-01.  These jobs resolve the same feed
+rows with their own department, slot or day and write them as a separate fact table, so reports by
+department or time of day have something to show, and dashboards no false peak.
 """
 
 from __future__ import annotations
@@ -10,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.dates import restated
 from shelfmark.functions.slots import clock_text, slot_key, slot_minutes
 from shelfmark.operators import facts
 from shelfmark.operators.joins import lookup
-from shelfmark.operators.staging import stage_bookings
+from shelfmark.operators.staging import stage_bookings, stage_digital_records, stage_loans
 from shelfmark.plans.conform import department_ids, department_label
 from shelfmark.plans.feed_jobs import resolved_dimensions
 from shelfmark.plans.load import Feeds
@@ -65,6 +67,21 @@ def time_slot_attribution(slotted: DataFrame, dims: facts.Dimensions, keys: fact
     return rows.withColumn("time_slot_key", slot_key(start, end)).select(*FACT_COLUMNS, clock_text(start).alias("slot_start"), clock_text(end).alias("slot_end"))
 
 
+def with_stated_days(feeds: Feeds) -> facts.Staged:
+    """The staged feeds, with the day that a date text states where the load reads none."""
+    loans = feeds.loans.withColumn("CheckoutDate", restated(F.col("CheckoutDate")))
+    bookings = feeds.bookings.withColumn("BookingDate", restated(F.col("BookingDate")))
+    return facts.Staged(stage_loans(loans), stage_digital_records(feeds.lines, restated), stage_bookings(bookings))
+
+
+def fact_date_recovery_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the fact rows of the feeds under ``root`` with the days that their date texts state."""
+    feeds = Feeds.read(spark, root)
+    dims, keys = resolved_dimensions(spark, root, feeds, student_ids=True, rooms=True)
+    rows = facts.accepted_rows(facts.candidates(with_stated_days(feeds), dims, keys))
+    return _write(rows, out or shared_dir(spark, "fact_date_recovery"), FACT)
+
+
 def department_attribution_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the fact rows of the feeds under ``root`` with their own departments."""
     feeds = Feeds.read(spark, root)

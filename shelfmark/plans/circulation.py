@@ -1,4 +1,4 @@
-"""Lists for the library's staff: how titles circulate, and rooms that are booked twice."""
+"""Lists for the library's staff: how titles circulate and which go together, rooms that are booked twice, and how full rooms are."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.dates import DATE_FORMATS, MAX_DATE_KEY, MIN_DATE_KEY, day
-from shelfmark.functions.labels import UNKNOWN_ROOM, room_key
+from shelfmark.functions.labels import UNKNOWN_ROOM, room_key, same_student, student_id_text, student_reject_reason
 from shelfmark.functions.slots import DAY_MINUTES, clock_text, slot_minutes
 from shelfmark.functions.text import WS_CLASS
 from shelfmark.schema import BOOKINGS, LOANS
+from shelfmark.session import materialize
 from shelfmark.sources.tables import read_table
 
 
@@ -36,20 +37,59 @@ def title_circulation(loans: DataFrame) -> DataFrame:
     )
 
 
-def room_double_bookings(bookings: DataFrame) -> DataFrame:
-    """Bookings that overlap another one of the same room and day, with how many they overlap.
+# Titles to recommend for each title, and titles of one borrower that a task pairs with all others of that borrower.
+RECOMMENDED, TITLES_AT_ONCE = 10, 1000
 
-    Rows equal in every column are one booking.  Overlaps are counted, not paired: those that
-    start before a slot ends, less those that end before it starts, from running totals over the
-    minutes of a day.  A room booked any number of times a day is thus a few rows.
+
+def title_recommendations(loans: DataFrame) -> DataFrame:
+    """``title, rank, recommended_title, shared_borrowers``: the titles that share most borrowers with each title.
+
+    Borrowers are student ids that may become members, whatever their case and white space; a title
+    borrowed again counts once.  Ties go to the smaller title.  The titles of a borrower with very many
+    of them are paired in parts, so that no task gets all of these pairs.
     """
+    staged = student_id_text(F.col("StudentID"))
+    read = loans.where(student_reject_reason(staged).isNull()).select(title_of(F.col("BookISBN")).alias("title"), same_student(staged).alias("borrower"))
+    read = materialize(read.where("title IS NOT NULL").distinct(), "borrowed_titles")
+    parts = read.groupBy("borrower").agg(F.count("*").alias("n")).where("n > 1").select("borrower", F.ceil(F.col("n") / TITLES_AT_ONCE).cast("int").alias("parts"))
+    read = read.join(parts, "borrower")
+    one = read.select("borrower", "title", F.pmod(F.xxhash64("title"), "parts").cast("int").alias("part"))
+    other = read.select("borrower", F.col("title").alias("recommended_title"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    pairs = one.join(other, ["borrower", "part"]).where("title != recommended_title")
+    shared = pairs.groupBy("title", "recommended_title").agg(F.count("*").alias("shared_borrowers"))
+    best = Window.partitionBy("title").orderBy(F.desc("shared_borrowers"), "recommended_title")
+    return shared.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= RECOMMENDED).select("title", "rank", "recommended_title", "shared_borrowers")
+
+
+def booked_slots(bookings: DataFrame) -> DataFrame:
+    """Bookings with a known room, a readable day and a slot with a length: ``start``, ``end`` and ``until``
+    in minutes of the day.  Rows equal in every column are one booking, and a slot past midnight counts ``until`` midnight."""
     start, end = slot_minutes(F.col("TimeSlot"))
     date = day(F.col("BookingDate"), (*DATE_FORMATS, "d-MMM-yyyy", "MMM d, yyyy"))
     found = bookings.distinct().select(F.col("BookingID").alias("booking_id"), room_key(F.col("RoomNumber")).alias("room_key"), date.alias("booking_date"), start.alias("start"), end.alias("end"))
-    # A slot past midnight counts until midnight; one without length overlaps nothing.
     found = found.withColumn("until", F.when(F.col("end") < F.col("start"), F.lit(DAY_MINUTES)).otherwise(F.col("end")))
-    found = found.where((F.col("room_key") != UNKNOWN_ROOM) & F.col("booking_date").isNotNull() & (F.col("start") < F.col("until")))
+    return found.where((F.col("room_key") != UNKNOWN_ROOM) & F.col("booking_date").isNotNull() & (F.col("start") < F.col("until")))
+
+
+def room_occupancy(bookings: DataFrame) -> DataFrame:
+    """``room_key, day_of_week, hour, booked_days, open_days``: on how many days each room was booked at an
+    hour of a weekday, of those on which any room was booked at all."""
+    hours = F.sequence(F.floor(F.col("start") / 60).cast("int"), F.floor((F.col("until") - 1) / 60).cast("int"))
+    booked = booked_slots(bookings).select("room_key", "booking_date", F.explode(hours).alias("hour")).distinct()
+    booked = materialize(booked.withColumn("day_of_week", F.date_format("booking_date", "EEEE")), "booked_hours")
+    opened = booked.select("day_of_week", "booking_date").distinct().groupBy("day_of_week").agg(F.count("*").alias("open_days"))
+    days = booked.groupBy("room_key", "day_of_week", "hour").agg(F.count("*").alias("booked_days"))
+    return days.join(F.broadcast(opened), "day_of_week").select("room_key", "day_of_week", "hour", "booked_days", "open_days")
 
+
+def room_double_bookings(bookings: DataFrame) -> DataFrame:
+    """Bookings that overlap another one of the same room and day, with how many they overlap.
+
+    Rows equal in every column are one booking.  Overlaps are counted, not paired: those that
+    start before a slot ends, less those that end before it starts, from running totals over the
+    minutes of a day.  A room booked any number of times a day is thus a few rows.
+    """
+    found = booked_slots(bookings)
     place = ["room_key", "booking_date"]
     slots = found.groupBy(*place, "start", "until").agg(F.count("*").alias("n"))
     zero = F.lit(0).cast("long")
@@ -73,3 +113,11 @@ def title_circulation_job(spark: SparkSession, root: str) -> DataFrame:
 
 def room_double_bookings_job(spark: SparkSession, root: str) -> DataFrame:
     return room_double_bookings(read_table(spark, root, BOOKINGS))
+
+
+def title_recommendations_job(spark: SparkSession, root: str) -> DataFrame:
+    return title_recommendations(read_table(spark, root, LOANS))
+
+
+def room_occupancy_job(spark: SparkSession, root: str) -> DataFrame:
+    return room_occupancy(read_table(spark, root, BOOKINGS))

@@ -4,8 +4,9 @@ The daily view is a stateful aggregation keyed by ``date_key`` with no watermark
 row for a long-past day updates that day's state whenever it arrives, and nothing is
 dropped for lateness.  State holds one small row per calendar day, so it is bounded by
 the calendar whatever the fact's size.  Each micro-batch emits the days it changed
-("update" mode) through an exactly-once sink; the dashboard is the latest emitted row
-of every day.  The executive view is the same with a single global group.
+("update" mode), and these replace their rows in the dashboard's table.  One commit shows
+the new version with the number of its epoch, so a replayed epoch is skipped.  The executive
+view is the same with a single global group.
 
 Progress and state live in a checkpoint folder, so a stopped query restarts where it
 left off without losing or double counting a row.
@@ -22,8 +23,8 @@ from shelfmark.plans.common import with_calendar
 from shelfmark.plans.dashboards import OPERATIONAL_COLUMNS, daily_measures, executive_measures
 from shelfmark.schema import FACT, FACT_SCHEMA
 from shelfmark.session import shared_dir
+from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import stream_table
-from shelfmark.streaming.sinks import EpochSink
 
 DAILY_SCHEMA = T.StructType(
     [
@@ -43,47 +44,52 @@ EXECUTIVE_SCHEMA = T.StructType(
 )
 
 
+DAILY, EXECUTIVE = "daily_dashboard", "executive_totals"
+
+
+def _start(measures: DataFrame, table: str, keys: list[str], out_dir: str, checkpoint_dir: str, trigger: dict | None):
+    """Keep ``table`` in the store at ``out_dir`` current with a stream of changed rows."""
+    store = TableStore(measures.sparkSession, out_dir)
+    values = [c for c in measures.columns if c not in keys]
+
+    def update(batch: DataFrame, epoch: int) -> None:
+        if epoch <= store.progress().get(table, -1):
+            return
+        rows = batch.withColumn("_new", F.lit(1))
+        if store.latest_version(table):
+            rows = rows.unionByName(store.read(table).withColumn("_new", F.lit(0)))
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_new").alias("r")).select(*keys, "r.*")
+        store.commit({table: store.write(table, latest)}, progress={table: epoch})
+
+    writer = measures.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(update)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _current(spark: SparkSession, out_dir: str, table: str, schema: T.StructType) -> DataFrame:
+    store = TableStore(spark, out_dir)
+    return store.read(table) if store.latest_version(table) else spark.createDataFrame([], schema)
+
+
 def start_daily_dashboard(fact_stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None):
     """Start the daily dashboard query; returns the ``StreamingQuery``."""
-    sink = EpochSink(out_dir)
-    daily = fact_stream.groupBy("date_key").agg(*daily_measures())
-    writer = (
-        daily.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, epoch: sink.write(batch, epoch))
-    )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(fact_stream.groupBy("date_key").agg(*daily_measures()), DAILY, ["date_key"], out_dir, checkpoint_dir, trigger)
 
 
 def read_daily_dashboard(spark: SparkSession, out_dir: str, calendar: DataFrame) -> DataFrame:
-    """The current daily dashboard: the latest emitted row of every day, by date."""
-    rows = EpochSink(out_dir).read(spark, DAILY_SCHEMA)
-    latest = rows.groupBy("date_key").agg(
-        F.max_by(F.struct("total_usage", "digital_usage", "room_bookings"), "epoch").alias("r")
-    )
-    flat = latest.select("date_key", "r.*")
+    """The current daily dashboard, by date."""
+    flat = _current(spark, out_dir, DAILY, DAILY_SCHEMA)
     return with_calendar(flat, calendar, ["full_date"]).select(*OPERATIONAL_COLUMNS).orderBy("full_date")
 
 
 def start_executive_totals(fact_stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None):
     """Start the running headline totals query; returns the ``StreamingQuery``."""
-    sink = EpochSink(out_dir)
-    totals = fact_stream.agg(*executive_measures())
-    writer = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, epoch: sink.write(batch, epoch))
-    )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(fact_stream.agg(*executive_measures()), EXECUTIVE, [], out_dir, checkpoint_dir, trigger)
 
 
 def read_executive_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest emitted headline totals (zeros before any row has arrived)."""
-    rows = EpochSink(out_dir).read(spark, EXECUTIVE_SCHEMA)
-    latest = rows.agg(F.max_by(F.struct(*EXECUTIVE_SCHEMA.fieldNames()), "epoch").alias("r"))
-    return latest.select(
-        *[F.coalesce(F.col(f"r.{c}"), F.lit(0)).cast("long").alias(c) for c in EXECUTIVE_SCHEMA.fieldNames()]
-    )
+    latest = _current(spark, out_dir, EXECUTIVE, EXECUTIVE_SCHEMA)
+    return latest.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in EXECUTIVE_SCHEMA.fieldNames()])
 
 
 def streaming_operational_dashboard_job(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
