@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,28 +42,65 @@ def title_circulation(loans: DataFrame) -> DataFrame:
     )
 
 
-# Titles to recommend for each title, and titles of one borrower that a task pairs with all others of that borrower.
-RECOMMENDED, TITLES_AT_ONCE = 10, 1000
+# Titles to recommend for each title, and loans for which the titles to recommend are compared in one more part.
+RECOMMENDED, TITLES_AT_ONCE = 10, 25_000_000
+
+
+def _most_shared(most: int) -> Callable[[pa.Table], pa.Table]:
+    """For each title in ``own``, the ``most`` titles of ``other`` that stand beside it in most rows, which
+    are the borrowers.  Ties go to the smaller title."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        own, other = (group.column(c).combine_chunks() for c in ("own", "other"))
+        first = np.append(0, np.cumsum(other.value_lengths().to_numpy())).tolist()
+        named = other.flatten().to_numpy()
+        titles = np.unique(named)
+        named, every = np.searchsorted(titles, named), np.arange(len(titles))
+        borrower = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+        wanted = own.flatten().to_numpy()
+        order = np.argsort(wanted, kind="stable")
+        borrower = borrower[order]
+        wanted, start = np.unique(wanted[order], return_index=True)
+        found = []
+        for title, a, b in zip(wanted, start, np.append(start[1:], len(borrower)), strict=True):
+            beside = np.concatenate([named[first[i] : first[i + 1]] for i in borrower[a:b].tolist()])
+            if 4 * len(beside) > len(titles):
+                which, shared = every, np.bincount(beside, minlength=len(titles))
+            else:
+                which, shared = np.unique(beside, return_counts=True)
+            shared[titles[which] == title] = 0
+            # The count that the last of the best has: all titles above it belong to them, and the first ones with it.
+            reached = np.cumsum(np.bincount(shared)[:0:-1])
+            least = max(1, len(reached) - int(np.searchsorted(reached, most)))
+            above = np.flatnonzero(shared > least)
+            best = np.append(above, np.flatnonzero(shared == least)[: most - len(above)])
+            found.append((np.full(len(best), title), titles[which[best]], shared[best]))
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+        return pa.table(dict(zip(("title", "recommended_title", "shared_borrowers"), columns, strict=True)))
+
+    return compare
 
 
 def title_recommendations(loans: DataFrame) -> DataFrame:
     """``title, rank, recommended_title, shared_borrowers``: the titles that share most borrowers with each title.
 
     Borrowers are student ids that may become members, whatever their case and white space; a title
-    borrowed again counts once.  Ties go to the smaller title.  The titles of a borrower with very many
-    of them are paired in parts, so that no task gets all of these pairs.
+    borrowed again counts once.  Ties go to the smaller title.  Titles are dealt into parts, and a task
+    counts the shared borrowers of two parts, so pairs of titles are never written: only the best ones
+    of each part leave the task.
     """
     staged = student_id_text(F.col("StudentID"))
-    read = loans.where(student_reject_reason(staged).isNull()).select(title_of(F.col("BookISBN")).alias("title"), same_student(staged).alias("borrower"))
-    read = materialize(read.where("title IS NOT NULL").distinct(), "borrowed_titles")
-    parts = read.groupBy("borrower").agg(F.count("*").alias("n")).where("n > 1").select("borrower", F.ceil(F.col("n") / TITLES_AT_ONCE).cast("int").alias("parts"))
-    read = read.join(parts, "borrower")
-    one = read.select("borrower", "title", F.pmod(F.xxhash64("title"), "parts").cast("int").alias("part"))
-    other = read.select("borrower", F.col("title").alias("recommended_title"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    pairs = one.join(other, ["borrower", "part"]).where("title != recommended_title")
-    shared = pairs.groupBy("title", "recommended_title").agg(F.count("*").alias("shared_borrowers"))
+    read = loans.where(student_reject_reason(staged).isNull()).select(title_of(F.col("BookISBN")).cast("long").alias("title"), same_student(staged).alias("borrower"))
+    others = max(4, math.ceil(loans.count() / TITLES_AT_ONCE))
+    part = F.pmod(F.xxhash64("title"), F.lit(4 * others)).cast("int")
+    own = read.where("title IS NOT NULL").groupBy("borrower", part.alias("part")).agg(F.collect_set("title").alias("own"))
+    own = materialize(own, "borrowed_titles")
+    other = own.groupBy("borrower", (F.col("part") % others).alias("other_part")).agg(F.flatten(F.collect_list("own")).alias("other"))
+    beside = own.join(other, "borrower").where("size(other) > 1 OR own != other").select("part", "other_part", "own", "other")
+    shared = beside.groupBy("part", "other_part").applyInArrow(_most_shared(RECOMMENDED), "title long, recommended_title long, shared_borrowers long")
     best = Window.partitionBy("title").orderBy(F.desc("shared_borrowers"), "recommended_title")
-    return shared.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= RECOMMENDED).select("title", "rank", "recommended_title", "shared_borrowers")
+    text = lambda name: F.lpad(F.col(name).cast("string"), 12, "0").alias(name)
+    return shared.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= RECOMMENDED).select(text("title"), "rank", text("recommended_title"), "shared_borrowers")
 
 
 def booked_slots(bookings: DataFrame) -> DataFrame:

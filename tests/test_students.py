@@ -1,6 +1,7 @@
 """Merging and erasing students, and the reports for staff, on small made-up rows."""
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -88,6 +89,17 @@ def test_recommendations_against_all_pairs(spark, at_once, monkeypatch):
     assert {tuple(r) for r in circulation.title_recommendations(rows).collect()} == expected != set()
 
 
+def test_recommendations_do_not_deal_out_pairs_of_titles(spark, capsys):
+    # One made-up student borrowed everything; the titles start with a zero.
+    rows = spark.range(300).selectExpr("'STU-1' AS StudentID", "lpad(id, 12, '0') || '0' AS BookISBN")
+    found = circulation.title_recommendations(rows)
+    assert {r.recommended_title for r in found.where("title = '000000000299'").collect()} == {f"{n:012}" for n in range(10)}
+    assert found.count() == 3000
+    found.explain()
+    dealt = re.findall(r"Exchange hashpartitioning\((.*?)\)", capsys.readouterr().out)
+    assert dealt and not any("title" in keys and "recommended_title" in keys for keys in dealt)
+
+
 def test_room_occupancy_by_hand(spark):
     # 5 and 12 February 2024 are Mondays, 6 February is a Tuesday.
     slots = [("R1", "2024-02-05", "8-10"), ("Room 1", "05/02/2024", "9:30-10:30"), ("R1", "2024-02-12", "9-10"), ("R2", "2024-02-12", "23-1"), ("R2", "2024-02-06", "8-8"), ("Lobby", "2024-02-06", "8-9"), ("R2", "2024-02-06", "10-11")]
