@@ -1,13 +1,14 @@
 """Warehouse and feed audits: orphan keys, duplicated fact rows, repeated bookings and
 how late digital records arrive.
 
-All of them are grouped counts.  Groups are counted with partial aggregation, so even a
+All of them are grouped counts.  Large groups are counted with partial aggregation, so even a
 group holding a third of all rows is pre-counted inside every task before one row per
 task and group is shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 from shelfmark.functions.dates import CLAMPED, DEFAULTED, with_parsed_date
 from shelfmark.operators.calendar import CALENDAR_SQL
 from shelfmark.operators import exports
-from shelfmark.operators.joins import small_side
+from shelfmark.operators.joins import HOT_MIN_ROWS, hot_keys, small_side
 from shelfmark.schema import FACT_COLUMNS
 from shelfmark.session import materialize
 
 BOOKING_REPEAT_COLUMNS = ("RoomNumber", "BookingDate", "TimeSlot", "StudentID", "DurationHours", "Purpose")
+# Fact rows that one task compares (about 200 bytes each), and groups of rows in which very frequent ones are looked for.
+ROWS_AT_ONCE, ROW_SLOTS = 2_000_000, 1 << 16
 # The drop date in an export file name: the eight digits after "digital_usage_".
 DROP_DATE_PATTERN = r"digital_usage_([0-9]{8})"
 
@@ -91,12 +94,20 @@ SELECT dimension, missing_key, CAST(count(*) AS BIGINT) AS rows FROM k GROUP BY
 
 def fact_duplicate_audit(fact: DataFrame) -> DataFrame:
     """Each fact row stored more than once (all nine columns equal, nulls equal) with
-    its number of copies."""
-    return (
-        fact.groupBy(*FACT_COLUMNS)
-        .agg(F.count(F.lit(1)).cast("long").alias("copies"))
-        .filter(F.col("copies") > 1)
-    )
+    its number of copies.
+
+    Most rows are stored once, so counting them where they are read would hold nearly a whole piece of
+    the table in memory.  A large fact is dealt out by its rows first, a bounded number to each task;
+    only rows with very many copies are counted where they are read.
+    """
+    counted = lambda rows: rows.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).cast("long").alias("copies")).filter(F.col("copies") > 1)
+    n = fact.count()
+    if n <= ROWS_AT_ONCE:
+        return counted(fact)
+    fact = fact.withColumn("_slot", F.pmod(F.xxhash64(*FACT_COLUMNS), F.lit(ROW_SLOTS)))
+    often = hot_keys(fact, "_slot", HOT_MIN_ROWS) if n > HOT_MIN_ROWS else []
+    dealt = counted(fact.where(~F.col("_slot").isin(often)).select(*FACT_COLUMNS).repartition(math.ceil(n / ROWS_AT_ONCE), *FACT_COLUMNS))
+    return dealt.unionByName(counted(fact.where(F.col("_slot").isin(often)))) if often else dealt
 
 
 FACT_DUPLICATE_AUDIT_SQL = """

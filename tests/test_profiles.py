@@ -7,8 +7,10 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from shelfmark.operators import audits
 from shelfmark.plans import approx, feed_jobs
 from shelfmark.plans.conform import department_spelling_conform_job, time_slot_conform_job
+from shelfmark.schema import FACT_SCHEMA
 from tests.test_dates import python_rule
 from tests.test_values import python_minutes, python_whole
 
@@ -258,3 +260,13 @@ def test_audits_match_sql(spark, data_dir, job, sql, folder):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{folder}/{t}.parquet'")
     got = sorted((tuple(r) for r in job(spark, f"{data_dir}/{folder}").collect()), key=repr)
     assert got == sorted(con.execute(statement).fetchall(), key=repr)
+
+
+@pytest.mark.parametrize("frequent", [10_000_000, 3])
+def test_copies_in_a_large_fact(spark, frequent, monkeypatch):
+    # Made-up rows, more than one task compares; row 7 has many copies and row 8 has two.
+    monkeypatch.setattr(audits, "ROWS_AT_ONCE", 10)
+    monkeypatch.setattr(audits, "HOT_MIN_ROWS", frequent)
+    rows = [(20240101, n, 1, None, None, None, 0, 1, "Study") for n in [*range(30), *[7] * 20, 8]]
+    found = audits.fact_duplicate_audit(spark.createDataFrame(rows, FACT_SCHEMA))
+    assert {(r.student_key, r.copies) for r in found.collect()} == {(7, 21), (8, 2)}
