@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfmark.functions.dates import date_key, with_parsed_date
+from shelfmark.functions.dates import date_key, restated, with_parsed_date
 
 FORMATS = [
     ("yyyy-M-d", r"(\d{4})-(\d{1,2})-(\d{1,2})", "ymd"),
@@ -97,3 +97,9 @@ def test_matches_python_statement(spark, texts):
     assert got == [python_rule(t) for t in texts]
     keys = [r[0] for r in df.select(date_key(F.col("s"))).collect()]
     assert keys == [python_rule(t)[1] for t in texts]
+
+
+def test_restating_a_text_works_it_out_once(spark, capsys):
+    spark.range(1).select(F.col("id").cast("string").alias("t")).select(restated(F.col("t"))).explain()
+    # Spelled out for every format, the removal of white space stood in the plan over two hundred times.
+    assert 0 < capsys.readouterr().out.count("IsWhite_Space") < 50
