@@ -37,6 +37,8 @@ BANDS, BAND_SIZE = 32, 6
 #: Candidates that one task compares with each other; a long document counts as one for each WEIGHT shingles.
 BLOCK_DOCS = 4000
 WEIGHT = 500
+#: Hashes that tell which documents have candidates.
+SLOTS = 1 << 22
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -134,6 +136,17 @@ def _sets_of(group: pa.Table) -> dict[int, np.ndarray]:
     return found
 
 
+def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """`docs` joined with their `members` by `doc`.
+
+    Most texts have no candidate.  They are left out before texts are dealt to tasks, by a broadcast of
+    hashes that has a fixed greatest size; the join drops those that pass by chance.
+    """
+    slot = F.pmod(F.xxhash64("doc"), F.lit(SLOTS)).alias("slot")
+    wanted = F.broadcast(members.select(slot).distinct())
+    return docs.select("*", slot).join(wanted, "slot", "left_semi").drop("slot").join(members, "doc")
+
+
 def _split_by_rare_shingles(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """`node` and new `component` of the members that share one of their rarest shingles with another.
 
@@ -150,7 +163,7 @@ def _split_by_rare_shingles(docs: DataFrame, members: DataFrame, percent: int) -
                 shingles = np.concatenate([np.zeros(0, np.uint64), *(s for s, n in zip(sets, size, strict=True) if n)]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([repeat(part.column("node").to_numpy()), repeat(part.column("component").to_numpy()), repeat(size), pa.array(shingles)], ["node", "component", "size", "shingle"])
 
-    rows = docs.join(members.select("doc", "node", "component"), "doc").select("node", "component", "text")
+    rows = _texts_of(docs, members.select("doc", "node", "component")).select("node", "component", "text")
     rows = materialize(rows.mapInArrow(run, "node long, component long, size long, shingle long"), "shingles")
     # Written first, so that Spark can split the join where a shingle stands in very many documents.
     common = materialize(rows.groupBy("component", "shingle").agg(F.count("*").alias("n")).where("n > 1"), "common_shingles")
@@ -173,7 +186,7 @@ def _like_the_first(docs: DataFrame, members: DataFrame, percent: int) -> DataFr
     columns = ["doc", "node", "component", "block"]
     first = members.where("node = component").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = members.where("node != component").select(columns).unionByName(first.select(columns))
-    return docs.join(rows, "doc").groupBy("component", "block").applyInArrow(compare, "a long, b long")
+    return _texts_of(docs, rows).groupBy("component", "block").applyInArrow(compare, "a long, b long")
 
 
 def _pairs_of_blocks(members: DataFrame, settled: DataFrame) -> DataFrame:
@@ -208,7 +221,7 @@ def _verified_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFr
             found = materialize(_like_the_first(docs, large, percent), "links")
             settled = found.select(F.col("a").alias("node")).unionByName(large.where("node = component").select("node"))
             together = together.unionByName(_pairs_of_blocks(large, settled))
-    linked = docs.join(together, "doc").groupBy("component", "low", "high").applyInArrow(verify, "a long, b long")
+    linked = _texts_of(docs, together).groupBy("component", "low", "high").applyInArrow(verify, "a long, b long")
     return linked.unionByName(found) if found else linked
 
 
