@@ -24,6 +24,8 @@ def number_in_order(members: DataFrame, order_col: str, key_col: str, base: int)
 
     ``order_col`` must be unique in ``members``.  Strings compare by code point.
     """
+    # Finding the members may take a pass over the feeds; they are then counted, cut into ranges and numbered.
+    members = materialize(members, "new_members")
     total = members.count()
     if total == 0:
         return members.withColumn(key_col, F.lit(None).cast("long")).limit(0), 0

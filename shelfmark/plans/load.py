@@ -27,7 +27,7 @@ from shelfmark.operators import dimensions as dims_ops
 from shelfmark.operators import facts
 from shelfmark.operators.calendar import CalendarRepair, build_calendar, fact_dates_missing, repair_calendar
 from shelfmark.operators.profiles import kept_student_ids
-from shelfmark.operators.staging import stage_bookings, stage_digital_records, stage_loans
+from shelfmark.operators.staging import booked_rooms, stage_bookings, stage_digital_records, stage_loans
 from shelfmark.schema import (
     BOOKINGS,
     DIGITAL_LINES,
@@ -117,10 +117,9 @@ def merge_dimensions(
         repaired = repair_calendar(calendar)
     new_departments = dims_ops.seed_department(departments)
     dims_ops.unknown_department_id(new_departments.table)
-    staged_rooms = stage_bookings(feeds.bookings).select("room_key")
     merges = {
         DIM_DEPARTMENT: new_departments,
-        DIM_ROOM: dims_ops.merge_rooms(rooms, staged_rooms),
+        DIM_ROOM: dims_ops.merge_rooms(rooms, booked_rooms(feeds.bookings)),
         DIM_STUDENT: dims_ops.merge_students(students, kept_student_ids(feeds.loans, feeds.bookings)),
         DIM_RESOURCE: dims_ops.seed_resources(resources),
     }

@@ -18,9 +18,13 @@ from shelfmark.session import shared_dir
 from shelfmark.sources.store import TableStore
 
 
+# Replaced keys up to this many are broadcast (two numbers each, about 100 MB), so that the fact is not shuffled.
+BROADCAST_KEYS = 2_000_000
+
+
 def with_new_students(fact: DataFrame, replaced: DataFrame) -> DataFrame:
     """``fact`` with each ``student_key`` of ``replaced`` turned into its ``new_key``; others stay."""
-    found = lookup(fact, replaced, "student_key", "student_key", ["new_key"])
+    found = lookup(fact, replaced, "student_key", "student_key", ["new_key"], max_broadcast_rows=BROADCAST_KEYS)
     return found.withColumn("student_key", F.coalesce("new_key", "student_key")).select(*FACT_COLUMNS)
 
 

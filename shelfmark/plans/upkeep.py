@@ -17,7 +17,7 @@ from shelfmark.operators import facts
 from shelfmark.operators.audits import fact_orphan_check
 from shelfmark.operators.calendar import build_calendar
 from shelfmark.operators.joins import lookup
-from shelfmark.operators.staging import stage_bookings
+from shelfmark.operators.staging import booked_rooms
 from shelfmark.plans.feed_jobs import resolved_dimensions
 from shelfmark.plans.load import Feeds, new_batch_id
 from shelfmark.schema import BOOK_PURPOSE, BOOKINGS, DIGITAL_PURPOSE, DIM_DEPARTMENT, DIM_RESOURCE, DIM_ROOM, DIM_STUDENT, FACT, FACT_COLUMNS
@@ -95,7 +95,7 @@ def run_key_repair(store: TableStore, bookings: DataFrame) -> DataFrame:
     """
     spark = store.spark
     merges = {
-        DIM_ROOM: dims_ops.merge_rooms(store.read(DIM_ROOM), stage_bookings(bookings).select("room_key")),
+        DIM_ROOM: dims_ops.merge_rooms(store.read(DIM_ROOM), booked_rooms(bookings)),
         DIM_DEPARTMENT: dims_ops.seed_department(store.read(DIM_DEPARTMENT)),
         DIM_STUDENT: dims_ops.merge_students(store.read(DIM_STUDENT), spark.createDataFrame([], "student_id string")),
     }

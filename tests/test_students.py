@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.functions.dates import date_key, restated
+from shelfmark.functions.numbers import whole_number
+from shelfmark.operators import joins
 from shelfmark.plans import attribution, circulation, load, students
 from shelfmark.schema import BOOKING_SCHEMA, FACT, FACT_SCHEMA, LOAN_SCHEMA, STUDENT_SCHEMA
 from shelfmark.sources.store import TableStore
@@ -38,6 +40,26 @@ def test_spellings_of_one_student_become_one_member(spark, store):
     assert {tuple(r)[:3] for r in spark.read.parquet(f"{store.root}/merged_students").collect()} == {(5, "stu-1 ", 2), (3, "STU -1", 2), (9, "stu-3\t", 8)}
 
 
+def test_the_fact_is_not_shuffled_for_many_merged_students(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    replaced = spark.createDataFrame([(5, 2), (3, 2), (9, 8)], "student_key long, new_key long")
+    found = students.with_new_students(spark.createDataFrame(ROWS, FACT_SCHEMA), replaced)
+    assert Counter(map(tuple, found.collect())) == with_keys({5: 2, 3: 2, 9: 8})
+    capsys.readouterr()
+    found.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_only_numbers_are_cast_to_numbers(spark, capsys):
+    # A cast that stands in the plan more than once is worked out ahead of the check that guards it.
+    texts = {" 5\n": 5, "-3.9": -3, "1e2": 100, "1e999": 0, "NULL": 0, "": 0, "5d": 0, "5 5": 0, "\u00a07.\u2003": 7, None: 0}
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", whole_number(F.col("t")).alias("n"))
+    assert {r.t: r.n for r in found.collect()} == texts
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("as double") == 1
+
+
 def test_erased_students_do_not_come_back(spark, store):
     borrowers = [(i, s) for i, s in enumerate(["stu-2", "S TU-1", "STU-3", None, "STU-9"])]
     loans = spark.createDataFrame(borrowers, "TransactionID long, StudentID string")
